@@ -314,6 +314,18 @@ def forecast_vs_actual(hourly: DataFrame, actual: str = "real_T_Aussen",
     )
 
 
+def _ship_by_value(module_name: str) -> None:
+    """Pickle this module's Arrow-batch functions by value, so executors run
+    them without the package being installed in their Python environment."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+_ship_by_value(__name__)
+
 _CORR_SCHEMA = T.StructType(
     [
         T.StructField("building_id", T.StringType()),

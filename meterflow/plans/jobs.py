@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators import catalog as cat
-from meterflow.operators import energy, ingest, profile, resample
+from meterflow.operators import energy, ingest, profile, resample, store
+from meterflow.sources import landing
 from meterflow.session import prepare, run_dir
 from meterflow.sources.tables import read_table
 
@@ -362,3 +363,119 @@ def control_chart_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def heating_curve_residual(spark: SparkSession, folder: str) -> DataFrame:
     return energy.heating_curve_residual(_hourly(spark, folder))
+
+
+# --------------------------------------------------------------------------
+# observation store
+# --------------------------------------------------------------------------
+
+# Tenant used by the tenant-scoped store queries when none is given.
+DEFAULT_TENANT = "tn-0007"
+
+
+def _store_tables(spark: SparkSession, folder: str):
+    prepare(spark)
+    return (
+        read_table(spark, folder, "tenants"),
+        read_table(spark, folder, "buildings"),
+        read_table(spark, folder, "datapoints"),
+        read_table(spark, folder, "observations"),
+    )
+
+
+def open_store(spark: SparkSession, folder: str, root: str | None = None) -> store.ObservationStore:
+    """A store under ``root`` (fresh by default) seeded with the folder's tables."""
+    tenants, buildings, datapoints, observations = _store_tables(spark, folder)
+    return store.ObservationStore(
+        spark,
+        root or run_dir(spark, "store"),
+        base_datapoints=datapoints,
+        base_observations=observations,
+        base_tenants=tenants,
+        base_buildings=buildings,
+    )
+
+
+def store_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Resample, register datapoints and append hourly values idempotently."""
+    st = open_store(spark, folder, root)
+    lines = _lines(spark, folder)
+    hourly = resample.forward_fill(resample.resample_values(_series_hours(spark, folder)))
+    return st.load(
+        hourly,
+        read_table(spark, folder, "buildings"),
+        _names(spark, folder, lines),
+        read_table(spark, folder, "tenants"),
+    )
+
+
+def store_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    return store.store_integrity(*_store_tables(spark, folder))
+
+
+def latest_observations(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, dp, obs = _store_tables(spark, folder)
+    return store.latest_observations(dp, obs)
+
+
+def building_latest(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, dp, obs = _store_tables(spark, folder)
+    return store.building_latest(dp, obs)
+
+
+def bucketed_series(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, dp, obs = _store_tables(spark, folder)
+    return store.bucketed_series(dp, obs, DEFAULT_TENANT, "real_P_Verbrauch_Haus", "avg", "6 hours")
+
+
+def store_daily_cop(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, dp, obs = _store_tables(spark, folder)
+    return store.store_daily_cop(dp, obs, DEFAULT_TENANT)
+
+
+def store_energy_balance(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, dp, obs = _store_tables(spark, folder)
+    return store.store_energy_balance(dp, obs, DEFAULT_TENANT)
+
+
+def signal_browser(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, dp, obs = _store_tables(spark, folder)
+    return store.signal_browser(dp, obs, DEFAULT_TENANT, "real_P_Verbrauch_Haus")
+
+
+def list_signals(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, dp, _ = _store_tables(spark, folder)
+    return store.list_signals(dp, DEFAULT_TENANT)
+
+
+# --------------------------------------------------------------------------
+# landing zone
+# --------------------------------------------------------------------------
+
+
+def _manifest(spark: SparkSession, folder: str) -> DataFrame:
+    prepare(spark)
+    return read_table(spark, folder, "landing_files")
+
+
+def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit table, written as Parquet and read back."""
+    out = run_dir(spark, "landing_audit")
+    landing.landing_audit(_manifest(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def inventory_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.inventory_summary(_manifest(spark, folder))
+
+
+def largest_files(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.largest_files(_manifest(spark, folder))
+
+
+def sample_value_range(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.sample_value_range(_manifest(spark, folder))
+
+
+def format_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.format_summary(landing.landing_audit(_manifest(spark, folder)))
