@@ -19,33 +19,24 @@ DECIMAL_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
 def strip_blanks(col: Column) -> Column:
-    """Remove leading and trailing white space (blanks, tabs, line ends)."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    """Remove leading and trailing blanks, tabs and line ends."""
+    return F.btrim(col, F.lit(" \t\r\n"))
 
 
 def parse_utc_time(text: Column) -> Column:
     """Read export time text as a UTC timestamp, or null.
 
-    The trimmed text must be a full ISO 8601 date-time; a missing zone means
-    UTC and impossible dates (31 February, month 13) give null. When that
-    fails, the text before the first '.' is read as a UTC date-time. The regex
-    guard matters: a bare cast would also accept '2024' or '12:30:00'.
+    The trimmed text must be a full ISO 8601 date-time; the regex guard
+    matters because a bare cast would also accept '2024' or '12:30:00'.
+    A missing zone means UTC (the session zone, see
+    :func:`meterflow.session.prepare`) and impossible dates (31 February,
+    month 13) give null. When that fails, the text before the first '.' is
+    read as a UTC date-time.
     """
     t = strip_blanks(text)
-    zone = F.regexp_extract(t, ISO_TIME, 4)
-    canonical = F.concat(
-        F.regexp_extract(t, ISO_TIME, 1),
-        F.lit("T"),
-        F.regexp_extract(t, ISO_TIME, 2),
-        F.regexp_extract(t, ISO_TIME, 3),
-        F.when(zone == "", F.lit("Z")).otherwise(zone),
-    )
-    primary = F.when(t.rlike(ISO_TIME), canonical.try_cast("timestamp"))
+    primary = F.when(t.rlike(ISO_TIME), t.try_cast("timestamp"))
     head = F.substring_index(t, ".", 1)
-    fallback = F.when(
-        head.rlike(ISO_TIME_PLAIN),
-        F.concat(F.regexp_replace(head, " ", "T"), F.lit("Z")).try_cast("timestamp"),
-    )
+    fallback = F.when(t.contains(".") & head.rlike(ISO_TIME_PLAIN), head.try_cast("timestamp"))
     return F.coalesce(primary, fallback)
 
 

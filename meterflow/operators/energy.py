@@ -31,6 +31,32 @@ def _dense_days(daily: DataFrame, keys=("building_id",)) -> DataFrame:
     return bounds.select(*keys, F.explode(F.sequence("d0", "d1")).alias("day"))
 
 
+def fill_days(daily: DataFrame, value_cols, keys=("building_id",)) -> DataFrame:
+    """Insert the missing days between a key's days, with the values set to 0.
+
+    Each row is expanded to itself plus the days up to the next row's day,
+    found with ``lead`` over the key's daily rows (bounded by its span), so
+    no self-join (and no second scan of the source) is needed.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys).orderBy("day")
+    with_next = daily.withColumn("_next", F.lead("day").over(w))
+    expanded = with_next.select(
+        "*",
+        F.explode(
+            F.sequence(F.col("day"), F.coalesce(F.date_sub(F.col("_next"), 1), F.col("day")))
+        ).alias("_d"),
+    )
+    return expanded.select(
+        *keys,
+        F.col("_d").alias("day"),
+        *[
+            F.when(F.col("_d") == F.col("day"), F.coalesce(F.col(c), F.lit(0.0))).otherwise(F.lit(0.0)).alias(c)
+            for c in value_cols
+        ],
+    )
+
+
 def daily_meter_energy(hours: DataFrame, heat_like: str = "waerme_wp", elec_like: str = "strom_wp") -> DataFrame:
     """Daily heat and electricity of heat pumps from raw hour aggregates.
 
@@ -42,9 +68,9 @@ def daily_meter_energy(hours: DataFrame, heat_like: str = "waerme_wp", elec_like
     low = F.lower(F.col("signal"))
     is_heat = low.contains(heat_like)
     is_elec = low.contains(elec_like)
-    hv = hours.filter(
-        F.col("hour_utc").isNotNull() & (F.col("n") > 0) & (is_heat | is_elec)
-    ).select(
+    # n > 0 implies a valid hour; filtering on the aggregate output keeps
+    # the parse from being re-evaluated in a pushed-down filter
+    hv = hours.filter((is_heat | is_elec)).filter(F.col("n") > 0).select(
         "building_id",
         _day().alias("day"),
         is_heat.alias("is_heat"),
@@ -55,11 +81,9 @@ def daily_meter_energy(hours: DataFrame, heat_like: str = "waerme_wp", elec_like
         F.sum(F.when(F.col("is_heat"), F.col("v"))).alias("heat"),
         F.sum(F.when(F.col("is_elec"), F.col("v"))).alias("elec"),
     )
-    return _dense_days(daily).join(daily, ["building_id", "day"], "left").select(
-        "building_id",
-        "day",
-        F.coalesce(F.col("heat"), F.lit(0.0)).alias("heat_kwh"),
-        F.coalesce(F.col("elec"), F.lit(0.0)).alias("elec_kwh"),
+    return fill_days(
+        daily.select("building_id", "day", F.col("heat").alias("heat_kwh"), F.col("elec").alias("elec_kwh")),
+        ["heat_kwh", "elec_kwh"],
     )
 
 

@@ -14,7 +14,7 @@ from meterflow.operators import catalog as cat
 from meterflow.operators import energy, ingest, profile, resample, store
 from meterflow.sources import landing
 from meterflow.session import prepare, run_dir
-from meterflow.sources.tables import read_table
+from meterflow.sources.tables import read_table, spread
 
 # Heat-pump meter pair used by the wide matrix view.
 HEAT_PUMP_PAIR = ("greal_E_Waerme_WP1", "greal_E_Strom_WP1")
@@ -27,7 +27,7 @@ HEAT_PUMP_PAIR = ("greal_E_Waerme_WP1", "greal_E_Strom_WP1")
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
-    return ingest.parse_lines(read_table(spark, folder, "raw_readings"))
+    return ingest.parse_lines(spread(read_table(spark, folder, "raw_readings")))
 
 
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +52,14 @@ def _names(spark: SparkSession, folder: str, lines: DataFrame | None = None) ->
 
 
 def _series_hours(spark: SparkSession, folder: str) -> DataFrame:
-    return resample.series_hours(resample.hour_aggregate(_lines(spark, folder)), _rules(spark, folder))
+    """Hour aggregates with rules, materialized once.
+
+    Downstream plans use this table several times (spine, fill, values); a
+    reliable checkpoint in the shared folder keeps them from re-scanning and
+    re-parsing the raw table for each use.
+    """
+    sh = resample.series_hours(resample.hour_aggregate(_lines(spark, folder)), _rules(spark, folder))
+    return sh.checkpoint(eager=True)
 
 
 def _hourly(spark: SparkSession, folder: str) -> DataFrame:
