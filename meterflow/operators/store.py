@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 SERIES = ["building_id", "signal"]
 OBS_COLUMNS = ["ts", "dp_hash", "value", "quality"]
+OBS_SCHEMA = "ts timestamp, dp_hash string, value double, quality smallint"
 DP_COLUMNS = [
     "dp_id", "hash", "building_id", "tenant_id", "brick", "pin", "unit", "protocol",
     "protocol_meta", "created_at",
@@ -98,10 +99,9 @@ class ObservationStore:
             parts.append(self.base_observations.select(*OBS_COLUMNS))
         batches = _committed(self.spark, f"{self.root}/observations")
         if batches:
-            parts.append(self.spark.read.parquet(*batches).select(*OBS_COLUMNS))
+            parts.append(self.spark.read.schema(OBS_SCHEMA + ", month string").parquet(*batches).select(*OBS_COLUMNS))
         if not parts:
-            schema = "ts timestamp, dp_hash string, value double, quality smallint"
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], OBS_SCHEMA)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -181,7 +181,7 @@ class ObservationStore:
             .write.partitionBy("month")
             .parquet(path)
         )
-        return self.spark.read.parquet(path).count()
+        return self.spark.read.schema(OBS_SCHEMA + ", month string").parquet(path).count()
 
     def load(self, hourly: DataFrame, buildings: DataFrame, names: DataFrame,
              tenants: DataFrame | None = None) -> DataFrame:

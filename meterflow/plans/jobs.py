@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators import catalog as cat
-from meterflow.operators import energy, ingest, profile, resample, store
-from meterflow.sources import landing
+from meterflow.operators import energy, forecast, ingest, profile, resample, store
+from meterflow.sources import export, landing
+from meterflow.plans import refresh
 from meterflow.session import prepare, run_dir
 from meterflow.sources.tables import read_table, spread
 
@@ -486,3 +487,44 @@ def sample_value_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def format_summary(spark: SparkSession, folder: str) -> DataFrame:
     return landing.format_summary(landing.landing_audit(_manifest(spark, folder)))
+
+
+# --------------------------------------------------------------------------
+# forecast and exports
+# --------------------------------------------------------------------------
+
+
+def seasonal_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Trend, weekly and yearly parts of daily demand, 90 days ahead."""
+    daily = forecast.daily_means(_hourly(spark, folder), "real_P_Verbrauch_Haus")
+    return forecast.seasonal_forecast(daily).select(
+        "building_id", "day", "yhat", "trend", "weekly", "yearly", "is_future"
+    )
+
+
+def report_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog, cadence profile, quality profile and resample log as CSV reports."""
+    reports = {
+        "signal_catalog": _catalog(spark, folder),
+        "cadence_profile": _cadence(spark, folder),
+        "signal_profile": _profile(spark, folder),
+        "resample_log": resample.resample_log(_series_hours(spark, folder)),
+    }
+    return export.export_reports(spark, reports, run_dir(spark, "reports"))
+
+
+def incremental_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The store after the nightly refresh of every landing day, in order.
+
+    Computed in one set-based pass equal to running each night; the nightly
+    entry point for live use is :func:`meterflow.plans.refresh.refresh_all`.
+    """
+    st = open_store(spark, folder, root)
+    return refresh.replay_into_store(
+        spark,
+        st,
+        _lines(spark, folder),
+        _rules(spark, folder),
+        read_table(spark, folder, "buildings"),
+        read_table(spark, folder, "tenants"),
+    )
