@@ -5,7 +5,7 @@ immutable, committed folders under one root:
 
 * ``datapoints/v-<stamp>-<id>``: full registry snapshots; the newest
   committed one is current (a new version is written, never overwritten);
-* ``observations/batch-<stamp>-<id>``: appended batches, partitioned by month.
+* ``observations/batch=<stamp>-<id>/month=<yyyy-MM>``: appended batches.
 
 A folder counts only once Spark has written its ``_SUCCESS`` marker, so a
 load that stops midway leaves nothing visible and a rerun redoes it. Appends
@@ -99,7 +99,12 @@ class ObservationStore:
             parts.append(self.base_observations.select(*OBS_COLUMNS))
         batches = _committed(self.spark, f"{self.root}/observations")
         if batches:
-            parts.append(self.spark.read.schema(OBS_SCHEMA + ", month string").parquet(*batches).select(*OBS_COLUMNS))
+            parts.append(
+                self.spark.read.schema(OBS_SCHEMA + ", batch string, month string")
+                .option("basePath", f"{self.root}/observations")
+                .parquet(*batches)
+                .select(*OBS_COLUMNS)
+            )
         if not parts:
             return self.spark.createDataFrame([], OBS_SCHEMA)
         out = parts[0]
@@ -173,7 +178,9 @@ class ObservationStore:
             F.row_number().over(Window.partitionBy("ts", "dp_hash").orderBy(F.col("value").desc_nulls_last())),
         ).filter(F.col("_k") == 1).select(*OBS_COLUMNS)
         new = batch.join(self.observations().select("ts", "dp_hash"), ["ts", "dp_hash"], "left_anti")
-        path = f"{self.root}/observations/batch-{_stamp()}"
+        if new.isEmpty():
+            return 0
+        path = f"{self.root}/observations/batch={_stamp()}"
         (
             new.withColumn("month", F.date_format("ts", "yyyy-MM"))
             .repartition("month")
