@@ -39,10 +39,11 @@ def work_dir(spark: SparkSession) -> str:
         return conf.rstrip("/")
     master = spark.sparkContext.master
     if master.startswith("local"):
+        # spark.checkpoint.dir is fixed once the context starts; the local
+        # fallback is recorded as the context's checkpoint folder instead.
         path = tempfile.mkdtemp(prefix="meterflow-")
-        spark.conf.set("spark.checkpoint.dir", path)
         spark.sparkContext.setCheckpointDir(path)
-        return path
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; name a folder shared by all executors"
     )
