@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from meterflow.functions.parse import parse_number, parse_utc_time, signal_stem
 
 READING_COLUMNS = ["building_id", "signal", "ts", "value", "landed_at"]
+# Parsed lines without their texts: enough for every statistic but the
+# quarantine examples.
+PARSED_COLUMNS = ["building_id", "signal", "ts", "value", "landed_at", "status"]
 QUARANTINE_COLUMNS = ["building_id", "file_name", "time_text", "value_text", "reason"]
 
 
@@ -64,30 +67,33 @@ def reject_summary(lines: DataFrame, n_examples: int = 3) -> DataFrame:
     """Per file and reason: quarantined lines, their share, example texts.
 
     Examples are the smallest distinct offending texts in code-point order,
-    nulls shown as '<null>'. The examples come from a per-(file, reason, text)
-    pre-aggregate, so a hot file never collects its lines in one task.
+    nulls shown as '<null>'. One aggregate over the lines by (file, status,
+    offending text) serves both counts: valid lines collapse into one group
+    per file, and the file total is a window over that small aggregate. A hot
+    file never collects its lines in one task.
     """
+    bad = F.col("status") != "ok"
     offending = F.when(F.col("status") == "bad_time", F.col("time_text")).otherwise(
         F.col("value_text")
     )
-    per_file = lines.groupBy("building_id", "file_name").agg(F.count(F.lit(1)).alias("n_file"))
-    texts = (
-        lines.filter(F.col("status") != "ok")
-        .select(
-            "building_id",
-            "file_name",
-            F.col("status").alias("reason"),
-            F.coalesce(offending, F.lit("<null>")).alias("text"),
-        )
-        .groupBy("building_id", "file_name", "reason", "text")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    texts = lines.groupBy(
+        "building_id",
+        "file_name",
+        F.col("status").alias("reason"),
+        F.when(bad, F.coalesce(offending, F.lit("<null>"))).alias("text"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    per_file = Window.partitionBy("building_id", "file_name")
     w = Window.partitionBy("building_id", "file_name", "reason").orderBy(
         F.col("text").cast("binary")
     )
-    ranked = texts.withColumn("k", F.row_number().over(w))
+    ranked = (
+        texts.withColumn("n_file", F.sum("n").over(per_file))
+        .filter(F.col("reason") != "ok")
+        .withColumn("k", F.row_number().over(w))
+    )
     summary = ranked.groupBy("building_id", "file_name", "reason").agg(
         F.sum("n").alias("n_lines"),
+        F.first("n_file").alias("n_file"),
         F.transform(
             F.array_sort(
                 F.collect_list(F.when(F.col("k") <= n_examples, F.col("text").cast("binary")))
@@ -95,7 +101,7 @@ def reject_summary(lines: DataFrame, n_examples: int = 3) -> DataFrame:
             lambda b: b.cast("string"),
         ).alias("examples"),
     )
-    return summary.join(per_file, ["building_id", "file_name"]).select(
+    return summary.select(
         "building_id",
         "file_name",
         "reason",

@@ -15,7 +15,7 @@ from meterflow.operators import energy, forecast, ingest, profile, resample, sto
 from meterflow.sources import export, landing
 from meterflow.plans import refresh
 from meterflow.session import prepare, run_dir
-from meterflow.sources.tables import read_table, spread
+from meterflow.sources.tables import materialize, read_table, spread
 
 # Heat-pump meter pair used by the wide matrix view.
 HEAT_PUMP_PAIR = ("greal_E_Waerme_WP1", "greal_E_Strom_WP1")
@@ -31,7 +31,25 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.parse_lines(spread(read_table(spark, folder, "raw_readings")))
 
 
+def _parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed lines without their texts, written once per job run.
+
+    Jobs whose plan reads the readings in several branches (profiles,
+    windows stitched from bucket summaries, joins back to per-series
+    statistics) take this table, so the raw text is scanned and parsed a
+    single time; the typed columns are a fraction of the raw text's size.
+    """
+    parsed = _lines(spark, folder).select(*ingest.PARSED_COLUMNS)
+    return materialize(parsed, run_dir(spark, "parsed"))
+
+
 def _readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid readings from the written parsed lines (see :func:`_parsed`)."""
+    return ingest.readings_of(_parsed(spark, folder))
+
+
+def _lazy_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid readings straight from the raw scan, for single-pass plans."""
     return ingest.readings_of(_lines(spark, folder))
 
 
@@ -77,7 +95,7 @@ def _cadence(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _profile(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _lines(spark, folder)
+    lines = _parsed(spark, folder)
     counts = lines.groupBy("building_id", "signal").agg(
         F.count_if(F.col("status") != "ok").alias("rejected_count")
     )
@@ -110,11 +128,11 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_timestamps(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.duplicate_timestamps(_readings(spark, folder))
+    return ingest.duplicate_timestamps(_lazy_readings(spark, folder))
 
 
 def late_arrival_report(spark: SparkSession, folder: str) -> DataFrame:
-    return ingest.late_arrival_report(_readings(spark, folder))
+    return ingest.late_arrival_report(_lazy_readings(spark, folder))
 
 
 # --------------------------------------------------------------------------
@@ -199,17 +217,17 @@ def gap_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stuck_sensors(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _lines(spark, folder)
+    lines = _parsed(spark, folder)
     return profile.stuck_sensors(ingest.readings_of(lines), _names(spark, folder, lines))
 
 
 def counter_reset_delta(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _lines(spark, folder)
+    lines = _parsed(spark, folder)
     return profile.counter_reset_delta(ingest.readings_of(lines), _names(spark, folder, lines))
 
 
 def fleet_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _lines(spark, folder)
+    lines = _parsed(spark, folder)
     return profile.fleet_quantiles(ingest.readings_of(lines), _names(spark, folder, lines))
 
 
@@ -301,7 +319,8 @@ def filtered_cop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cop_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return energy.cop_summary(_daily_cop(spark, folder))
+    daily = materialize(_daily_cop(spark, folder), run_dir(spark, "daily_cop"))
+    return energy.cop_summary(daily)
 
 
 def cop_vs_temperature(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,3 +45,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def materialize(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet under ``path`` and return the table read back.
+
+    Cuts the lineage of a plan with several branches over an expensive input:
+    each branch then scans the compact written columns instead of scanning and
+    parsing the input again. ``path`` must be a fresh folder in the shared work
+    folder (see :func:`meterflow.session.run_dir`), visible to all executors.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
