@@ -20,26 +20,49 @@ SERIES = ["building_id", "signal"]
 HOURLY_COLUMNS = ["building_id", "signal", "hour_utc", "value", "rule", "filled"]
 
 
-def hour_aggregate(lines: DataFrame) -> DataFrame:
+def hour_aggregate(lines: DataFrame, last_names: DataFrame | None = None) -> DataFrame:
     """All candidate hourly aggregates of parsed lines, per (series, hour).
 
     Lines whose time or value is unreadable land in the hour-null group, so
     ``n_lines`` summed over a series counts every raw line of its file.
+
+    ``v_last`` (the value at the latest ts, ties to the largest value) is
+    computed for the signals named in ``last_names`` and null otherwise. It
+    stays a pair of hash aggregates: lines of those signals are first grouped
+    per timestamp (ties collapse to their largest value), then ``max_by`` over
+    the now unique timestamps picks the latest. Lines of other signals are
+    grouped per hour in the first aggregate already. ``last_names`` holds one
+    row per signal name and is broadcast.
     """
     ok = F.col("status") == "ok"
     v = F.when(ok, F.col("value"))
-    return lines.groupBy(
-        "building_id",
-        "signal",
-        F.when(ok, F.date_trunc("hour", "ts")).alias("hour_utc"),
-    ).agg(
+    hour = F.when(ok, F.date_trunc("hour", "ts")).alias("hour_utc")
+    if last_names is None:
+        return lines.groupBy("building_id", "signal", hour).agg(
+            F.count(F.lit(1)).alias("n_lines"),
+            F.count(v).alias("n"),
+            F.sum(v).alias("v_sum"),
+            F.min(v).alias("v_min"),
+            F.max(v).alias("v_max"),
+            F.lit(None).cast("double").alias("v_last"),
+        )
+    marks = last_names.select("signal").distinct().withColumn("is_last", F.lit(True))
+    flagged = lines.join(F.broadcast(marks), "signal", "left")
+    at = F.when(F.col("is_last") & ok, F.col("ts")).alias("at")
+    per_ts = flagged.groupBy("building_id", "signal", hour, at).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(v).alias("n"),
         F.sum(v).alias("v_sum"),
         F.min(v).alias("v_min"),
         F.max(v).alias("v_max"),
-        # latest ts wins; ties go to the largest value
-        F.max(F.when(ok, F.struct(F.col("ts"), F.col("value"))))["value"].alias("v_last"),
+    )
+    return per_ts.groupBy("building_id", "signal", "hour_utc").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("n").alias("n"),
+        F.sum("v_sum").alias("v_sum"),
+        F.min("v_min").alias("v_min"),
+        F.max("v_max").alias("v_max"),
+        F.max_by("v_max", "at").alias("v_last"),
     )
 
 
@@ -53,14 +76,18 @@ def rule_value(rule: F.Column) -> F.Column:
     )
 
 
-def series_hours(hours: DataFrame, rules: DataFrame) -> DataFrame:
+def series_hours(hours: DataFrame, rules: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Hour aggregates with each series' rule, category and raw line count.
 
     The name table is tiny and joined by name (AQE broadcasts it); the line
     count per series is a window over the hour table, partitioned by series,
-    whose size per series is bounded by its time span.
+    whose size per series is bounded by its time span. ``names`` (from
+    :func:`meterflow.operators.catalog.name_rules`) may be passed when it is
+    cheaper to get than from ``hours``, whose aggregate would otherwise be
+    computed a second time for the name list.
     """
-    names = name_rules(hours.select("signal").distinct(), rules)
+    if names is None:
+        names = name_rules(hours.select("signal").distinct(), rules)
     per_series = Window.partitionBy(*SERIES)
     return hours.join(names, "signal").withColumn(
         "rows_in", F.sum("n_lines").over(per_series)
@@ -122,7 +149,9 @@ def forward_fill(values: DataFrame) -> DataFrame:
 
 def hourly_resample(lines: DataFrame, rules: DataFrame, min_rows: int = 20) -> DataFrame:
     """The hourly table: every kept series by its own rule, setpoints filled."""
-    sh = series_hours(hour_aggregate(lines), rules)
+    names = name_rules(lines.select("signal").distinct(), rules)
+    hours = hour_aggregate(lines, names.filter(F.col("rule") == "last"))
+    sh = series_hours(hours, rules, names)
     return forward_fill(resample_values(sh, min_rows))
 
 

@@ -15,6 +15,7 @@ from meterflow.operators import energy, forecast, ingest, profile, resample, sto
 from meterflow.sources import export, landing
 from meterflow.plans import refresh
 from meterflow.session import prepare, run_dir
+from meterflow.functions.parse import signal_stem
 from meterflow.sources.tables import materialize, read_table, spread
 
 # Heat-pump meter pair used by the wide matrix view.
@@ -28,7 +29,8 @@ HEAT_PUMP_PAIR = ("greal_E_Waerme_WP1", "greal_E_Strom_WP1")
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
-    return ingest.parse_lines(spread(read_table(spark, folder, "raw_readings")))
+    raw = read_table(spark, folder, "raw_readings")
+    return ingest.parse_lines(spread(raw, "file_name", "time_text"))
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,17 +59,26 @@ def _rules(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "signal_rules")
 
 
-def _series(lines: DataFrame) -> DataFrame:
-    return lines.select("building_id", "signal").distinct()
+def _series(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (building, signal) of the raw table.
+
+    Reads only the two dictionary-encoded name columns of the raw scan, with
+    no parse and no redistribution; the partial distinct shrinks each split to
+    its few names before the shuffle.
+    """
+    prepare(spark)
+    raw = read_table(spark, folder, "raw_readings")
+    return raw.select("building_id", signal_stem(F.col("file_name")).alias("signal")).distinct()
 
 
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return cat.signal_catalog(_series(_lines(spark, folder)), _rules(spark, folder))
+    return cat.signal_catalog(_series(spark, folder), _rules(spark, folder))
 
 
 def _names(spark: SparkSession, folder: str, lines: DataFrame | None = None) -> DataFrame:
-    lines = lines if lines is not None else _lines(spark, folder)
-    return cat.name_rules(lines.select("signal").distinct(), _rules(spark, folder))
+    """Name-level rules; from ``lines`` when given, else from the raw names."""
+    signals = lines if lines is not None else _series(spark, folder)
+    return cat.name_rules(signals.select("signal").distinct(), _rules(spark, folder))
 
 
 def _series_hours(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +88,9 @@ def _series_hours(spark: SparkSession, folder: str) -> DataFrame:
     reliable checkpoint in the shared folder keeps them from re-scanning and
     re-parsing the raw table for each use.
     """
-    sh = resample.series_hours(resample.hour_aggregate(_lines(spark, folder)), _rules(spark, folder))
+    names = _names(spark, folder)
+    hours = resample.hour_aggregate(_lines(spark, folder), names.filter(F.col("rule") == "last"))
+    sh = resample.series_hours(hours, _rules(spark, folder), names)
     return sh.checkpoint(eager=True)
 
 
@@ -157,11 +170,11 @@ def use_case_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def name_families(spark: SparkSession, folder: str) -> DataFrame:
-    return cat.name_families(_lines(spark, folder).select("signal").distinct())
+    return cat.name_families(_series(spark, folder).select("signal").distinct())
 
 
 def select_signals(spark: SparkSession, folder: str) -> DataFrame:
-    return cat.select_signals(_series(_lines(spark, folder)), "any", ["wp"], 10)
+    return cat.select_signals(_series(spark, folder), "any", ["wp"], 10)
 
 
 def catalog_json_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -426,12 +439,11 @@ def open_store(spark: SparkSession, folder: str, root: str | None = None) -> sto
 def store_load(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Resample, register datapoints and append hourly values idempotently."""
     st = open_store(spark, folder, root)
-    lines = _lines(spark, folder)
     hourly = resample.forward_fill(resample.resample_values(_series_hours(spark, folder)))
     return st.load(
         hourly,
         read_table(spark, folder, "buildings"),
-        _names(spark, folder, lines),
+        _names(spark, folder),
         read_table(spark, folder, "tenants"),
     )
 

@@ -8,7 +8,7 @@ compare the two. Timestamps are returned as naive UTC values.
 # Parsed export lines: signal name, UTC time and finite value, as in ingestion.
 _PARSED_LINES = r"""
 parsed AS (
-    SELECT building_id, file_name,
+    SELECT building_id, file_name, time_text, value_text,
            regexp_replace(file_name, '\.[cC][sS][vV]$', '') AS signal,
            landed_at,
            trim(time_text, E' \t\n\r') AS t,
@@ -144,6 +144,174 @@ daily AS (
 SELECT building_id, day, heat, elec, heat / elec AS cop FROM daily WHERE elec > 0
 """
 
+# Name-level rules: the first matching rule (exact names before patterns, then
+# the lowest priority), the hourly rule from the category, and the drop flag.
+_NAME_RULES = r"""
+names AS (SELECT DISTINCT signal FROM parsed),
+matched AS (
+    SELECT n.signal, r.priority, r.kind, coalesce(r.category, '') AS category,
+           coalesce(r.exclude, false) AS exclude
+    FROM names n JOIN signal_rules r
+      ON (r.kind = 'exact' AND list_contains(r.patterns, n.signal))
+      OR (r.kind = 'pattern' AND len(r.patterns) > 0
+          AND list_bool_and(list_transform(r.patterns, lambda p: contains(lower(n.signal), lower(p)))))
+),
+best AS (
+    SELECT signal, category, exclude,
+           row_number() OVER (PARTITION BY signal
+                              ORDER BY CASE WHEN kind = 'exact' THEN 0 ELSE 1 END, priority) AS k
+    FROM matched
+),
+name_rules AS (
+    SELECT n.signal,
+           coalesce(b.category, 'unknown') AS category,
+           coalesce(b.exclude, false) AS exclude,
+           CASE WHEN regexp_matches(lower(trim(coalesce(b.category, 'unknown'))), 'energy|gas|volume|counter|pulse|dint')
+                     OR starts_with(lower(n.signal), 'dint') THEN 'delta'
+                WHEN regexp_matches(lower(trim(coalesce(b.category, 'unknown'))), 'defrost|abtau')
+                     OR contains(lower(n.signal), 'abtau') THEN 'sum'
+                WHEN regexp_matches(lower(trim(coalesce(b.category, 'unknown'))), 'setpoint|setback|curve|schedule|timer|param')
+                     THEN 'last'
+                ELSE 'mean' END AS rule,
+           n.signal IN ('A', '_value', 'pilot') OR coalesce(b.exclude, false) AS dropped
+    FROM names n LEFT JOIN (SELECT * FROM best WHERE k = 1) b USING (signal)
+)
+"""
+
+# Hourly values before filling of every kept series, and the counts behind them.
+_HOUR_VALUES = _NAME_RULES + r""",
+rows_in AS (SELECT building_id, signal, count(*) AS rows_in FROM parsed GROUP BY ALL),
+timed AS (
+    SELECT building_id, signal, ts, value, date_trunc('hour', ts) AS h,
+           max(ts) OVER (PARTITION BY building_id, signal, date_trunc('hour', ts)) AS h_last
+    FROM readings
+),
+per_hour AS (
+    SELECT building_id, signal, h, avg(value) AS v_mean, greatest(max(value) - min(value), 0) AS v_delta,
+           sum(value) AS v_sum, max(value) FILTER (WHERE ts = h_last) AS v_last
+    FROM timed GROUP BY ALL
+),
+hour_values AS (
+    SELECT p.building_id, p.signal, p.h AS hour_utc, n.rule,
+           CASE n.rule WHEN 'mean' THEN v_mean WHEN 'delta' THEN v_delta WHEN 'sum' THEN v_sum ELSE v_last END AS value
+    FROM per_hour p JOIN name_rules n USING (signal) JOIN rows_in r USING (building_id, signal)
+    WHERE NOT n.dropped AND r.rows_in >= 20
+)
+"""
+
+HOURLY_RESAMPLE = "WITH " + _PARSED_LINES + "," + _HOUR_VALUES + """,
+spine AS (SELECT DISTINCT building_id, hour_utc FROM hour_values),
+last_series AS (
+    SELECT building_id, signal, min(hour_utc) AS first_hour FROM hour_values WHERE rule = 'last' GROUP BY ALL
+),
+grid AS (
+    SELECT s.building_id, l.signal, s.hour_utc, v.value AS own
+    FROM spine s JOIN last_series l ON l.building_id = s.building_id AND s.hour_utc >= l.first_hour
+    LEFT JOIN hour_values v ON v.building_id = s.building_id AND v.signal = l.signal AND v.hour_utc = s.hour_utc
+),
+filled AS (
+    SELECT building_id, signal, hour_utc,
+           last_value(own IGNORE NULLS) OVER (PARTITION BY building_id, signal ORDER BY hour_utc
+                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value,
+           'last' AS rule, own IS NULL AS filled
+    FROM grid
+)
+SELECT building_id, signal, hour_utc, value, rule, false AS filled FROM hour_values WHERE rule <> 'last'
+UNION ALL
+SELECT building_id, signal, hour_utc, value, rule, filled FROM filled
+"""
+
+RESAMPLE_LOG = "WITH " + _PARSED_LINES + "," + _HOUR_VALUES + """,
+hours AS (SELECT building_id, signal, count(*) AS n_hours FROM per_hour GROUP BY ALL),
+series AS (
+    SELECT r.building_id, r.signal, n.category, n.rule, r.rows_in, coalesce(h.n_hours, 0) AS n_hours
+    FROM rows_in r JOIN name_rules n USING (signal) LEFT JOIN hours h USING (building_id, signal)
+    WHERE NOT n.dropped
+)
+SELECT building_id, signal, category, rule, rows_in::BIGINT AS rows_in,
+       (CASE WHEN rows_in < 20 THEN 0 ELSE n_hours END)::BIGINT AS rows_out,
+       CASE WHEN rows_in < 20 THEN 'snapshot_skipped (' || rows_in || ' rows)'
+            WHEN n_hours = 0 THEN 'no data after resample'
+            ELSE 'ok' END AS status
+FROM series
+"""
+
+# Steps between consecutive distinct timestamps of each whole series. Rounded
+# figures go through a decimal, so that halves round up as in Spark's round.
+_STEPS = r""",
+distinct_ts AS (SELECT DISTINCT building_id, signal, ts FROM readings),
+steps AS (
+    SELECT building_id, signal, ts,
+           lag(ts) OVER (PARTITION BY building_id, signal ORDER BY ts) AS prev_ts
+    FROM distinct_ts
+)
+"""
+
+CADENCE_PROFILE = "WITH " + _PARSED_LINES + _STEPS + """,
+kept AS (
+    SELECT building_id, signal, (epoch_us(ts) - epoch_us(prev_ts)) / 1e6 AS s
+    FROM steps WHERE prev_ts IS NOT NULL
+),
+kept2 AS (SELECT * FROM kept WHERE s > 0 AND s < 86400),
+stats AS (
+    SELECT building_id, signal, count(*) AS n_steps, round(median(s)::DECIMAL(38, 9), 1)::DOUBLE AS median_s,
+           round(min(s)::DECIMAL(38, 9), 1)::DOUBLE AS min_s, round(max(s)::DECIMAL(38, 9), 1)::DOUBLE AS max_s
+    FROM kept2 GROUP BY ALL
+),
+near AS (
+    SELECT k.building_id, k.signal,
+           count(*) FILTER (WHERE abs(k.s - st.median_s) <= 0.2 * st.median_s + 1) AS n_near
+    FROM kept2 k JOIN stats st USING (building_id, signal) GROUP BY ALL
+),
+span AS (SELECT building_id, signal, min(ts) AS start_time, max(ts) AS end_time FROM readings GROUP BY ALL)
+SELECT sp.building_id, sp.signal, sp.start_time, sp.end_time,
+       CASE WHEN sp.end_time > sp.start_time
+            THEN round(((epoch_us(sp.end_time) / 1e6 - epoch_us(sp.start_time) / 1e6) / 86400)::DECIMAL(38, 9), 1)::DOUBLE
+       END AS duration_days,
+       coalesce(st.n_steps, 0)::BIGINT AS n_steps, st.median_s, st.min_s, st.max_s,
+       CASE WHEN st.median_s IS NULL THEN 'unknown'
+            WHEN st.median_s <= 7 THEN '~5s' WHEN st.median_s <= 22 THEN '~20s'
+            WHEN st.median_s <= 65 THEN '~1min' WHEN st.median_s <= 310 THEN '~5min'
+            WHEN st.median_s <= 3700 THEN '~1hr'
+            ELSE '~' || CAST(round_even(st.median_s / 60, 0) AS BIGINT) || 'min' END AS interval_label,
+       CASE WHEN coalesce(st.n_steps, 0) >= 3 THEN nr.n_near >= 0.9 * st.n_steps END AS regular,
+       coalesce(st.max_s > 5 * st.median_s AND st.median_s > 0, false) AS has_gap
+FROM span sp LEFT JOIN stats st USING (building_id, signal) LEFT JOIN near nr USING (building_id, signal)
+"""
+
+GAP_SCAN = "WITH " + _PARSED_LINES + _STEPS + """,
+gaps AS (
+    SELECT building_id, signal, prev_ts AS gap_start, ts AS gap_end,
+           epoch_us(ts) / 1e6 - epoch_us(prev_ts) / 1e6 AS gap_s
+    FROM steps WHERE prev_ts IS NOT NULL AND epoch_us(ts) / 1e6 - epoch_us(prev_ts) / 1e6 > 3600
+)
+SELECT building_id, signal, gap_start, gap_end, gap_s,
+       CAST(row_number() OVER (PARTITION BY building_id, signal ORDER BY gap_s DESC, gap_start) AS INTEGER)
+           AS rank_in_series
+FROM gaps
+"""
+
+REJECT_SUMMARY = "WITH " + _PARSED_LINES + """,
+status AS (
+    SELECT building_id, file_name,
+           CASE WHEN tsz IS NULL THEN 'bad_time' WHEN value IS NULL THEN 'bad_value' ELSE 'ok' END AS reason,
+           CASE WHEN tsz IS NULL THEN time_text ELSE value_text END AS raw_text
+    FROM typed
+),
+per_file AS (SELECT building_id, file_name, count(*) AS n_file FROM status GROUP BY ALL),
+texts AS (
+    SELECT building_id, file_name, reason, coalesce(raw_text, '<null>') AS text, count(*) AS n
+    FROM status WHERE reason <> 'ok' GROUP BY ALL
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY building_id, file_name, reason ORDER BY text) AS k FROM texts
+)
+SELECT r.building_id, r.file_name, r.reason, sum(r.n)::BIGINT AS n_lines, sum(r.n) / any_value(f.n_file) AS share,
+       list_sort(list(r.text) FILTER (WHERE r.k <= 3)) AS examples
+FROM ranked r JOIN per_file f USING (building_id, file_name)
+GROUP BY ALL
+"""
+
 QUERIES = {
     "ingest_readings": INGEST_READINGS,
     "duplicate_timestamps": DUPLICATE_TIMESTAMPS,
@@ -153,4 +321,9 @@ QUERIES = {
     "list_signals": LIST_SIGNALS,
     "latest_observations": LATEST_OBSERVATIONS,
     "store_daily_cop": STORE_DAILY_COP,
+    "hourly_resample": HOURLY_RESAMPLE,
+    "resample_log": RESAMPLE_LOG,
+    "cadence_profile": CADENCE_PROFILE,
+    "gap_scan": GAP_SCAN,
+    "reject_summary": REJECT_SUMMARY,
 }

@@ -74,7 +74,7 @@ def refresh_day(spark: SparkSession, st: ObservationStore, partials: DataFrame,
     """One nightly run for landing day ``day``."""
     hours = hours_as_of(partials, day)
     names = cat.name_rules(hours.select("signal").distinct(), rules)
-    sh = resample.series_hours(hours, rules).checkpoint(eager=True)
+    sh = resample.series_hours(hours, rules, names).checkpoint(eager=True)
     hourly = resample.forward_fill(resample.resample_values(sh))
     st.load(hourly, buildings, names, tenants)
     today = partials.filter(F.col("landed_day") == F.lit(day)).agg(

@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 from helpers import T0, hourly, iso, raw_lines, rules
-from meterflow.operators import ingest, resample
+from meterflow.operators import catalog, ingest, resample
 from meterflow.session import prepare
 
 
 def _hourly_table(spark, rows):
     prepare(spark)
     lines = ingest.parse_lines(raw_lines(spark, rows))
-    sh = resample.series_hours(resample.hour_aggregate(lines), rules(spark))
+    names = catalog.name_rules(lines.select("signal").distinct(), rules(spark))
+    hours = resample.hour_aggregate(lines, names.filter(names.rule == "last"))
+    sh = resample.series_hours(hours, rules(spark), names)
     return resample.forward_fill(resample.resample_values(sh)), resample.resample_log(sh)
 
 
@@ -91,3 +93,14 @@ def test_unpivot_undoes_pivot(spark):
     assert wide.count() == 3
     back = resample.unpivot_hourly(wide, ["a", "b"])
     assert sorted(back.collect()) == sorted(h.select("building_id", "signal", "hour_utc", "value").collect())
+
+
+def test_last_rule_ties_go_to_the_largest_value(spark):
+    # two lines share the latest timestamp of the hour with different values
+    rows = [("b1", "target_flow.csv", _at(m), v) for m, v in [(1, "30"), (5, "21"), (5, "25"), (5, "23")]]
+    rows += [("b1", "target_flow.csv", _at(65), "40"), ("b1", "target_flow.csv", _at(65), "40")]
+    rows += _padding("target_flow.csv", 14, start_hour=3)
+    table, _ = _hourly_table(spark, rows)
+    got = {r.hour_utc: r.value for r in table.filter(table.hour_utc >= T0).collect()}
+    assert got[T0] == 25.0
+    assert got[T0 + dt.timedelta(hours=1)] == 40.0
