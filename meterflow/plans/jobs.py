@@ -81,6 +81,13 @@ def _names(spark: SparkSession, folder: str, lines: DataFrame | None = None) ->
     return cat.name_rules(signals.select("signal").distinct(), _rules(spark, folder))
 
 
+def _series_hours_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour aggregates with rules (lazy): one parse of the raw table."""
+    names = _names(spark, folder)
+    hours = resample.hour_aggregate(_lines(spark, folder), names.filter(F.col("rule") == "last"))
+    return resample.series_hours(hours, _rules(spark, folder), names)
+
+
 def _series_hours(spark: SparkSession, folder: str) -> DataFrame:
     """Hour aggregates with rules, materialized once.
 
@@ -88,10 +95,7 @@ def _series_hours(spark: SparkSession, folder: str) -> DataFrame:
     reliable checkpoint in the shared folder keeps them from re-scanning and
     re-parsing the raw table for each use.
     """
-    names = _names(spark, folder)
-    hours = resample.hour_aggregate(_lines(spark, folder), names.filter(F.col("rule") == "last"))
-    sh = resample.series_hours(hours, _rules(spark, folder), names)
-    return sh.checkpoint(eager=True)
+    return _series_hours_plan(spark, folder).checkpoint(eager=True)
 
 
 def _hourly(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,12 +261,11 @@ def hourly_resample(spark: SparkSession, folder: str, out: str | None = None) ->
     result (overwrite), so rows are never duplicated.
     """
     base = out or run_dir(spark, "hourly_resample")
-    _series_hours(spark, folder).write.mode("overwrite").parquet(f"{base}/_hours")
-    sh = spark.read.parquet(f"{base}/_hours")
+    sh = materialize(_series_hours_plan(spark, folder), f"{base}/_hours")
     hourly = resample.forward_fill(resample.resample_values(sh))
     (
         hourly.withColumn("month", F.date_format("hour_utc", "yyyy-MM"))
-        .repartition("month")
+        .repartition("month", "building_id")
         .sortWithinPartitions("building_id", "signal", "hour_utc")
         .write.mode("overwrite")
         .partitionBy("month")
