@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from meterflow.functions.parse import signal_stem
 from meterflow.sources.tables import broadcast_if_small
 
 # The eight use cases a rule can serve, in catalog column order.
@@ -271,3 +272,45 @@ def catalog_json_export(catalog: DataFrame) -> DataFrame:
         {"ignoreNullFields": "false"},
     )
     return catalog.filter(~F.col("exclude")).select("building_id", "signal", rec.alias("record"))
+
+
+def catalog_sample_range(catalog: DataFrame, ranges: DataFrame, digits: int = 3) -> DataFrame:
+    """Catalog rows with the sample value range of their landing-zone files.
+
+    ``ranges`` is the per-file sample table of
+    :func:`meterflow.sources.landing.sample_value_range` (path, n_sample_lines,
+    sample_min, sample_max, measurements). A file belongs to the series named
+    by its building folder (``landing/<building>/...``) and its file stem.
+    Files are first combined per series (a series may have been exported
+    more than once), then joined to the catalog by (building_id, signal);
+    catalog rows without a sampled file keep null ranges and zero counts.
+    """
+    parts = F.split(F.col("path"), "/")
+    per_file = ranges.select(
+        F.element_at(parts, 2).alias("building_id"),
+        signal_stem(F.element_at(parts, -1)).alias("signal"),
+        "n_sample_lines",
+        "sample_min",
+        "sample_max",
+        "measurements",
+    )
+    per_series = per_file.groupBy("building_id", "signal").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_files"),
+        F.sum("n_sample_lines").cast("bigint").alias("n_sample_lines"),
+        F.min("sample_min").alias("sample_min"),
+        F.max("sample_max").alias("sample_max"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("measurements")))).alias("measurements"),
+    )
+    return catalog.join(per_series, ["building_id", "signal"], "left").select(
+        "building_id",
+        "signal",
+        "category",
+        "confidence",
+        "unit",
+        "exclude",
+        F.coalesce(F.col("n_files"), F.lit(0)).cast("bigint").alias("n_files"),
+        F.coalesce(F.col("n_sample_lines"), F.lit(0)).cast("bigint").alias("n_sample_lines"),
+        F.round("sample_min", digits).alias("sample_min"),
+        F.round("sample_max", digits).alias("sample_max"),
+        F.coalesce(F.col("measurements"), F.array().cast("array<string>")).alias("measurements"),
+    )

@@ -130,6 +130,56 @@ def cop_summary(cop_days: DataFrame) -> DataFrame:
     )
 
 
+def efficiency_drift(
+    cop_days: DataFrame,
+    baseline_days: int = 7,
+    max_drop: float = 0.10,
+    baseline_start: str | None = None,
+    baseline_end: str | None = None,
+) -> DataFrame:
+    """Monthly heat-pump COP against a baseline period, flagged when it drops.
+
+    ``cop_days`` is the daily COP table (:func:`daily_cop`). The baseline of a
+    building is the mean of its non-null daily COP over its first
+    ``baseline_days`` days with a COP, or, when both dates are given, over the
+    days from ``baseline_start`` to ``baseline_end`` (inclusive). Each UTC
+    month gets one row from the COP days after the baseline's last day: their
+    mean, their count, the change against the baseline as a share (null
+    without a positive baseline) and ``drifted`` when the COP fell by more
+    than ``max_drop``. The daily table holds one row per building and day, so
+    the per-building ranking is bounded by the time span.
+    """
+    days = cop_days.filter(F.col("cop").isNotNull()).select("building_id", "day", "cop")
+    if baseline_start is not None and baseline_end is not None:
+        start, end = F.to_date(F.lit(baseline_start)), F.to_date(F.lit(baseline_end))
+        days = days.withColumn("in_base", F.col("day").between(start, end)).withColumn("base_end", end)
+    else:
+        order = Window.partitionBy("building_id").orderBy("day")
+        days = days.withColumn("in_base", F.row_number().over(order) <= baseline_days)
+        base_end = F.max(F.when(F.col("in_base"), F.col("day"))).over(Window.partitionBy("building_id"))
+        days = days.withColumn("base_end", base_end)
+    base = (
+        days.filter("in_base")
+        .groupBy("building_id")
+        .agg(F.avg("cop").alias("baseline_cop"), F.count(F.lit(1)).cast("bigint").alias("baseline_days"))
+    )
+    later = days.filter(F.col("base_end").isNull() | (F.col("day") > F.col("base_end")))
+    monthly = later.groupBy("building_id", F.trunc("day", "month").alias("month")).agg(
+        F.avg("cop").alias("month_cop"), F.count(F.lit(1)).cast("bigint").alias("n_days")
+    )
+    change = F.when(F.col("baseline_cop") > 0, F.col("month_cop") / F.col("baseline_cop") - 1)
+    return monthly.join(base, "building_id", "left").select(
+        "building_id",
+        "month",
+        "month_cop",
+        "n_days",
+        "baseline_cop",
+        F.coalesce(F.col("baseline_days"), F.lit(0)).cast("bigint").alias("baseline_days"),
+        change.alias("change"),
+        F.coalesce(change < -max_drop, F.lit(False)).alias("drifted"),
+    )
+
+
 def daily_mean(hourly: DataFrame, signal: str) -> DataFrame:
     """Daily mean of one signal's hourly values per building."""
     return (

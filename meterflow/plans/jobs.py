@@ -181,6 +181,12 @@ def select_signals(spark: SparkSession, folder: str) -> DataFrame:
     return cat.select_signals(_series(spark, folder), "any", ["wp"], 10)
 
 
+def catalog_sample_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows with the value range sampled from their files' heads."""
+    ranges = landing.sample_value_range(_manifest(spark, folder))
+    return cat.catalog_sample_range(_catalog(spark, folder), ranges)
+
+
 def catalog_json_export(spark: SparkSession, folder: str) -> DataFrame:
     return cat.catalog_json_export(_catalog(spark, folder))
 
@@ -339,6 +345,11 @@ def cop_summary(spark: SparkSession, folder: str) -> DataFrame:
     return energy.cop_summary(daily)
 
 
+def efficiency_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly COP after each building's first week of COP days against its mean."""
+    return energy.efficiency_drift(_daily_cop(spark, folder))
+
+
 def cop_vs_temperature(spark: SparkSession, folder: str) -> DataFrame:
     return energy.cop_vs_temperature(_daily_cop(spark, folder), _hourly(spark, folder))
 

@@ -312,6 +312,28 @@ FROM ranked r JOIN per_file f USING (building_id, file_name)
 GROUP BY ALL
 """
 
+# Monthly COP after each building's first 7 COP days against their mean.
+EFFICIENCY_DRIFT = "WITH cop_days AS (" + DAILY_COP_REPORT + """),
+days AS (
+    SELECT building_id, day, cop, row_number() OVER (PARTITION BY building_id ORDER BY day) <= 7 AS in_base
+    FROM cop_days WHERE cop IS NOT NULL
+),
+base AS (
+    SELECT building_id, avg(cop) AS baseline_cop, count(*) AS baseline_days, max(day) AS base_end
+    FROM days WHERE in_base GROUP BY ALL
+),
+monthly AS (
+    SELECT d.building_id, CAST(date_trunc('month', d.day) AS DATE) AS month, avg(d.cop) AS month_cop,
+           count(*) AS n_days
+    FROM days d JOIN base b USING (building_id) WHERE d.day > b.base_end GROUP BY ALL
+)
+SELECT m.building_id, m.month, m.month_cop, m.n_days::BIGINT AS n_days, b.baseline_cop,
+       b.baseline_days::BIGINT AS baseline_days,
+       CASE WHEN b.baseline_cop > 0 THEN m.month_cop / b.baseline_cop - 1 END AS change,
+       coalesce(CASE WHEN b.baseline_cop > 0 THEN m.month_cop / b.baseline_cop - 1 END < -0.10, false) AS drifted
+FROM monthly m JOIN base b USING (building_id)
+"""
+
 QUERIES = {
     "ingest_readings": INGEST_READINGS,
     "duplicate_timestamps": DUPLICATE_TIMESTAMPS,
@@ -326,4 +348,5 @@ QUERIES = {
     "cadence_profile": CADENCE_PROFILE,
     "gap_scan": GAP_SCAN,
     "reject_summary": REJECT_SUMMARY,
+    "efficiency_drift": EFFICIENCY_DRIFT,
 }

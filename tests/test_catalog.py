@@ -45,3 +45,28 @@ def test_name_families_overlap(spark):
     assert got["real"] == (1, ["real_c"])
     assert got["V_real"] == (1, ["V_real_d"])
     assert got["dint"] == (0, [])
+
+
+def test_catalog_sample_range_combines_files_per_series(spark):
+    catalog = spark.createDataFrame(
+        [("b1", "temp", "temperature", "high", "degC", False),
+         ("b1", "heat", "heat_energy", "high", "kWh", False),
+         ("b2", "temp", "temperature", "high", "degC", False)],
+        "building_id string, signal string, category string, confidence string, unit string, exclude boolean",
+    )
+    ranges = spark.createDataFrame(
+        [("landing/b1/exp000/temp.csv", 20, 1.23449, 5.0, ["t"]),
+         ("landing/b1/exp001/temp.CSV", 3, -2.0, 4.5, ["t", "u"]),
+         ("landing/b2/exp000/heat.csv", 20, 1.0, 2.0, ["h"]),   # no catalog row: dropped
+         ("landing/b2/exp000/temp.csv", 0, None, None, [])],
+        "path string, n_sample_lines int, sample_min double, sample_max double, measurements array<string>",
+    )
+    got = {(r.building_id, r.signal): r for r in cat.catalog_sample_range(catalog, ranges).collect()}
+    assert len(got) == 3
+    t1 = got[("b1", "temp")]
+    assert (t1.n_files, t1.n_sample_lines, t1.sample_min, t1.sample_max) == (2, 23, -2.0, 5.0)
+    assert t1.measurements == ["t", "u"]
+    h1 = got[("b1", "heat")]
+    assert (h1.n_files, h1.sample_min, h1.measurements) == (0, None, [])
+    t2 = got[("b2", "temp")]
+    assert (t2.n_files, t2.n_sample_lines, t2.sample_max) == (1, 0, None)

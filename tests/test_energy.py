@@ -92,3 +92,56 @@ def test_chp_efficiency_clipped_and_null_without_gas(spark):
             ("b1", "g", d0 + dt.timedelta(days=1), 10.0), ("b1", "p", d0 + dt.timedelta(days=2), 1.0)]
     got = [r.efficiency for r in energy.chp_efficiency(hourly(spark, rows), "p", "g").orderBy("day").collect()]
     assert got == [0.5, 1.0, None]
+
+
+COP_DAYS = "building_id string, day date, cop double"
+
+
+def _drift_by_hand(rows, start, end, max_drop):
+    """Brute force: baseline mean, then per later month mean and change."""
+    out = {}
+    for b in {r[0] for r in rows}:
+        mine = [(d, c) for bb, d, c in rows if bb == b and c is not None]
+        base = [c for d, c in mine if start <= d <= end]
+        base_cop = sum(base) / len(base) if base else None
+        months = {}
+        for d, c in mine:
+            if d > end:
+                months.setdefault(d.replace(day=1), []).append(c)
+        for m, cs in months.items():
+            mean = sum(cs) / len(cs)
+            change = mean / base_cop - 1 if base_cop else None
+            out[(b, m)] = (round(mean, 9), len(cs), change is not None and change < -max_drop)
+    return out
+
+
+def test_efficiency_drift_matches_brute_force(spark):
+    d = dt.date
+    rows = [
+        ("b1", d(2023, 10, 5), 4.0), ("b1", d(2023, 11, 5), 3.0), ("b1", d(2023, 12, 31), None),
+        ("b1", d(2024, 1, 1), 3.0), ("b1", d(2024, 1, 20), 3.4),   # -8%: within the allowed drop
+        ("b1", d(2024, 2, 2), 2.0), ("b1", d(2024, 2, 3), 3.0),    # -28.6%: drifted
+        ("b2", d(2024, 3, 1), 2.5),                                  # no baseline days
+        ("b3", d(2023, 10, 1), 0.0), ("b3", d(2024, 1, 1), 1.0),   # zero baseline: no change
+    ]
+    df = spark.createDataFrame(rows, COP_DAYS)
+    got = energy.efficiency_drift(df, baseline_start="2023-10-01", baseline_end="2023-12-31").collect()
+    want = _drift_by_hand(rows, d(2023, 10, 1), d(2023, 12, 31), 0.10)
+    assert {(r.building_id, r.month): (round(r.month_cop, 9), r.n_days, r.drifted) for r in got} == want
+    b1_jan = next(r for r in got if r.building_id == "b1" and r.month == d(2024, 1, 1))
+    assert b1_jan.baseline_days == 2 and abs(b1_jan.change - (3.2 / 3.5 - 1)) < 1e-12
+    assert next(r for r in got if r.building_id == "b2").baseline_cop is None
+
+
+def test_efficiency_drift_default_baseline_is_first_days(spark):
+    d = dt.date
+    rows = [("b1", d(2024, 1, 1) + dt.timedelta(days=i), 4.0 if i < 3 else 3.0) for i in range(40)]
+    rows += [("b1", d(2024, 1, 2), None)]
+    rows = [r for r in rows if not (r[1] == d(2024, 1, 2) and r[2] is not None)]
+    got = energy.efficiency_drift(spark.createDataFrame(rows, COP_DAYS), baseline_days=3).collect()
+    # baseline: the first three days with a COP (1, 3 and 4 January, COP 4, 4, 3)
+    by_month = {r.month: r for r in got}
+    jan, feb = by_month[d(2024, 1, 1)], by_month[d(2024, 2, 1)]
+    assert jan.baseline_days == 3 and abs(jan.baseline_cop - 11 / 3) < 1e-12
+    assert jan.n_days == 27 and feb.n_days == 9
+    assert abs(jan.change - (3.0 / (11 / 3) - 1)) < 1e-12 and jan.drifted
