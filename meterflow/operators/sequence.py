@@ -20,6 +20,32 @@ def _bucket(ts: str = "ts") -> F.Column:
     return F.date_trunc("hour", F.col(ts))
 
 
+def bucketed(points: DataFrame, keys=SERIES) -> DataFrame:
+    """``points`` with its UTC-hour ``bucket``, hash-partitioned by (keys, bucket).
+
+    Every window and aggregate of this module partitions by (keys, bucket) or
+    by a finer key, so this single exchange serves all of them; a series is
+    spread over as many partitions as it has hours. Points that already carry
+    a ``bucket`` column are taken as bucketed and returned unchanged.
+    """
+    if "bucket" in points.columns:
+        return points
+    return points.withColumn("bucket", _bucket()).repartition(*keys, "bucket")
+
+
+def collapse_repeats(points: DataFrame, keys=SERIES, keep: str = "min") -> DataFrame:
+    """One row per (keys, ts): the least (``keep='min'``) or greatest value.
+
+    Grouping by (keys, bucket, ts) on bucketed points needs no exchange of
+    its own, and the result keeps the bucket partitioning for the windows
+    that follow.
+    """
+    if keep not in ("min", "max"):
+        raise ValueError(f"keep must be 'min' or 'max', not {keep!r}")
+    agg = F.min if keep == "min" else F.max
+    return bucketed(points, keys).groupBy(*keys, "bucket", "ts").agg(agg("value").alias("value"))
+
+
 def consecutive_pairs(points: DataFrame, keys=SERIES, value: str | None = "value") -> DataFrame:
     """Every reading with the reading before it in its series.
 
@@ -28,8 +54,8 @@ def consecutive_pairs(points: DataFrame, keys=SERIES, value: str | None = "value
     matter). Returns keys, bucket, prev_ts, ts (and prev_value, value); the
     first reading of a series has no row.
     """
-    cols = [*keys, "ts"] + ([value] if value else [])
-    p = points.select(*cols).withColumn("bucket", _bucket())
+    cols = [*keys, "bucket", "ts"] + ([value] if value else [])
+    p = bucketed(points, keys).select(*cols)
     inner_w = Window.partitionBy(*keys, "bucket").orderBy("ts")
     inner = p.select(
         *keys,
@@ -80,7 +106,7 @@ def equal_value_runs(points: DataFrame, keys=SERIES, min_seconds: float = 0.0) -
     merged across buckets in time order.
     Returns keys, run_start, run_end, n_readings, value.
     """
-    p = points.select(*keys, "ts", "value").withColumn("bucket", _bucket())
+    p = bucketed(points, keys).select(*keys, "bucket", "ts", "value")
     w = Window.partitionBy(*keys, "bucket").orderBy("ts")
     flagged = p.withColumn(
         "chg",
@@ -136,7 +162,7 @@ def first_n(points: DataFrame, n: int, keys=SERIES, descending: bool = False) ->
     rows before each bucket. Ranks are then assigned inside buckets only, so
     no task sorts a whole series.
     """
-    p = points.withColumn("bucket", _bucket())
+    p = bucketed(points, keys)
     counts = p.groupBy(*keys, "bucket").agg(F.count(F.lit(1)).alias("c"))
     order = F.desc("bucket") if descending else F.asc("bucket")
     cw = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

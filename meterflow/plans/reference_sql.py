@@ -334,6 +334,92 @@ SELECT m.building_id, m.month, m.month_cop, m.n_days::BIGINT AS n_days, b.baseli
 FROM monthly m JOIN base b USING (building_id)
 """
 
+SERIES_HEAD = "WITH " + _PARSED_LINES + """,
+ranked AS (
+    SELECT building_id, signal, ts, value,
+           row_number() OVER (PARTITION BY building_id, signal ORDER BY ts, value) AS rn
+    FROM readings
+)
+SELECT building_id, signal, CAST(rn AS INTEGER) AS rn, ts, value FROM ranked WHERE rn <= 5000
+"""
+
+SERIES_TAIL = "WITH " + _PARSED_LINES + """,
+ranked AS (
+    SELECT building_id, signal, ts, value,
+           row_number() OVER (PARTITION BY building_id, signal ORDER BY ts DESC, value DESC) AS rn
+    FROM readings
+)
+SELECT building_id, signal, CAST(rn AS INTEGER) AS rn, ts, value FROM ranked WHERE rn <= 8000
+"""
+
+# Restart-aware hourly consumption of the series resampled by the delta rule.
+COUNTER_RESET_DELTA = "WITH " + _PARSED_LINES + "," + _NAME_RULES + """,
+pts AS (
+    SELECT building_id, signal, ts, max(value) AS value
+    FROM readings JOIN name_rules n USING (signal)
+    WHERE NOT n.dropped AND n.rule = 'delta'
+    GROUP BY ALL
+),
+steps AS (
+    SELECT building_id, signal, ts, value,
+           value - lag(value) OVER (PARTITION BY building_id, signal ORDER BY ts) AS d
+    FROM pts
+)
+SELECT building_id, signal, date_trunc('hour', ts) AS hour_utc,
+       sum(CASE WHEN d < 0 THEN value ELSE d END) AS value,
+       count(*) FILTER (WHERE d < 0)::BIGINT AS restarts
+FROM steps WHERE d IS NOT NULL GROUP BY ALL
+"""
+
+# Runs of an unchanged value lasting a day or more, counters and flags left out.
+STUCK_SENSORS = "WITH " + _PARSED_LINES + "," + _NAME_RULES + """,
+pts AS (
+    SELECT building_id, signal, ts, min(value) AS value
+    FROM readings JOIN name_rules n USING (signal)
+    WHERE NOT n.dropped AND n.rule <> 'delta' AND NOT contains(lower(n.category), 'flag')
+    GROUP BY ALL
+),
+flagged AS (
+    SELECT *, CASE WHEN lag(value) OVER w IS NULL OR lag(value) OVER w <> value THEN 1 ELSE 0 END AS chg
+    FROM pts WINDOW w AS (PARTITION BY building_id, signal ORDER BY ts)
+),
+numbered AS (
+    SELECT *, sum(chg) OVER (PARTITION BY building_id, signal ORDER BY ts
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run_id
+    FROM flagged
+),
+runs AS (
+    SELECT building_id, signal, run_id, min(ts) AS run_start, max(ts) AS run_end,
+           count(*) AS n_readings, any_value(value) AS value
+    FROM numbered GROUP BY ALL
+),
+constant AS (
+    SELECT building_id, signal, min(value) = max(value) AS constant_series FROM pts GROUP BY ALL
+)
+SELECT r.building_id, r.signal, r.run_start, r.run_end, r.n_readings::BIGINT AS n_readings, r.value,
+       c.constant_series
+FROM runs r JOIN constant c USING (building_id, signal)
+WHERE epoch_us(r.run_end) / 1e6 - epoch_us(r.run_start) / 1e6 >= 86400
+"""
+
+LATE_ARRIVAL_REPORT = "WITH " + _PARSED_LINES + """,
+flagged AS (
+    SELECT building_id, signal, ts,
+           epoch_us(landed_at) / 1e6 - epoch_us(ts) / 1e6 AS delay_s,
+           landed_at <> min(landed_at) OVER (PARTITION BY building_id, signal, ts, value) AS is_resent
+    FROM readings
+)
+SELECT building_id, signal, CAST(ts AS DATE) AS day,
+       count(*)::BIGINT AS n_lines,
+       count(*) FILTER (WHERE delay_s <= 86400)::BIGINT AS on_time,
+       count(*) FILTER (WHERE delay_s > 86400 AND delay_s <= 3 * 86400)::BIGINT AS late,
+       count(*) FILTER (WHERE delay_s > 3 * 86400)::BIGINT AS very_late,
+       count(*) FILTER (WHERE delay_s < 0)::BIGINT AS negative,
+       count(*) FILTER (WHERE is_resent)::BIGINT AS resent,
+       max(delay_s) / 3600.0 AS max_delay_h
+FROM flagged GROUP BY ALL
+"""
+
 QUERIES = {
     "ingest_readings": INGEST_READINGS,
     "duplicate_timestamps": DUPLICATE_TIMESTAMPS,
@@ -349,4 +435,9 @@ QUERIES = {
     "gap_scan": GAP_SCAN,
     "reject_summary": REJECT_SUMMARY,
     "efficiency_drift": EFFICIENCY_DRIFT,
+    "series_head": SERIES_HEAD,
+    "series_tail": SERIES_TAIL,
+    "counter_reset_delta": COUNTER_RESET_DELTA,
+    "stuck_sensors": STUCK_SENSORS,
+    "late_arrival_report": LATE_ARRIVAL_REPORT,
 }
