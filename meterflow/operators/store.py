@@ -17,6 +17,7 @@ assumed. The initial registry and observations can be existing tables
 
 from __future__ import annotations
 
+import datetime as dt
 import time
 import uuid
 
@@ -56,6 +57,11 @@ def _committed(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+def _utc_month(epoch_us: int) -> str:
+    """The 'yyyy-MM' label of the UTC month holding an epoch-microsecond time."""
+    return (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=epoch_us)).strftime("%Y-%m")
+
+
 def _stamp() -> str:
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
@@ -93,18 +99,36 @@ class ObservationStore:
     def buildings(self) -> DataFrame | None:
         return self._latest("buildings", self.base_buildings)
 
-    def observations(self) -> DataFrame:
+    def observations(self, from_us: int | None = None, to_us: int | None = None) -> DataFrame:
+        """Stored observations, optionally only those with ts in [from_us, to_us].
+
+        Bounds are UTC epoch microseconds. With bounds, appended batches are
+        pruned by their ``month`` partition folders and the base table by its
+        ts statistics, so a load touching a few months reads only those
+        months of the store.
+        """
         parts = []
+        in_range = None
+        if from_us is not None:
+            in_range = F.col("ts").between(
+                F.timestamp_micros(F.lit(from_us)), F.timestamp_micros(F.lit(to_us))
+            )
         if self.base_observations is not None:
-            parts.append(self.base_observations.select(*OBS_COLUMNS))
+            base = self.base_observations.select(*OBS_COLUMNS)
+            if in_range is not None:
+                base = base.filter(in_range)
+            parts.append(base)
         batches = _committed(self.spark, f"{self.root}/observations")
         if batches:
-            parts.append(
+            appended = (
                 self.spark.read.schema(OBS_SCHEMA + ", batch string, month string")
                 .option("basePath", f"{self.root}/observations")
                 .parquet(*batches)
-                .select(*OBS_COLUMNS)
             )
+            if in_range is not None:
+                months = F.col("month").between(_utc_month(from_us), _utc_month(to_us))
+                appended = appended.filter(months & in_range)
+            parts.append(appended.select(*OBS_COLUMNS))
         if not parts:
             return self.spark.createDataFrame([], OBS_SCHEMA)
         out = parts[0]
@@ -177,13 +201,17 @@ class ObservationStore:
             "_k",
             F.row_number().over(Window.partitionBy("ts", "dp_hash").orderBy(F.col("value").desc_nulls_last())),
         ).filter(F.col("_k") == 1).select(*OBS_COLUMNS)
-        new = batch.join(self.observations().select("ts", "dp_hash"), ["ts", "dp_hash"], "left_anti")
+        lo, hi = batch.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
+        if lo is None:
+            return 0
+        stored = self.observations(lo, hi).select("ts", "dp_hash")
+        new = batch.join(stored, ["ts", "dp_hash"], "left_anti")
         if new.isEmpty():
             return 0
         path = f"{self.root}/observations/batch={_stamp()}"
         (
             new.withColumn("month", F.date_format("ts", "yyyy-MM"))
-            .repartition("month")
+            .repartition("month", "dp_hash")
             .sortWithinPartitions("dp_hash", "ts")
             .write.partitionBy("month")
             .parquet(path)
@@ -297,13 +325,16 @@ def store_integrity(tenants: DataFrame, buildings: DataFrame, datapoints: DataFr
 
 
 def _latest_per_hash(observations: DataFrame) -> DataFrame:
+    """Newest (ts, value, quality) per hash.
+
+    (ts, dp_hash) is the store's key, so the latest ts of a hash is one row
+    (or exact copies of it) and per-column ``max_by`` picks one consistent
+    row; those fixed-width buffers keep the aggregate a hash aggregate.
+    """
     return observations.groupBy("dp_hash").agg(
-        F.max_by(F.struct("ts", "value", "quality"), "ts").alias("o")
-    ).select(
-        "dp_hash",
-        F.col("o.ts").alias("last_seen"),
-        F.col("o.value").alias("last_value"),
-        F.col("o.quality").alias("quality"),
+        F.max("ts").alias("last_seen"),
+        F.max_by("value", "ts").alias("last_value"),
+        F.max_by("quality", "ts").alias("quality"),
     )
 
 
