@@ -24,6 +24,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from meterflow.sources.tables import broadcast_if_small
+
 SERIES = ["building_id", "signal"]
 OBS_COLUMNS = ["ts", "dp_hash", "value", "quality"]
 OBS_SCHEMA = "ts timestamp, dp_hash string, value double, quality smallint"
@@ -360,7 +362,7 @@ def building_latest(datapoints: DataFrame, observations: DataFrame) -> DataFrame
 def _pin_rows(datapoints: DataFrame, observations: DataFrame, tenant_id: str, pins,
               start=None, end=None) -> DataFrame:
     pins = [pins] if isinstance(pins, str) else list(pins)
-    dp = F.broadcast(
+    dp = broadcast_if_small(
         datapoints.filter((F.col("tenant_id") == tenant_id) & F.col("pin").isin(pins)).select(
             F.col("hash").alias("dp_hash"), "building_id", "pin"
         )
@@ -381,7 +383,8 @@ def bucketed_series(datapoints: DataFrame, observations: DataFrame, tenant_id: s
     """One tenant's pin aggregated per bucket (labelled by start), no empty buckets.
 
     The registry side is filtered to one tenant and pin before the join, so
-    it is a handful of rows and safe to broadcast.
+    it is one row per building of the tenant; it is broadcast after a size
+    check.
     """
     rows = _pin_rows(datapoints, observations, tenant_id, pin, start, end)
     if bucket == "1 week":

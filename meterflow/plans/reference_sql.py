@@ -420,6 +420,42 @@ SELECT building_id, signal, CAST(ts AS DATE) AS day,
 FROM flagged GROUP BY ALL
 """
 
+BUILDING_LATEST = """
+WITH last AS (
+    SELECT dp_hash, max(ts) AS last_seen, arg_max(value, ts) AS last_value, arg_max(quality, ts) AS quality
+    FROM observations GROUP BY ALL
+)
+SELECT d.building_id, d.pin, d.dp_id, d.unit, timezone('UTC', l.last_seen) AS last_seen, l.last_value, l.quality
+FROM datapoints d LEFT JOIN last l ON l.dp_hash = d.hash
+"""
+
+_PIN_ROWS = """
+pin_rows AS (
+    SELECT d.building_id, d.pin, timezone('UTC', o.ts) AS ts, o.value
+    FROM observations o JOIN datapoints d ON d.hash = o.dp_hash
+    WHERE d.tenant_id = 'tn-0007' AND d.pin IN ({pins})
+)
+"""
+
+SIGNAL_BROWSER = "WITH " + _PIN_ROWS.format(pins="'real_P_Verbrauch_Haus'") + """
+SELECT building_id, ts, value FROM pin_rows
+"""
+
+# Six-hour means aligned to the epoch.
+BUCKETED_SERIES = "WITH " + _PIN_ROWS.format(pins="'real_P_Verbrauch_Haus'") + """
+SELECT building_id, to_timestamp(floor(epoch(ts) / 21600) * 21600)::TIMESTAMPTZ AT TIME ZONE 'UTC' AS bucket_start,
+       avg(value) AS value
+FROM pin_rows GROUP BY ALL
+"""
+
+STORE_ENERGY_BALANCE = "WITH " + _PIN_ROWS.format(
+    pins="'real_P_PV_Summe', 'greal_P_BHKW_el', 'real_P_Verbrauch_Haus'"
+) + """
+SELECT building_id, pin, CAST(date_trunc('month', ts) AS DATE) AS month,
+       greatest(max(value) - min(value), 0) AS value
+FROM pin_rows GROUP BY ALL
+"""
+
 QUERIES = {
     "ingest_readings": INGEST_READINGS,
     "duplicate_timestamps": DUPLICATE_TIMESTAMPS,
@@ -440,4 +476,8 @@ QUERIES = {
     "counter_reset_delta": COUNTER_RESET_DELTA,
     "stuck_sensors": STUCK_SENSORS,
     "late_arrival_report": LATE_ARRIVAL_REPORT,
+    "building_latest": BUILDING_LATEST,
+    "signal_browser": SIGNAL_BROWSER,
+    "bucketed_series": BUCKETED_SERIES,
+    "store_energy_balance": STORE_ENERGY_BALANCE,
 }
