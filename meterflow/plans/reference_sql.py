@@ -456,6 +456,76 @@ SELECT building_id, pin, CAST(date_trunc('month', ts) AS DATE) AS month,
 FROM pin_rows GROUP BY ALL
 """
 
+# Analytics over the hourly table: the hourly statement is their input.
+_HOURLY = "WITH hourly AS (" + HOURLY_RESAMPLE + "),\nspine AS (SELECT DISTINCT building_id, hour_utc FROM hourly)"
+
+BATTERY_CYCLING = _HOURLY + """,
+daily AS (
+    SELECT building_id, CAST(hour_utc AS DATE) AS day, max(value) - min(value) AS swing
+    FROM hourly WHERE signal = 'green_bat_soc' AND value IS NOT NULL GROUP BY ALL
+)
+SELECT building_id, day, swing,
+       avg(swing) OVER (PARTITION BY building_id, date_trunc('month', day)) AS month_mean_swing,
+       median(swing) OVER (PARTITION BY building_id) AS median_swing
+FROM daily
+"""
+
+HOURLY_COMPLETENESS = _HOURLY + """,
+spine_size AS (SELECT building_id, count(*) AS n_spine FROM spine GROUP BY ALL),
+per AS (
+    SELECT building_id, signal, count(*) AS n_hours, min(hour_utc) AS first_hour
+    FROM hourly WHERE value IS NOT NULL GROUP BY ALL
+)
+SELECT building_id, signal, n_hours::BIGINT AS n_hours,
+       round((100 * (1 - n_hours / n_spine))::DECIMAL(38, 9), 2)::DOUBLE AS missing_pct, first_hour,
+       CAST(row_number() OVER (PARTITION BY building_id ORDER BY n_hours DESC, signal) AS INTEGER) AS rank
+FROM per JOIN spine_size USING (building_id)
+"""
+
+SPINE_STEPS = _HOURLY + """,
+steps AS (
+    SELECT building_id,
+           (epoch(hour_utc) - epoch(lag(hour_utc) OVER (PARTITION BY building_id ORDER BY hour_utc))) / 3600 AS step
+    FROM spine
+),
+counts AS (
+    SELECT building_id, CAST(step AS BIGINT) AS step_hours, count(*) AS n FROM steps WHERE step IS NOT NULL GROUP BY ALL
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY building_id ORDER BY n DESC, step_hours) AS k FROM counts)
+SELECT building_id, step_hours, n::BIGINT AS n, CAST(k AS INTEGER) AS rank FROM ranked WHERE k <= 5
+"""
+
+PV_YIELD = _HOURLY + """,
+months AS (
+    SELECT building_id, last_day(CAST(hour_utc AS DATE)) AS month, count(*) AS n_spine FROM spine GROUP BY ALL
+),
+pv AS (
+    SELECT building_id, last_day(CAST(hour_utc AS DATE)) AS month, sum(value) AS kwh,
+           count(*) FILTER (WHERE value = 0) AS n_zero
+    FROM hourly WHERE signal = 'real_P_PV_Summe' GROUP BY ALL
+)
+SELECT m.building_id, m.month, coalesce(pv.kwh, 0.0) AS kwh, 100.0 * coalesce(pv.n_zero, 0) / m.n_spine AS zero_pct
+FROM months m LEFT JOIN pv USING (building_id, month)
+"""
+
+SELF_SUFFICIENCY = _HOURLY + """,
+per_hour AS (
+    SELECT s.building_id, s.hour_utc,
+           coalesce(sum(h.value) FILTER (WHERE h.signal IN ('real_P_PV_Summe', 'greal_P_BHKW_el')), 0) AS gen,
+           max(h.value) FILTER (WHERE h.signal = 'real_P_Verbrauch_Haus') AS dem
+    FROM spine s LEFT JOIN hourly h USING (building_id, hour_utc) GROUP BY ALL
+),
+ratios AS (
+    SELECT building_id, hour_utc,
+           CASE WHEN dem IS NULL OR dem = 0 THEN NULL
+                WHEN gen / dem < 0 THEN 0.0 WHEN gen / dem > 1 THEN 1.0 ELSE gen / dem END AS ratio
+    FROM per_hour
+)
+SELECT building_id, last_day(CAST(hour_utc AS DATE)) AS month, 100 * avg(ratio) AS pct,
+       count(ratio)::BIGINT AS n_hours
+FROM ratios GROUP BY ALL HAVING count(ratio) > 0
+"""
+
 QUERIES = {
     "ingest_readings": INGEST_READINGS,
     "duplicate_timestamps": DUPLICATE_TIMESTAMPS,
@@ -480,4 +550,9 @@ QUERIES = {
     "signal_browser": SIGNAL_BROWSER,
     "bucketed_series": BUCKETED_SERIES,
     "store_energy_balance": STORE_ENERGY_BALANCE,
+    "battery_cycling": BATTERY_CYCLING,
+    "hourly_completeness": HOURLY_COMPLETENESS,
+    "spine_steps": SPINE_STEPS,
+    "pv_yield": PV_YIELD,
+    "self_sufficiency": SELF_SUFFICIENCY,
 }
