@@ -8,7 +8,7 @@ the store, so a stopped run is simply redone and a finished day is skipped.
 
 Every hourly rule (count, sum, min, max, value at the latest ts) can be
 merged from parts, so lines are parsed once into per-(series, hour, landing
-day) partial aggregates; a nightly run merges the parts landed up to its day
+day) partial aggregates (hash aggregates over the lines); a nightly run merges the parts landed up to its day
 (a table ~180x smaller than the lines) instead of re-reading the raw lines.
 """
 
@@ -26,24 +26,47 @@ from meterflow.operators.store import ObservationStore, _committed
 SERIES = ["building_id", "signal"]
 
 
-def landed_partials(lines: DataFrame) -> DataFrame:
-    """Per (series, hour, landing day): line count, valid count, sum, min, max, last."""
+def landed_partials(lines: DataFrame, last_names: DataFrame | None = None) -> DataFrame:
+    """Per (series, hour, landing day): line count, valid count, sum, min, max, last.
+
+    ``v_last_struct`` (latest ts and its largest value) is kept as a struct so
+    that parts of several days merge with ``max``. Over the lines themselves
+    only hash aggregates run: lines of the signals in ``last_names`` (those
+    resampled by their latest value) are grouped per timestamp, others per
+    hour, and the struct is formed on that reduced table. Without
+    ``last_names`` every signal is grouped per timestamp.
+    """
     ok = F.col("status") == "ok"
     v = F.when(ok, F.col("value"))
-    return lines.groupBy(
+    if last_names is None:
+        flagged = lines.withColumn("is_last", F.lit(True))
+    else:
+        marks = last_names.select("signal").distinct().withColumn("is_last", F.lit(True))
+        flagged = lines.join(F.broadcast(marks), "signal", "left")
+    keys = [
         "building_id",
         "signal",
         F.when(ok, F.date_trunc("hour", "ts")).alias("hour_utc"),
         F.to_date("landed_at").alias("landed_day"),
-    ).agg(
+    ]
+    per_ts = flagged.groupBy(*keys, F.when(F.col("is_last") & ok, F.col("ts")).alias("at")).agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(v).alias("n"),
         F.sum(v).alias("v_sum"),
         F.min(v).alias("v_min"),
         F.max(v).alias("v_max"),
-        F.max(F.when(ok, F.struct(F.col("ts"), F.col("value")))).alias("v_last_struct"),
         F.count_if(~ok).alias("n_rejected"),
     )
+    return per_ts.groupBy(*SERIES, "hour_utc", "landed_day").agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("n").alias("n"),
+        F.sum("v_sum").alias("v_sum"),
+        F.min("v_min").alias("v_min"),
+        F.max("v_max").alias("v_max"),
+        F.max(F.when(F.col("at").isNotNull(), F.struct(F.col("at").alias("ts"), F.col("v_max").alias("value"))))
+        .alias("v_last_struct"),
+        F.sum("n_rejected").alias("n_rejected"),
+    )
 
 
 def hours_as_of(partials: DataFrame, day: dt.date) -> DataFrame:
@@ -95,7 +118,8 @@ def refresh_all(spark: SparkSession, st: ObservationStore, lines: DataFrame, rul
 
     Returns the store's observations after the last run.
     """
-    partials = landed_partials(lines).checkpoint(eager=True)
+    names = cat.name_rules(lines.select("signal").distinct(), rules)
+    partials = landed_partials(lines, names.filter(F.col("rule") == "last")).checkpoint(eager=True)
     days = [r[0] for r in partials.select("landed_day").distinct().orderBy("landed_day").collect()]
     done = last_processed_day(spark, st.root)
     for day in days:
@@ -188,17 +212,19 @@ def first_write_values(partials: DataFrame, rules: DataFrame, min_rows: int = 20
 
 
 def replay_into_store(spark: SparkSession, st: ObservationStore, lines: DataFrame, rules: DataFrame,
-                      buildings: DataFrame, tenants: DataFrame | None = None) -> DataFrame:
+                      buildings: DataFrame, tenants: DataFrame | None = None,
+                      names: DataFrame | None = None) -> DataFrame:
     """The store after running every landing day, from one set-based pass.
 
     Registers the datapoints and appends the first-write values; keys stored
     before are kept as they are. Equivalent to :func:`refresh_all` on a store
-    that has not run yet.
+    that has not run yet. ``names`` (name-level rules of the lines' signals)
+    may be passed when cheaper to get than from ``lines``.
     """
-    partials = landed_partials(lines).checkpoint(eager=True)
+    if names is None:
+        names = cat.name_rules(lines.select("signal").distinct(), rules)
+    partials = landed_partials(lines, names.filter(F.col("rule") == "last")).checkpoint(eager=True)
     values = first_write_values(partials, rules)
-    hours = hours_as_of(partials, dt.date(9999, 12, 31))
-    names = cat.name_rules(hours.select("signal").distinct(), rules)
     return st.load(values, buildings, names, tenants)
 
 
