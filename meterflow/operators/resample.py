@@ -160,11 +160,12 @@ def resample_log(sh: DataFrame, min_rows: int = 20) -> DataFrame:
 
     Fixed stems and excluded signals get no row.
     """
-    per_series = sh.filter(~F.col("dropped")).groupBy(*SERIES).agg(
-        F.first("category").alias("category"),
-        F.first("rule").alias("rule"),
-        F.first("rows_in").alias("rows_in"),
-        F.first("rows_out").alias("hours"),
+    # category, rule and both counts are constant per series: as grouping
+    # keys they keep this a hash aggregate
+    per_series = (
+        sh.filter(~F.col("dropped"))
+        .groupBy(*SERIES, "category", "rule", "rows_in", F.col("rows_out").alias("hours"))
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
     snapshot = F.col("rows_in") < min_rows
     rows_out = F.when(snapshot, F.lit(0)).otherwise(F.col("hours"))
@@ -267,11 +268,16 @@ def calendar_rollup(hourly: DataFrame, freq: str = "day", agg: str = "sum") -> D
 
 
 def compare_signals(lines: DataFrame, signals, freq: str = "day", agg: str = "sum") -> DataFrame:
-    """Bins of hourly raw-reading sums, dense over each signal's own range."""
+    """Bins of hourly raw-reading sums, dense over each signal's own range.
+
+    The hourly sums of the chosen signals feed both the bins and the ranges;
+    they are checkpointed (a few signals x hours) so the lines are read once.
+    """
     hours = (
         lines.filter((F.col("status") == "ok") & F.col("signal").isin(list(signals)))
         .groupBy(*SERIES, F.date_trunc("hour", "ts").alias("hour_utc"))
         .agg(F.sum("value").alias("value"))
+        .checkpoint(eager=True)
     )
     binned = hours.groupBy(*SERIES, bin_label(F.to_date("hour_utc"), freq).alias("bin")).agg(
         (F.sum if agg == "sum" else F.avg)("value").alias("v")

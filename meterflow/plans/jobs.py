@@ -347,7 +347,8 @@ def cop_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def efficiency_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly COP after each building's first week of COP days against its mean."""
-    return energy.efficiency_drift(_daily_cop(spark, folder))
+    daily = materialize(_daily_cop(spark, folder), run_dir(spark, "daily_cop"))
+    return energy.efficiency_drift(daily)
 
 
 def cop_vs_temperature(spark: SparkSession, folder: str) -> DataFrame:
