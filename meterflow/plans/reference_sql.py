@@ -150,14 +150,14 @@ _NAME_RULES = r"""
 names AS (SELECT DISTINCT signal FROM parsed),
 matched AS (
     SELECT n.signal, r.priority, r.kind, coalesce(r.category, '') AS category,
-           coalesce(r.exclude, false) AS exclude
+           coalesce(r.unit, '') AS unit, coalesce(r.exclude, false) AS exclude
     FROM names n JOIN signal_rules r
       ON (r.kind = 'exact' AND list_contains(r.patterns, n.signal))
       OR (r.kind = 'pattern' AND len(r.patterns) > 0
           AND list_bool_and(list_transform(r.patterns, lambda p: contains(lower(n.signal), lower(p)))))
 ),
 best AS (
-    SELECT signal, category, exclude,
+    SELECT signal, category, unit, exclude,
            row_number() OVER (PARTITION BY signal
                               ORDER BY CASE WHEN kind = 'exact' THEN 0 ELSE 1 END, priority) AS k
     FROM matched
@@ -165,6 +165,7 @@ best AS (
 name_rules AS (
     SELECT n.signal,
            coalesce(b.category, 'unknown') AS category,
+           coalesce(b.unit, '') AS unit,
            coalesce(b.exclude, false) AS exclude,
            CASE WHEN regexp_matches(lower(trim(coalesce(b.category, 'unknown'))), 'energy|gas|volume|counter|pulse|dint')
                      OR starts_with(lower(n.signal), 'dint') THEN 'delta'
@@ -526,6 +527,98 @@ SELECT building_id, last_day(CAST(hour_utc AS DATE)) AS month, 100 * avg(ratio)
 FROM ratios GROUP BY ALL HAVING count(ratio) > 0
 """
 
+# Daily sums of every hourly series, dense over its building's spine days.
+CALENDAR_ROLLUP = _HOURLY + """,
+bounds AS (
+    SELECT building_id, CAST(min(hour_utc) AS DATE) AS d0, CAST(max(hour_utc) AS DATE) AS d1 FROM spine GROUP BY ALL
+),
+days AS (SELECT building_id, CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS bin FROM bounds),
+series AS (SELECT DISTINCT building_id, signal FROM hourly),
+vals AS (
+    SELECT building_id, signal, CAST(hour_utc AS DATE) AS bin, sum(value) AS v, count(value) AS n FROM hourly GROUP BY ALL
+)
+SELECT s.building_id, s.signal, d.bin, coalesce(v.v, 0.0) AS value, coalesce(v.n, 0)::BIGINT AS n_hours
+FROM series s JOIN days d USING (building_id) LEFT JOIN vals v USING (building_id, signal, bin)
+"""
+
+# Monthly kWh of the energy meters, dense over the building's spine months.
+MONTHLY_ENERGY = "WITH " + _PARSED_LINES + "," + _NAME_RULES + ", hourly AS (" + HOURLY_RESAMPLE + """),
+spine AS (SELECT DISTINCT building_id, hour_utc FROM hourly),
+meters AS (
+    SELECT h.building_id, h.signal, h.hour_utc, h.value
+    FROM hourly h JOIN name_rules n USING (signal) WHERE h.rule = 'delta' AND n.unit = 'kWh'
+),
+extremes AS (SELECT building_id, signal, min(value) AS hourly_min, max(value) AS hourly_max FROM meters GROUP BY ALL),
+bounds AS (
+    SELECT building_id, date_trunc('month', min(hour_utc)) AS m0, date_trunc('month', max(hour_utc)) AS m1
+    FROM spine GROUP BY ALL
+),
+months AS (
+    SELECT building_id, last_day(CAST(unnest(generate_series(m0, m1, INTERVAL 1 MONTH)) AS DATE)) AS month FROM bounds
+),
+sums AS (
+    SELECT building_id, signal, last_day(CAST(hour_utc AS DATE)) AS month, sum(value) AS kwh FROM meters GROUP BY ALL
+)
+SELECT e.building_id, e.signal, m.month, coalesce(s.kwh, 0.0) AS kwh, e.hourly_min, e.hourly_max
+FROM extremes e JOIN months m USING (building_id) LEFT JOIN sums s USING (building_id, signal, month)
+"""
+
+# Fifty equal-width bins of the hourly battery state of charge; a value's bin
+# is the last one whose lower edge it reaches (brute force over all bins).
+VALUE_HISTOGRAM = _HOURLY + """,
+vals AS (
+    SELECT building_id, value, row_number() OVER () AS id
+    FROM hourly WHERE signal = 'green_bat_soc' AND value IS NOT NULL
+),
+rng AS (
+    SELECT building_id,
+           CASE WHEN min(value) = max(value) THEN min(value) - 0.5 ELSE min(value) END AS lo,
+           CASE WHEN min(value) = max(value) THEN max(value) + 0.5 ELSE max(value) END AS hi
+    FROM vals GROUP BY ALL
+),
+bins AS (
+    SELECT building_id, lo, (hi - lo) / 50 AS w, unnest(range(1, 51)) AS bin FROM rng
+),
+member AS (
+    SELECT v.building_id, v.value, max(b.bin) AS bin
+    FROM vals v JOIN bins b ON b.building_id = v.building_id AND v.value >= b.lo + (b.bin - 1) * b.w
+    GROUP BY v.building_id, v.value, v.id
+),
+counts AS (SELECT building_id, bin, count(*) AS c FROM member GROUP BY ALL)
+SELECT b.building_id, CAST(b.bin AS INTEGER) AS bin, b.lo + (b.bin - 1) * b.w AS bin_lo, b.lo + b.bin * b.w AS bin_hi,
+       coalesce(c.c, 0)::BIGINT AS count
+FROM bins b LEFT JOIN counts c USING (building_id, bin)
+"""
+
+# Box-plot figures of each series' first 5,000 readings.
+BOX_STATISTICS = "WITH " + _PARSED_LINES + """,
+ranked AS (
+    SELECT building_id, signal, value,
+           row_number() OVER (PARTITION BY building_id, signal ORDER BY ts, value) AS rn
+    FROM readings
+),
+head AS (SELECT building_id, signal, value FROM ranked WHERE rn <= 5000),
+q AS (
+    SELECT building_id, signal, count(*) AS n, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+           quantile_cont(value, 0.75) AS q3
+    FROM head GROUP BY ALL
+),
+w AS (
+    SELECT h.building_id, h.signal,
+           min(h.value) FILTER (WHERE h.value >= q.q1 - 1.5 * (q.q3 - q.q1)) AS whisker_lo,
+           max(h.value) FILTER (WHERE h.value <= q.q3 + 1.5 * (q.q3 - q.q1)) AS whisker_hi
+    FROM head h JOIN q USING (building_id, signal) GROUP BY ALL
+),
+o AS (
+    SELECT h.building_id, h.signal,
+           count(*) FILTER (WHERE h.value < w.whisker_lo OR h.value > w.whisker_hi) AS n_outliers
+    FROM head h JOIN w USING (building_id, signal) GROUP BY ALL
+)
+SELECT q.building_id, q.signal, q.n::BIGINT AS n, q.q1, q.median, q.q3, w.whisker_lo, w.whisker_hi,
+       o.n_outliers::BIGINT AS n_outliers
+FROM q JOIN w USING (building_id, signal) JOIN o USING (building_id, signal)
+"""
+
 QUERIES = {
     "ingest_readings": INGEST_READINGS,
     "duplicate_timestamps": DUPLICATE_TIMESTAMPS,
@@ -555,4 +648,8 @@ QUERIES = {
     "spine_steps": SPINE_STEPS,
     "pv_yield": PV_YIELD,
     "self_sufficiency": SELF_SUFFICIENCY,
+    "calendar_rollup": CALENDAR_ROLLUP,
+    "monthly_energy": MONTHLY_ENERGY,
+    "value_histogram": VALUE_HISTOGRAM,
+    "box_statistics": BOX_STATISTICS,
 }
