@@ -196,13 +196,20 @@ class ObservationStore:
     def append_observations(self, rows: DataFrame) -> int:
         """Append (ts, dp_hash, value, quality) rows whose key is not stored yet.
 
-        The batch is de-duplicated on its key, then anti-joined against all
-        committed observations; the first write of a key wins.
+        The batch is de-duplicated on its key, then anti-joined against the
+        committed observations of its time range; the first write of a key
+        wins. The de-duplicated batch is checkpointed once, so its time range,
+        the emptiness test and the write do not recompute the plan behind it.
         """
-        batch = rows.withColumn(
-            "_k",
-            F.row_number().over(Window.partitionBy("ts", "dp_hash").orderBy(F.col("value").desc_nulls_last())),
-        ).filter(F.col("_k") == 1).select(*OBS_COLUMNS)
+        batch = (
+            rows.withColumn(
+                "_k",
+                F.row_number().over(Window.partitionBy("ts", "dp_hash").orderBy(F.col("value").desc_nulls_last())),
+            )
+            .filter(F.col("_k") == 1)
+            .select(*OBS_COLUMNS)
+            .checkpoint(eager=True)
+        )
         lo, hi = batch.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
         if lo is None:
             return 0
