@@ -10,7 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterflow.operators import profile
-from meterflow.operators.sequence import consecutive_pairs, equal_value_runs, first_n
+from meterflow.operators.sequence import (
+    bucketed,
+    collapse_repeats,
+    consecutive_pairs,
+    equal_value_runs,
+    first_n,
+)
 from meterflow.session import prepare
 
 READINGS = "building_id string, signal string, ts timestamp, value double"
@@ -125,3 +131,20 @@ def test_profile_fixture_values(spark):
     p = profile.signal_profile(r, counts, names).first()
     assert (p.status, p.val_mean, p.val_std, p.zero_pct, p.outlier_count) == ("ok", 5.0, 22.36068, 95.0, 1)
     assert p.expected_rows == 38 and p.gap_ratio == round(1 - 20 / 38, 4)
+
+
+def test_collapse_repeats_keeps_least_or_greatest(spark):
+    prepare(spark)
+    t = dt.datetime(2024, 1, 1, 5, 0, 0)
+    rows = [("b1", "x", t, 3.0), ("b1", "x", t, 1.0), ("b1", "x", t, 2.0),
+            ("b1", "x", t + dt.timedelta(hours=1), 4.0), ("b2", "x", t, 9.0)]
+    df = spark.createDataFrame(rows, READINGS)
+    least = {(r.building_id, r.ts): r.value for r in collapse_repeats(df, keep="min").collect()}
+    most = {(r.building_id, r.ts): r.value for r in collapse_repeats(df, keep="max").collect()}
+    assert least == {("b1", t): 1.0, ("b1", t + dt.timedelta(hours=1)): 4.0, ("b2", t): 9.0}
+    assert most[("b1", t)] == 3.0 and len(most) == 3
+    # bucketed points keep their bucket column and are not re-partitioned
+    once = bucketed(df)
+    assert bucketed(once) is once
+    with pytest.raises(ValueError):
+        collapse_repeats(df, keep="first")

@@ -87,3 +87,23 @@ def test_integrity_finds_orphans_and_duplicates(spark):
     assert got[("building_without_tenant", "t9")] == 1
     assert got[("observation_without_datapoint", "zz")] == 2
     assert got[("dup_observation", "2024-01-01T00:00:00Z|zz")] == 2
+
+
+def test_time_range_read_prunes_months_but_keeps_edges(spark):
+    st, buildings, tenants = _store(spark)
+    names = spark.createDataFrame([("s", "temp", "degC")], NAMES)
+    edge = dt.datetime(2024, 1, 31, 23, 0)
+    rows = [("b1", "s", edge, 1.0), ("b1", "s", edge + dt.timedelta(hours=1), 2.0),
+            ("b1", "s", dt.datetime(2024, 3, 1), 3.0)]
+    st.load(hourly(spark, rows), buildings, names, tenants)
+
+    def micros(t):
+        return int((t - dt.datetime(1970, 1, 1)).total_seconds() * 1_000_000)
+
+    got = st.observations(micros(edge), micros(edge + dt.timedelta(hours=1))).collect()
+    assert sorted(r.value for r in got) == [1.0, 2.0]
+    assert store._utc_month(micros(edge)) == "2024-01"
+    # a rerun of the same hours (one new) appends only the new key
+    again = hourly(spark, rows + [("b1", "s", dt.datetime(2024, 2, 1, 1), 4.0)])
+    st.load(again, buildings, names, tenants)
+    assert sorted(r.value for r in st.observations().collect()) == [1.0, 2.0, 3.0, 4.0]
