@@ -619,6 +619,55 @@ SELECT q.building_id, q.signal, q.n::BIGINT AS n, q.q1, q.median, q.q3, w.whiske
 FROM q JOIN w USING (building_id, signal) JOIN o USING (building_id, signal)
 """
 
+# Weekly defrost hours per unit, weeks labelled by their Sunday, dense over the spine.
+WEEKLY_DEFROST = _HOURLY + """,
+defrost AS (SELECT * FROM hourly WHERE rule = 'sum' AND contains(lower(signal), 'abtau')),
+bounds AS (
+    SELECT building_id, CAST(min(hour_utc) AS DATE) AS d0, CAST(max(hour_utc) AS DATE) AS d1 FROM spine GROUP BY ALL
+),
+weeks AS (
+    SELECT building_id,
+           CAST(unnest(generate_series(CAST(date_trunc('week', d0) AS DATE) + 6, CAST(date_trunc('week', d1) AS DATE) + 6,
+                                       INTERVAL 7 DAY)) AS DATE) AS week
+    FROM bounds
+),
+units AS (SELECT DISTINCT building_id, signal FROM defrost),
+sums AS (
+    SELECT building_id, signal, CAST(date_trunc('week', hour_utc) AS DATE) + 6 AS week, sum(value) AS s
+    FROM defrost GROUP BY ALL
+)
+SELECT u.building_id, u.signal, w.week, coalesce(s.s, 0.0) / 3600.0 AS hours
+FROM units u JOIN weeks w USING (building_id) LEFT JOIN sums s USING (building_id, signal, week)
+"""
+
+FILTERED_COP = "WITH cop_days AS (" + DAILY_COP_REPORT + """),
+kept AS (
+    SELECT building_id, day, heat_kwh, elec_kwh,
+           CASE WHEN heat_kwh / elec_kwh < 0.5 THEN 0.5 WHEN heat_kwh / elec_kwh > 8 THEN 8.0
+                ELSE heat_kwh / elec_kwh END AS cop
+    FROM cop_days WHERE heat_kwh > 0.1 AND elec_kwh > 0.1
+)
+SELECT building_id, day, heat_kwh, elec_kwh, cop,
+       CASE WHEN count(cop) OVER w >= 3 THEN avg(cop) OVER w END AS cop_7
+FROM kept
+WINDOW w AS (PARTITION BY building_id ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+"""
+
+COP_SUMMARY = "WITH cop_days AS (" + DAILY_COP_REPORT + """),
+days AS (SELECT building_id, strftime(day, '%Y-%m') AS month, cop FROM cop_days WHERE cop IS NOT NULL),
+monthly AS (SELECT building_id, month, avg(cop) AS month_cop, count(*) AS month_days FROM days GROUP BY ALL),
+overall AS (
+    SELECT building_id, avg(cop) AS all_mean, median(cop) AS all_median, count(*) AS all_days FROM days GROUP BY ALL
+),
+ranks AS (
+    SELECT building_id, arg_min(month, (-month_cop, month)) AS best_month, arg_min(month, (month_cop, month)) AS worst_month
+    FROM monthly GROUP BY ALL
+)
+SELECT m.building_id, m.month, m.month_cop, m.month_days::BIGINT AS month_days, o.all_mean, o.all_median,
+       o.all_days::BIGINT AS all_days, r.best_month, r.worst_month
+FROM monthly m JOIN overall o USING (building_id) JOIN ranks r USING (building_id)
+"""
+
 QUERIES = {
     "ingest_readings": INGEST_READINGS,
     "duplicate_timestamps": DUPLICATE_TIMESTAMPS,
@@ -652,4 +701,7 @@ QUERIES = {
     "monthly_energy": MONTHLY_ENERGY,
     "value_histogram": VALUE_HISTOGRAM,
     "box_statistics": BOX_STATISTICS,
+    "weekly_defrost": WEEKLY_DEFROST,
+    "filtered_cop": FILTERED_COP,
+    "cop_summary": COP_SUMMARY,
 }
