@@ -668,6 +668,53 @@ SELECT m.building_id, m.month, m.month_cop, m.month_days::BIGINT AS month_days,
 FROM monthly m JOIN overall o USING (building_id) JOIN ranks r USING (building_id)
 """
 
+# Local calendar parts of every hourly row in its building's zone.
+LOCAL_CALENDAR = _HOURLY + """,
+zoned AS (
+    SELECT h.building_id, h.signal, h.hour_utc, h.value,
+           timezone(coalesce(b.timezone, 'Europe/Berlin'), h.hour_utc AT TIME ZONE 'UTC') AS local_time
+    FROM hourly h LEFT JOIN buildings b USING (building_id)
+)
+SELECT building_id, signal, hour_utc, value, local_time,
+       CAST(hour(local_time) AS INTEGER) AS local_hour, CAST(isodow(local_time) - 1 AS INTEGER) AS weekday,
+       CAST(month(local_time) AS INTEGER) AS month,
+       CASE WHEN month(local_time) IN (12, 1, 2) THEN 'winter' WHEN month(local_time) IN (3, 4, 5) THEN 'spring'
+            WHEN month(local_time) IN (6, 7, 8) THEN 'summer' ELSE 'autumn' END AS season
+FROM zoned
+"""
+
+SEASONAL_LOAD_PROFILE = "WITH local AS (" + LOCAL_CALENDAR + """)
+SELECT building_id, season, local_hour, avg(value) AS mean, count(value)::BIGINT AS n_hours
+FROM local WHERE signal = 'real_P_Verbrauch_Haus' AND value IS NOT NULL GROUP BY ALL
+"""
+
+# Daily CHP output per gas volume, clipped to [0, 1], dense over the spine days.
+CHP_EFFICIENCY = _HOURLY + """,
+bounds AS (
+    SELECT building_id, CAST(min(hour_utc) AS DATE) AS d0, CAST(max(hour_utc) AS DATE) AS d1 FROM spine GROUP BY ALL
+),
+days AS (SELECT building_id, CAST(unnest(generate_series(d0, d1, INTERVAL 1 DAY)) AS DATE) AS day FROM bounds),
+sums AS (
+    SELECT building_id, CAST(hour_utc AS DATE) AS day,
+           sum(value) FILTER (WHERE signal = 'greal_P_BHKW_el') AS p,
+           sum(value) FILTER (WHERE signal = 'dint_Gas_BHKW') AS g
+    FROM hourly GROUP BY ALL
+),
+daily AS (
+    SELECT d.building_id, d.day, coalesce(s.p, 0.0) AS power_sum, coalesce(s.g, 0.0) AS gas_sum
+    FROM days d LEFT JOIN sums s USING (building_id, day)
+),
+eff AS (
+    SELECT *, CASE WHEN gas_sum = 0 THEN NULL WHEN power_sum / gas_sum < 0 THEN 0.0
+                   WHEN power_sum / gas_sum > 1 THEN 1.0 ELSE power_sum / gas_sum END AS efficiency
+    FROM daily
+)
+SELECT building_id, day, power_sum, gas_sum, efficiency,
+       avg(efficiency) OVER (PARTITION BY building_id, date_trunc('month', day)) AS month_mean,
+       avg(power_sum) OVER (PARTITION BY building_id, date_trunc('week', day)) AS week_mean_output
+FROM eff
+"""
+
 QUERIES = {
     "ingest_readings": INGEST_READINGS,
     "duplicate_timestamps": DUPLICATE_TIMESTAMPS,
@@ -704,4 +751,7 @@ QUERIES = {
     "weekly_defrost": WEEKLY_DEFROST,
     "filtered_cop": FILTERED_COP,
     "cop_summary": COP_SUMMARY,
+    "local_calendar": LOCAL_CALENDAR,
+    "seasonal_load_profile": SEASONAL_LOAD_PROFILE,
+    "chp_efficiency": CHP_EFFICIENCY,
 }
