@@ -715,6 +715,18 @@ SELECT building_id, day, power_sum, gas_sum, efficiency,
 FROM eff
 """
 
+HOUR_MONTH_PROFILE = "WITH local AS (" + LOCAL_CALENDAR + """)
+SELECT building_id, local_hour, month, avg(value) AS mean, count(value)::BIGINT AS n_hours
+FROM local WHERE signal = 'real_P_Verbrauch_Haus' AND value IS NOT NULL GROUP BY ALL
+"""
+
+# Share of hours the night-setback flag is on, by local weekday and hour.
+ACTIVATION_HEATMAP = "WITH local AS (" + LOCAL_CALENDAR + """)
+SELECT building_id, weekday, local_hour, avg(CASE WHEN value > 0 THEN 1.0 ELSE 0.0 END) AS rate,
+       count(*)::BIGINT AS n_hours
+FROM local WHERE signal = 'V_real_Nachtabsenkung_HK1' AND value IS NOT NULL GROUP BY ALL
+"""
+
 QUERIES = {
     "ingest_readings": INGEST_READINGS,
     "duplicate_timestamps": DUPLICATE_TIMESTAMPS,
@@ -754,4 +766,6 @@ QUERIES = {
     "local_calendar": LOCAL_CALENDAR,
     "seasonal_load_profile": SEASONAL_LOAD_PROFILE,
     "chp_efficiency": CHP_EFFICIENCY,
+    "hour_month_profile": HOUR_MONTH_PROFILE,
+    "activation_heatmap": ACTIVATION_HEATMAP,
 }
