@@ -727,6 +727,28 @@ SELECT building_id, weekday, local_hour, avg(CASE WHEN value > 0 THEN 1.0 ELSE 0
 FROM local WHERE signal = 'V_real_Nachtabsenkung_HK1' AND value IS NOT NULL GROUP BY ALL
 """
 
+ACTIVE_WINDOW = _HOURLY + """
+SELECT building_id, signal, hour_utc, value FROM hourly
+WHERE hour_utc >= TIMESTAMP '2024-01-01 00:00:00' AND hour_utc < TIMESTAMP '2024-02-01 00:00:00' AND value IS NOT NULL
+"""
+
+# Unpivoting the wide matrix gives back the hourly rows with a value.
+UNPIVOT_HOURLY = _HOURLY + """
+SELECT building_id, signal, hour_utc, value FROM hourly WHERE value IS NOT NULL
+"""
+
+COP_VS_TEMPERATURE = "WITH cop_days AS (" + DAILY_COP_REPORT + "), hourly AS (" + HOURLY_RESAMPLE + """),
+temps AS (
+    SELECT building_id, CAST(hour_utc AS DATE) AS day, avg(value) AS temp_mean
+    FROM hourly WHERE signal = 'real_T_Aussen' AND value IS NOT NULL GROUP BY ALL
+)
+SELECT c.building_id, c.day, c.cop, t.temp_mean,
+       CASE WHEN month(c.day) IN (12, 1, 2) THEN 'winter' WHEN month(c.day) IN (3, 4, 5) THEN 'spring'
+            WHEN month(c.day) IN (6, 7, 8) THEN 'summer' ELSE 'autumn' END AS season
+FROM cop_days c JOIN temps t USING (building_id, day)
+WHERE c.cop IS NOT NULL
+"""
+
 QUERIES = {
     "ingest_readings": INGEST_READINGS,
     "duplicate_timestamps": DUPLICATE_TIMESTAMPS,
@@ -768,4 +790,7 @@ QUERIES = {
     "chp_efficiency": CHP_EFFICIENCY,
     "hour_month_profile": HOUR_MONTH_PROFILE,
     "activation_heatmap": ACTIVATION_HEATMAP,
+    "active_window": ACTIVE_WINDOW,
+    "unpivot_hourly": UNPIVOT_HOURLY,
+    "cop_vs_temperature": COP_VS_TEMPERATURE,
 }
