@@ -749,6 +749,23 @@ FROM cop_days c JOIN temps t USING (building_id, day)
 WHERE c.cop IS NOT NULL
 """
 
+SHORT_LIVED_SIGNALS = "WITH cadence AS (" + CADENCE_PROFILE + """)
+SELECT building_id, signal, duration_days, start_time, end_time,
+       CAST(row_number() OVER (ORDER BY duration_days, building_id, signal) AS INTEGER) AS rank
+FROM cadence WHERE duration_days IS NOT NULL AND duration_days < 7
+"""
+
+# The actual outdoor temperature of a day beside the forecast stored one day later.
+FORECAST_VS_ACTUAL = _HOURLY + """,
+daily AS (
+    SELECT building_id, signal, CAST(hour_utc AS DATE) AS day, avg(value) AS mean
+    FROM hourly WHERE signal IN ('real_T_Aussen', 'wetter_T_prognose_morgen') AND value IS NOT NULL GROUP BY ALL
+)
+SELECT a.building_id, a.day, a.mean AS actual, f.mean AS forecast, f.mean - a.mean AS error
+FROM daily a JOIN daily f ON f.building_id = a.building_id AND f.day = a.day + 1
+WHERE a.signal = 'real_T_Aussen' AND f.signal = 'wetter_T_prognose_morgen'
+"""
+
 QUERIES = {
     "ingest_readings": INGEST_READINGS,
     "duplicate_timestamps": DUPLICATE_TIMESTAMPS,
@@ -793,4 +810,6 @@ QUERIES = {
     "active_window": ACTIVE_WINDOW,
     "unpivot_hourly": UNPIVOT_HOURLY,
     "cop_vs_temperature": COP_VS_TEMPERATURE,
+    "short_lived_signals": SHORT_LIVED_SIGNALS,
+    "forecast_vs_actual": FORECAST_VS_ACTUAL,
 }
