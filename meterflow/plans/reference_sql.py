@@ -766,6 +766,27 @@ FROM daily a JOIN daily f ON f.building_id = a.building_id AND f.day = a.day + 1
 WHERE a.signal = 'real_T_Aussen' AND f.signal = 'wetter_T_prognose_morgen'
 """
 
+# The heat-pump meter pair side by side on every spine hour.
+ALIGN_WIDE = _HOURLY + """
+SELECT s.building_id, s.hour_utc,
+       max(h.value) FILTER (WHERE h.signal = 'greal_E_Waerme_WP1') AS greal_E_Waerme_WP1,
+       max(h.value) FILTER (WHERE h.signal = 'greal_E_Strom_WP1') AS greal_E_Strom_WP1
+FROM spine s LEFT JOIN hourly h USING (building_id, hour_utc)
+GROUP BY ALL
+"""
+
+DEFROST_IMBALANCE = _HOURLY + """,
+daily AS (
+    SELECT building_id, signal, CAST(hour_utc AS DATE) AS day, sum(value) / 3600.0 AS defrost_h,
+           count(*) FILTER (WHERE value > 0) AS n_active_hours
+    FROM hourly WHERE rule = 'sum' AND contains(lower(signal), 'abtau') AND value IS NOT NULL GROUP BY ALL
+),
+peers AS (SELECT *, avg(defrost_h) OVER (PARTITION BY building_id, day) AS peer_mean FROM daily)
+SELECT building_id, signal, day, defrost_h, n_active_hours::BIGINT AS n_active_hours, peer_mean,
+       CASE WHEN peer_mean = 0 THEN NULL ELSE defrost_h / peer_mean END AS ratio
+FROM peers
+"""
+
 QUERIES = {
     "ingest_readings": INGEST_READINGS,
     "duplicate_timestamps": DUPLICATE_TIMESTAMPS,
@@ -812,4 +833,6 @@ QUERIES = {
     "cop_vs_temperature": COP_VS_TEMPERATURE,
     "short_lived_signals": SHORT_LIVED_SIGNALS,
     "forecast_vs_actual": FORECAST_VS_ACTUAL,
+    "align_wide": ALIGN_WIDE,
+    "defrost_imbalance": DEFROST_IMBALANCE,
 }
