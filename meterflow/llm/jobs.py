@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import decontaminate, mix
+from meterflow.llm import decontaminate, mix, simhash
 from meterflow.session import prepare
 from meterflow.sources.tables import read_table
 
@@ -25,3 +25,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     planned = mix.plan_mix(read_table(spark, folder, "documents"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return planned.select("doc_id", "size", "source_size", "target", taken)
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its SimHash fingerprint and its group of near-duplicates."""
+    prepare(spark)
+    found = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
+    return found.select("doc_id", digits, "component_id")
