@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import decontaminate, mix, simhash
-from meterflow.session import prepare
+from meterflow.llm import decontaminate, mix, simhash, warc
+from meterflow.session import prepare, run_dir
 from meterflow.sources.tables import read_table
 
 
@@ -33,3 +33,12 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = simhash.near_duplicates(read_table(spark, folder, "documents"))
     digits = F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint")
     return found.select("doc_id", digits, "component_id")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to WARC archives with equal payloads stored once, and report what reads back."""
+    prepare(spark)
+    pages = read_table(spark, folder, "pages").select("page_id", F.col("url").alias("uri"), F.col("html").alias("payload"))
+    path = run_dir(spark, "warc")
+    warc.write_archives(warc.resolve_revisits(pages), path)
+    return warc.page_report(warc.read_archives(spark, path, payloads=False))
