@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import decontaminate, mix, simhash, warc
+from meterflow.llm import decontaminate, language_id, mix, simhash, warc
 from meterflow.session import prepare, run_dir
 from meterflow.sources.tables import read_table
 
 
+def _fold(folds: int) -> Column:
+    """A fixed fold of each document, by the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many of its words lie in benchmark passages, and whose."""
     prepare(spark)
@@ -42,3 +47,13 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     path = run_dir(spark, "warc")
     warc.write_archives(warc.resolve_revisits(pages), path)
     return warc.page_report(warc.read_archives(spark, path, payloads=False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its predicted language; one fold of four is held out from learning."""
+    prepare(spark)
+    documents = read_table(spark, folder, "documents")
+    held_out = _fold(4) == 2
+    model = language_id.learn(documents.where(~held_out))
+    found = documents.withColumn("found", language_id.language_of(documents, model))
+    return found.select("doc_id", held_out.alias("held_out"), "found.lang_pred", "found.score")
