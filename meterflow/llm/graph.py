@@ -19,22 +19,21 @@ SLICE_ROWS = 512
 
 
 def tiles(members: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Rows of ``members`` (columns bucket, node) to compare, dealt out by tile.
+    """Rows of ``members`` (columns bucket, node and any others) to compare, dealt out by tile.
 
     A bucket of n rows has ``ceil(n / slice_rows)`` slices; a row goes to every
     tile that pairs its slice with another or with itself. Any two rows of a
     bucket meet in exactly one tile. Buckets of one row are left out. The result
-    has the columns bucket, low, high (the tile's slices), slice and node, and is
-    partitioned and sorted by tile.
+    has the columns of ``members``, low, high (the tile's slices) and slice.
     """
     counts = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     slices = F.ceil(F.col("n") / slice_rows).cast("int")
     joined = members.join(counts, "bucket").select(
-        "bucket", "node", slices.alias("slices"), F.pmod(F.xxhash64("node"), slices).cast("int").alias("slice")
+        *members.columns, slices.alias("slices"), F.pmod(F.xxhash64("node"), slices).cast("int").alias("slice")
     )
     other = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    return joined.select("bucket", "node", "slice", other.alias("other")).select(
-        "bucket", F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"), "slice", "node"
+    return joined.select(*members.columns, "slice", other.alias("other")).select(
+        *members.columns, F.least("slice", "other").alias("low"), F.greatest("slice", "other").alias("high"), "slice"
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import decontaminate, language_id, mix, simhash, warc
+from meterflow.llm import decontaminate, embeddings, language_id, licenses, mix, quality, simhash, toxicity, warc
 from meterflow.session import prepare, run_dir
 from meterflow.sources.tables import read_table
 
@@ -57,3 +57,37 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language_id.learn(documents.where(~held_out))
     found = documents.withColumn("found", language_id.language_of(documents, model))
     return found.select("doc_id", held_out.alias("held_out"), "found.lang_pred", "found.score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the probability that it is well written; one fold of three is held out from learning."""
+    prepare(spark)
+    documents = read_table(spark, folder, "documents")
+    held_out = _fold(3) == 1
+    network = quality.learn(documents, read_table(spark, folder, "labels").where(~held_out))
+    scored = documents.withColumn("score", quality.quality_of(documents, network))
+    predicted = (F.col("score") >= quality.GOOD).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its toxicity by the nearest labelled examples; one fold of three is held out from learning."""
+    prepare(spark)
+    documents = read_table(spark, folder, "documents")
+    held_out = _fold(3) == 1
+    model = toxicity.learn(documents, read_table(spark, folder, "labels").where(~held_out))
+    found = documents.withColumn("found", toxicity.toxicity_of(documents, model))
+    predicted = (F.col("found.score") >= toxicity.TOXIC).cast("int").alias("predicted")
+    return found.select("doc_id", held_out.alias("held_out"), "found.score", predicted, "found.evidence")
+
+
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding, how many others are nearly the same and the group it belongs to."""
+    prepare(spark)
+    return embeddings.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the licenses whose wording it holds."""
+    prepare(spark)
+    return licenses.license_report(licenses.find_licenses(read_table(spark, folder, "documents")))
