@@ -25,6 +25,8 @@ VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
 # Longer words are cut, so that their probabilities stay within double precision.
 LONGEST_WORD = 24
+# Words scored at a time, which bounds the memory of a task.
+_WORDS_AT_ONCE = 1 << 14
 _SMOOTHING = 0.1
 _UNKNOWN = 1e-8
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -81,8 +83,10 @@ class PieceModel:
         marked = [WORD_START + w for w in words]
         sizes = np.fromiter(map(len, marked), dtype=np.int64, count=len(marked))
         for size in np.unique(sizes):
-            rows = np.flatnonzero(sizes == size)
-            out[rows] = self._forward(_points([marked[r] for r in rows], int(size)))
+            same = np.flatnonzero(sizes == size)
+            for at in range(0, len(same), _WORDS_AT_ONCE):
+                rows = same[at : at + _WORDS_AT_ONCE]
+                out[rows] = self._forward(_points([marked[r] for r in rows], int(size)))
         return out
 
     def _forward(self, points: np.ndarray) -> np.ndarray:
