@@ -412,39 +412,40 @@ _CORR_SCHEMA = T.StructType(
 
 
 def _pairwise_corr(pdf):
-    """Pairwise-complete Pearson r of one building's day x signal matrix."""
+    """Pearson r of every pair of one building's signals, over the days each pair shares.
+
+    One signal at a time is compared with all that follow it. Both are centred
+    on their means over the shared days before any product, so signals of very
+    different size keep their precision.
+    """
     import numpy as np
     import pandas as pd
 
     wide = pdf.pivot_table(index="day", columns="signal", values="mean", aggfunc="first")
-    names = sorted(wide.columns, key=lambda s: s.encode("utf-8"))
-    x = wide[names].to_numpy(dtype=float)
-    m = ~np.isnan(x)
-    x0 = np.where(m, x, 0.0)
-    mf = m.astype(float)
-    n = mf.T @ mf
-    sx = x0.T @ mf
-    sy = sx.T
-    sxx = (x0 * x0).T @ mf
-    syy = sxx.T
-    sxy = x0.T @ x0
-    with np.errstate(invalid="ignore", divide="ignore"):
-        cxx = sxx - sx * sx / n
-        cyy = syy - sy * sy / n
-        cxy = sxy - sx * sy / n
-        r = cxy / np.sqrt(cxx * cyy)
-    rows = []
-    bid = pdf["building_id"].iloc[0]
-    scale = np.abs(x0).max() if x0.size else 0.0
-    eps = 1e-12 * max(scale, 1.0) ** 2
+    names = np.array(sorted(wide.columns, key=lambda s: s.encode("utf-8")), dtype=object)
+    x = wide[list(names)].to_numpy(dtype=float)
+    known = ~np.isnan(x)
+
+    def centred(values, shared, n):
+        values = np.where(shared, values, 0.0)
+        off = np.where(shared, values - values.sum(axis=0) / np.maximum(n, 1), 0.0)
+        # What rounding leaves of a constant is no variation.
+        varies = np.abs(off).max(axis=0) > 1e-12 * np.abs(values).max(axis=0)
+        size = np.sqrt((off * off).sum(axis=0))
+        return off / np.where(size > 0, size, 1.0), varies & (size > 0)
+
+    parts = []
     for i in range(len(names)):
-        for j in range(i, len(names)):
-            nd = int(n[i, j])
-            val = None
-            if nd >= 2 and cxx[i, j] > eps * nd and cyy[i, j] > eps * nd:
-                val = float(max(-1.0, min(1.0, r[i, j])))
-            rows.append((bid, names[i], names[j], nd, val))
-    return pd.DataFrame(rows, columns=["building_id", "a", "b", "n_days", "r"])
+        shared = known[:, i:] & known[:, i : i + 1]
+        n = shared.sum(axis=0)
+        a, a_varies = centred(x[:, i : i + 1], shared, n)
+        b, b_varies = centred(x[:, i:], shared, n)
+        r = np.clip((a * b).sum(axis=0), -1.0, 1.0)
+        r = np.where(a_varies & b_varies & (n >= 2), r, np.nan)
+        parts.append(pd.DataFrame({"a": names[i], "b": names[i:], "n_days": n, "r": r}))
+    out = pd.concat(parts, ignore_index=True)
+    out.insert(0, "building_id", pdf["building_id"].iloc[0])
+    return out.astype({"r": object}).where(out.notna(), None)
 
 
 def correlation_matrix(hourly: DataFrame, signals=None, min_share: bool = False) -> DataFrame:
@@ -452,7 +453,7 @@ def correlation_matrix(hourly: DataFrame, signals=None, min_share: bool = False)
 
     Daily means are computed in Spark; each building's day x signal matrix
     (bounded by its days times its signals, not by its readings) is then
-    reduced with masked matrix products in one Arrow batch per building,
+    reduced with array operations in one Arrow batch per building,
     instead of joining every pair of signals on every day.
     """
     h = hourly.filter(F.col("value").isNotNull())

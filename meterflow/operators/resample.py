@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.calendar import bin_label, dense_bins, local_time, season, DEFAULT_ZONE
 from meterflow.operators.catalog import name_rules
+from meterflow.sources.tables import broadcast_if_small
 
 SERIES = ["building_id", "signal"]
 HOURLY_COLUMNS = ["building_id", "signal", "hour_utc", "value", "rule", "filled"]
@@ -32,7 +33,7 @@ def hour_aggregate(lines: DataFrame, last_names: DataFrame | None = None) -> Dat
     per timestamp (ties collapse to their largest value), then ``max_by`` over
     the now unique timestamps picks the latest. Lines of other signals are
     grouped per hour in the first aggregate already. ``last_names`` holds one
-    row per signal name and is broadcast.
+    row per signal name and is broadcast if it is small.
     """
     ok = F.col("status") == "ok"
     v = F.when(ok, F.col("value"))
@@ -47,7 +48,7 @@ def hour_aggregate(lines: DataFrame, last_names: DataFrame | None = None) -> Dat
             F.lit(None).cast("double").alias("v_last"),
         )
     marks = last_names.select("signal").distinct().withColumn("is_last", F.lit(True))
-    flagged = lines.join(F.broadcast(marks), "signal", "left")
+    flagged = lines.join(broadcast_if_small(marks), "signal", "left")
     at = F.when(F.col("is_last") & ok, F.col("ts")).alias("at")
     per_ts = flagged.groupBy("building_id", "signal", hour, at).agg(
         F.count(F.lit(1)).alias("n_lines"),
@@ -197,29 +198,26 @@ def rule_counts(log: DataFrame) -> DataFrame:
 def align_wide(hourly: DataFrame, signals) -> DataFrame:
     """One row per building and spine hour, one column per listed signal.
 
-    ``pivot`` gets the value list, so no extra job discovers the columns.
+    Every hour of the table is a spine hour, so one aggregate makes both the
+    spine and the cells. Columns are named last, which allows any signal name,
+    with dots or differing only by case.
     """
     signals = list(signals)
-    spine = building_spine(hourly)
-    wide = (
-        hourly.filter(F.col("signal").isin(signals))
-        .groupBy("building_id", "hour_utc")
-        .pivot("signal", signals)
-        .agg(F.first("value"))
-    )
-    out = spine.join(wide, ["building_id", "hour_utc"], "left")
-    return out.select(
-        "building_id", "hour_utc", *[F.col(f"`{s}`").cast("double").alias(s) for s in signals]
-    )
+    cells = [F.max(F.when(F.col("signal") == s, F.col("value"))).cast("double").alias(f"_{k}") for k, s in enumerate(signals)]
+    wide = hourly.groupBy("building_id", "hour_utc").agg(F.count(F.lit(1)).alias("_n"), *cells).drop("_n")
+    return wide.toDF("building_id", "hour_utc", *signals)
 
 
-def unpivot_hourly(wide: DataFrame, signals) -> DataFrame:
-    """Wide hourly matrix back to long rows, empty cells dropped."""
-    signals = list(signals)
-    long = wide.unpivot(["building_id", "hour_utc"], signals, "signal", "value")
-    return long.filter(F.col("value").isNotNull()).select(
-        "building_id", "signal", "hour_utc", "value"
-    )
+def align_maps(hourly: DataFrame) -> DataFrame:
+    """The hourly matrix of all signals: per building and hour, a map from signal to value."""
+    cells = F.map_from_entries(F.collect_list(F.struct("signal", "value")))
+    return hourly.groupBy("building_id", "hour_utc").agg(cells.alias("cells"))
+
+
+def unpivot_hourly(matrix: DataFrame) -> DataFrame:
+    """The rows of :func:`align_maps` back to long rows, empty cells dropped."""
+    long = matrix.select("building_id", "hour_utc", F.explode("cells").alias("signal", "value"))
+    return long.filter(F.col("value").isNotNull()).select("building_id", "signal", "hour_utc", "value")
 
 
 def hour_window_dates(frame: DataFrame, first_col: str, last_col: str, freq: str) -> DataFrame:

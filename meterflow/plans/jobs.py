@@ -16,7 +16,7 @@ from meterflow.sources import export, landing
 from meterflow.plans import refresh
 from meterflow.session import prepare, run_dir
 from meterflow.functions.parse import signal_stem
-from meterflow.sources.tables import materialize, read_table, spread
+from meterflow.sources.tables import broadcast_if_small, materialize, read_table
 
 # Heat-pump meter pair used by the wide matrix view.
 HEAT_PUMP_PAIR = ("greal_E_Waerme_WP1", "greal_E_Strom_WP1")
@@ -29,8 +29,7 @@ HEAT_PUMP_PAIR = ("greal_E_Waerme_WP1", "greal_E_Strom_WP1")
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
-    raw = read_table(spark, folder, "raw_readings")
-    return ingest.parse_lines(spread(raw, "file_name", "time_text"))
+    return ingest.parse_lines(read_table(spark, folder, "raw_readings"))
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,9 +75,14 @@ def _catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _names(spark: SparkSession, folder: str, lines: DataFrame | None = None) -> DataFrame:
-    """Name-level rules; from ``lines`` when given, else from the raw names."""
+    """Name-level rules; from ``lines`` when given, else from the raw names.
+
+    Written once per job and broadcast after a check of its size, so that
+    readings and hour rows are never shuffled by their signal's name.
+    """
     signals = lines if lines is not None else _series(spark, folder)
-    return cat.name_rules(signals.select("signal").distinct(), _rules(spark, folder))
+    names = cat.name_rules(signals.select("signal").distinct(), _rules(spark, folder))
+    return broadcast_if_small(materialize(names, run_dir(spark, "names")))
 
 
 def _series_hours_plan(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,10 +117,14 @@ def _cadence(spark: SparkSession, folder: str) -> DataFrame:
 
 def _profile(spark: SparkSession, folder: str) -> DataFrame:
     lines = _parsed(spark, folder)
+    return _profile_of(lines, _names(spark, folder, lines))
+
+
+def _profile_of(lines: DataFrame, names: DataFrame) -> DataFrame:
     counts = lines.groupBy("building_id", "signal").agg(
         F.count_if(F.col("status") != "ok").alias("rejected_count")
     )
-    return profile.signal_profile(ingest.readings_of(lines), counts, _names(spark, folder, lines))
+    return profile.signal_profile(ingest.readings_of(lines), counts, names)
 
 
 def _local(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,15 +136,19 @@ def _local(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def ingest_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed readings; readings and quarantine are written in one pass.
+def ingest_readings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Typed readings, with the rejected lines in a quarantine table beside them.
 
-    Parsed lines are written once, partitioned by status, so the raw table
-    is scanned a single time for both outputs.
+    Parsed lines are written once under ``out``, partitioned by status and
+    without the texts of valid lines, so the raw table is scanned a single time.
+    The rejected ones among them become the table ``quarantine``.
     """
-    out = run_dir(spark, "ingest")
-    _lines(spark, folder).write.partitionBy("status").parquet(out)
-    written = spark.read.parquet(out)
+    base = out or run_dir(spark, "ingest")
+    texts = {c: F.when(F.col("status") != "ok", F.col(c)) for c in ("file_name", "time_text", "value_text")}
+    lines = _lines(spark, folder).select(*ingest.READING_COLUMNS, *texts, "status").withColumns(texts)
+    lines.write.mode("overwrite").partitionBy("status").parquet(f"{base}/lines")
+    written = spark.read.schema(lines.schema).parquet(f"{base}/lines")
+    ingest.quarantine_of(written).write.mode("overwrite").parquet(f"{base}/quarantine")
     return written.filter(F.col("status") == "ok").select(*ingest.READING_COLUMNS)
 
 
@@ -215,12 +227,21 @@ def signal_profile(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def quality_triage(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.quality_triage(_profile(spark, folder))
+def quality_triage(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Flagged signals; the number of signals per profile status is written to ``out/status_counts``."""
+    base = out or run_dir(spark, "quality_triage")
+    profiled = materialize(_profile(spark, folder), f"{base}/profile")
+    profile.status_counts(profiled).write.mode("overwrite").parquet(f"{base}/status_counts")
+    return profile.quality_triage(profiled)
 
 
-def category_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.category_profile(_readings(spark, folder), _names(spark, folder))
+def category_profile(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Signals of one category; the profiled signals per category are written to ``out/per_category``."""
+    base = out or run_dir(spark, "category_profile")
+    lines = _parsed(spark, folder)
+    names = _names(spark, folder, lines)
+    profile.profiled_per_category(_profile_of(lines, names)).write.mode("overwrite").parquet(f"{base}/per_category")
+    return profile.category_profile(ingest.readings_of(lines), names)
 
 
 def series_head(spark: SparkSession, folder: str) -> DataFrame:
@@ -281,8 +302,12 @@ def hourly_resample(spark: SparkSession, folder: str, out: str | None = None) ->
     return spark.read.parquet(f"{base}/hourly").select(*resample.HOURLY_COLUMNS)
 
 
-def resample_log(spark: SparkSession, folder: str) -> DataFrame:
-    return resample.resample_log(_series_hours(spark, folder))
+def resample_log(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The resample log; the number of signals per rule is written to ``out/rule_counts``."""
+    base = out or run_dir(spark, "resample_log")
+    log = materialize(resample.resample_log(_series_hours_plan(spark, folder)), f"{base}/log")
+    resample.rule_counts(log).write.mode("overwrite").parquet(f"{base}/rule_counts")
+    return log
 
 
 def align_wide(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,14 +315,8 @@ def align_wide(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpivot_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    """Long rows from the wide matrix of all kept signals.
-
-    The column list is the set of kept signal names, read from the small
-    name table (one row per distinct name, not per reading).
-    """
-    hourly = _hourly(spark, folder)
-    names = [r.signal for r in hourly.select("signal").distinct().collect()]
-    return resample.unpivot_hourly(resample.align_wide(hourly, sorted(names)), sorted(names))
+    """Long rows from the wide matrix of all kept signals."""
+    return resample.unpivot_hourly(resample.align_maps(_hourly(spark, folder)))
 
 
 def calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:

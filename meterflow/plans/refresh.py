@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from meterflow.operators import catalog as cat
 from meterflow.operators import resample
 from meterflow.operators.store import ObservationStore, _committed
+from meterflow.sources.tables import broadcast_if_small
 
 SERIES = ["building_id", "signal"]
 
@@ -42,7 +43,7 @@ def landed_partials(lines: DataFrame, last_names: DataFrame | None = None) -> Da
         flagged = lines.withColumn("is_last", F.lit(True))
     else:
         marks = last_names.select("signal").distinct().withColumn("is_last", F.lit(True))
-        flagged = lines.join(F.broadcast(marks), "signal", "left")
+        flagged = lines.join(broadcast_if_small(marks), "signal", "left")
     keys = [
         "building_id",
         "signal",
@@ -100,16 +101,26 @@ def refresh_day(spark: SparkSession, st: ObservationStore, partials: DataFrame,
     sh = resample.series_hours(hours, rules, names).checkpoint(eager=True)
     hourly = resample.forward_fill(resample.resample_values(sh))
     st.load(hourly, buildings, names, tenants)
-    today = partials.filter(F.col("landed_day") == F.lit(day)).agg(
-        F.coalesce(F.sum("n_lines"), F.lit(0)).alias("new_lines"),
-        F.coalesce(F.sum("n"), F.lit(0)).alias("kept_lines"),
-        F.coalesce(F.sum("n_rejected"), F.lit(0)).alias("rejected_lines"),
+    record_runs(spark, st, partials.filter(F.col("landed_day") == F.lit(day)), day)
+
+
+def record_runs(spark: SparkSession, st: ObservationStore, partials: DataFrame, last: dt.date) -> None:
+    """Record the line counts of the landing days in ``partials``, the latest of which is ``last``.
+
+    Written after the load, so a stopped run is redone. A folder that a stopped
+    run left half-written is replaced.
+    """
+    log = partials.groupBy(F.col("landed_day").alias("day")).agg(
+        F.sum("n_lines").alias("new_lines"),
+        F.sum("n").alias("kept_lines"),
+        F.sum("n_rejected").alias("rejected_lines"),
     )
-    log = today.select(F.lit(day).alias("day"), "new_lines", "kept_lines", "rejected_lines")
-    prior = _committed(spark, f"{st.root}/refresh_runs")
+    target = f"{st.root}/refresh_runs/v-{last.isoformat()}"
+    prior = [v for v in _committed(spark, f"{st.root}/refresh_runs") if v.rsplit("/", 1)[-1] < f"v-{last.isoformat()}"]
     if prior:
-        log = spark.read.parquet(prior[-1]).filter(F.col("day") < F.lit(day)).unionByName(log)
-    log.write.parquet(f"{st.root}/refresh_runs/v-{day.isoformat()}")
+        held = spark.read.parquet(prior[-1])
+        log = held.join(log, "day", "left_anti").unionByName(log)
+    log.write.mode("overwrite").parquet(target)
 
 
 def refresh_all(spark: SparkSession, st: ObservationStore, lines: DataFrame, rules: DataFrame,
@@ -216,8 +227,8 @@ def replay_into_store(spark: SparkSession, st: ObservationStore, lines: DataFram
                       names: DataFrame | None = None) -> DataFrame:
     """The store after running every landing day, from one set-based pass.
 
-    Registers the datapoints and appends the first-write values; keys stored
-    before are kept as they are. Equivalent to :func:`refresh_all` on a store
+    Registers the datapoints, appends the first-write values and records every
+    landing day as processed; keys stored before are kept as they are. Equivalent to :func:`refresh_all` on a store
     that has not run yet. ``names`` (name-level rules of the lines' signals)
     may be passed when cheaper to get than from ``lines``.
     """
@@ -225,7 +236,11 @@ def replay_into_store(spark: SparkSession, st: ObservationStore, lines: DataFram
         names = cat.name_rules(lines.select("signal").distinct(), rules)
     partials = landed_partials(lines, names.filter(F.col("rule") == "last")).checkpoint(eager=True)
     values = first_write_values(partials, rules)
-    return st.load(values, buildings, names, tenants)
+    loaded = st.load(values, buildings, names, tenants)
+    last = partials.agg(F.max("landed_day")).first()[0]
+    if last is not None:
+        record_runs(spark, st, partials, last)
+    return loaded
 
 
 def refresh_runs(spark: SparkSession, root: str) -> DataFrame | None:

@@ -75,18 +75,15 @@ def export_reports(spark: SparkSession, reports: dict, out_dir: str) -> DataFram
 
 def jdbc_export(observations: DataFrame, url: str, table: str, properties: dict | None = None,
                 batch_size: int = 10_000) -> int:
-    """Append observations whose (ts, dp_hash) the database table lacks.
+    """Append observations whose (ts, dp_hash) the existing database table lacks.
 
     Keys already in the table are read through JDBC and anti-joined, so a
     rerun adds nothing; rows go out in batches of ``batch_size``.
     """
     spark = observations.sparkSession
     props = dict(properties or {})
-    try:
-        held = spark.read.jdbc(url, f"(SELECT ts, dp_hash FROM {table}) AS held", properties=props)
-        new = observations.join(held, ["ts", "dp_hash"], "left_anti")
-    except Exception:
-        new = observations
+    held = spark.read.jdbc(url, f"(SELECT ts, dp_hash FROM {table}) AS held", properties=props)
+    new = observations.join(held, ["ts", "dp_hash"], "left_anti")
     new = new.select("ts", "dp_hash", "value", "quality")
     n = new.count()
     new.write.option("batchsize", batch_size).mode("append").jdbc(url, table, properties=props)

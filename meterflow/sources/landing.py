@@ -65,10 +65,16 @@ def _contains(needle: str):
     return test
 
 
+def _fields(line: F.Column, delim: F.Column) -> F.Column:
+    """The fields of a line, quotes dropped; a delimiter between two quotes belongs to its field."""
+    unpaired = F.regexp_count(line, F.lit('"')) % 2 == 1
+    paired = F.when(unpaired, F.regexp_replace(line, r'"(?=[^"]*$)', "")).otherwise(line)
+    outside_quotes = F.concat(_split_pattern(delim), F.lit(r'(?=(?:[^"]*"[^"]*")*[^"]*$)'))
+    return F.transform(F.split(paired, outside_quotes, -1), lambda f: F.replace(f, F.lit('"'), F.lit("")))
+
+
 def _header_fields(first: F.Column, delim: F.Column) -> F.Column:
-    return F.transform(
-        F.split(first, _split_pattern(delim), -1), lambda f: F.trim(F.regexp_replace(f, '"', ""))
-    )
+    return F.transform(_fields(first, delim), F.trim)
 
 
 def landing_audit(manifest: DataFrame) -> DataFrame:
@@ -157,8 +163,8 @@ def sample_value_range(manifest: DataFrame, n_lines: int = 20) -> DataFrame:
         "path", "delimiter", "vpos", "mpos", F.size("data").alias("n_sample_lines"),
         F.explode_outer("data").alias("line"),
     )
-    cells = F.split(F.regexp_replace(F.col("line"), "\r$", ""), _split_pattern(F.col("delimiter")), -1)
-    cell = lambda pos: F.regexp_replace(F.try_element_at(cells, pos.cast("int")), '"', "")
+    cells = _fields(F.regexp_replace(F.col("line"), "\r$", ""), F.col("delimiter"))
+    cell = lambda pos: F.try_element_at(cells, pos.cast("int"))
     parsed = exploded.select(
         "path",
         "n_sample_lines",

@@ -22,22 +22,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan over the cluster when it yields fewer splits than cores.
-
-    A large table already arrives in many splits and is returned unchanged;
-    only a scan of a few big row groups (one task per row group) is
-    redistributed, so that parsing is not confined to a few tasks. Rows are
-    hash-partitioned on ``keys`` (high-cardinality columns, all columns by
-    default): unlike a round-robin repartition, this needs no sort of the rows
-    to stay deterministic when a task is retried.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, *(keys or df.columns))
-    return df
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Mark a dimension for broadcast only after checking its row count.
 

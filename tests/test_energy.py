@@ -145,3 +145,20 @@ def test_efficiency_drift_default_baseline_is_first_days(spark):
     assert jan.baseline_days == 3 and abs(jan.baseline_cop - 11 / 3) < 1e-12
     assert jan.n_days == 27 and feb.n_days == 9
     assert abs(jan.change - (3.0 / (11 / 3) - 1)) < 1e-12 and jan.drifted
+
+
+def test_correlation_of_signals_of_very_different_size(spark):
+    days = [dt.datetime(2024, 1, d) for d in range(1, 7)]
+    wave = [1, 3, 2, 5, 4, 6]
+    values = {
+        "big": [4e6 + 1e5 * w for w in wave],
+        "small": [0.1 + 0.01 * w for w in wave],
+        "flat": [0.1] * 6,
+        "down": [-w for w in wave[:2]] + [None] * 4,
+    }
+    rows = [("b1", s, d, v) for s, vs in values.items() for d, v in zip(days, vs) if v is not None]
+    got = {(r.a, r.b): (r.n_days, r.r and round(r.r, 9)) for r in energy.correlation_matrix(hourly(spark, rows)).collect()}
+    assert len(got) == 10
+    assert got["big", "small"] == got["small", "small"] == got["big", "big"] == (6, 1.0)
+    assert got["big", "down"] == (2, -1.0)
+    assert got["flat", "flat"] == got["big", "flat"] == got["flat", "small"] == (6, None)

@@ -47,6 +47,12 @@ def test_sample_value_range(spark):
     assert (r.n_sample_lines, r.sample_min, r.sample_max, r.measurements) == (2, 1.5, 1.5, ["m1", "m2"])
 
 
+def test_sample_fields_may_hold_quoted_delimiters(spark):
+    head = b'_time;"_measurement";_value\n2024;"x;y";5.0\n2024;z";6.0\n'
+    r = landing.sample_value_range(_manifest(spark, [("a.csv", head)])).first()
+    assert (r.sample_min, r.sample_max, r.measurements) == (5.0, 6.0, ["x;y", "z"])
+
+
 def test_inventory_and_largest(spark):
     m = _manifest(spark, [("a.csv", b"12345"), ("b.TXT", b"1"), ("c", b""), ("d.csv", b"")])
     inv = {r.extension: (r.n_files, r.total_bytes, r.n_empty, r.n_non_csv) for r in landing.inventory_summary(m).collect()}

@@ -63,3 +63,21 @@ def test_replay_equals_nightly_loop(spark):
     assert again == looped
     runs = refresh.refresh_runs(spark, nightly.root).orderBy("day").collect()
     assert sum(x.new_lines for x in runs) == lines.count()
+    # the replay leaves the same record, so a following nightly run adds nothing
+    assert refresh.refresh_runs(spark, once.root).orderBy("day").collect() == runs
+    assert refresh.last_processed_day(spark, once.root) == runs[-1].day
+    assert sorted(refresh.refresh_all(spark, once, lines, r, b2).collect()) == replayed
+
+
+def test_run_stopped_while_recording_restarts(spark):
+    prepare(spark)
+    lines = ingest.parse_lines(_lines(spark)).where("landed_at < '2024-01-03'")
+    stopped, b = _new_store(spark)
+    whole, b2 = _new_store(spark)
+    # a stopped write leaves a folder without the marker of success
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{stopped.root}/refresh_runs/v-2024-01-02"
+    )
+    found = refresh.refresh_all(spark, stopped, lines, rules(spark), b).collect()
+    assert sorted(found) == sorted(refresh.refresh_all(spark, whole, lines, rules(spark), b2).collect())
+    assert [str(r.day) for r in refresh.refresh_runs(spark, stopped.root).collect()] == ["2024-01-02"]

@@ -83,15 +83,22 @@ def test_calendar_rollup_dense_days_and_week_label(spark):
         dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31)]
 
 
-def test_unpivot_undoes_pivot(spark):
+def test_wide_matrix_allows_any_signal_name(spark):
+    at = dt.datetime(2024, 1, 1)
     h = hourly(spark, [
-        ("b1", "a", dt.datetime(2024, 1, 1, 0), 1.0),
-        ("b1", "b", dt.datetime(2024, 1, 1, 1), 2.0),
-        ("b2", "a", dt.datetime(2024, 1, 1, 0), 3.0),
+        ("b1", "t.1", at, 1.0),
+        ("b1", "Temp", at, 2.0),
+        ("b1", "temp", at + dt.timedelta(hours=1), 3.0),
+        ("b2", "other", at, 4.0),
     ])
-    wide = resample.align_wide(h, ["a", "b"])
-    assert wide.count() == 3
-    back = resample.unpivot_hourly(wide, ["a", "b"])
+    wide = resample.align_wide(h, ["t.1", "Temp", "temp"])
+    assert wide.columns == ["building_id", "hour_utc", "t.1", "Temp", "temp"]
+    assert sorted(map(tuple, wide.collect()), key=str) == [
+        ("b1", at, 1.0, 2.0, None),
+        ("b1", at + dt.timedelta(hours=1), None, None, 3.0),
+        ("b2", at, None, None, None),
+    ]
+    back = resample.unpivot_hourly(resample.align_maps(h))
     assert sorted(back.collect()) == sorted(h.select("building_id", "signal", "hour_utc", "value").collect())
 
 
