@@ -31,6 +31,9 @@ MAX_TERMS = 2_000
 # A term must be in this share of the toxic examples, and this surprising (log-likelihood ratio).
 LEAST_SHARE = 0.003
 LEAST_RATIO = 25.0
+# It must also be so many times as frequent in toxic examples as in others: in a large sample,
+# the common words of a language in which more texts are toxic are surprising too.
+LEAST_LIFT = 3.0
 NEIGHBOURS = 15
 TOXIC = 0.7
 
@@ -172,7 +175,7 @@ def telling_terms(examples: DataFrame, limit: int = MAX_TERMS) -> list[str]:
     counted = examples.select(F.explode("words").alias("term"), "label").groupBy("term")
     counted = counted.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     least = max(4, LEAST_SHARE * toxic)
-    frequent = counted.where((F.col("toxic") >= least) & (F.col("toxic") * clean > F.col("clean") * toxic))
+    frequent = counted.where((F.col("toxic") >= least) & (F.col("toxic") * clean >= LEAST_LIFT * F.col("clean") * toxic))
     # A term is in at least the given share of the examples, so their number is bounded.
     ranked = [(surprise(r.toxic, r.clean, toxic, clean), r.term) for r in frequent.toLocalIterator()]
     best = sorted((x for x in ranked if x[0] >= LEAST_RATIO), key=lambda x: (-x[0], x[1]))[:limit]
