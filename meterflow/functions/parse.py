@@ -6,6 +6,8 @@ code generation on the executors; no Python runs per row.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -54,3 +56,9 @@ def parse_number(text: Column) -> Column:
 def signal_stem(file_name: Column) -> Column:
     """The signal name: the file name without a final '.csv' in any case."""
     return F.regexp_replace(file_name, r"(?i)\.csv$", "")
+
+
+def file_names(signal: str) -> list[str]:
+    """Every file name that stands for a signal: the bare name, and '.csv' in any case."""
+    suffixes = map("".join, product("cC", "sS", "vV"))
+    return [signal, *(f"{signal}.{suffix}" for suffix in suffixes)]

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.parse import signal_stem
+from meterflow.operators.sequence import first_by_name
 from meterflow.sources.tables import broadcast_if_small
 
 # The eight use cases a rule can serve, in catalog column order.
@@ -207,22 +208,14 @@ def name_families(names: DataFrame, n_examples: int = 8) -> DataFrame:
     """Signals per prefix family with the first example names.
 
     ``names`` holds distinct signal names. A name counts in every family it
-    starts with. Examples are chosen by rank over a per-family window, so
-    only ``n_examples`` names per family are ever collected.
+    starts with.
     """
     fams = F.broadcast(
         names.sparkSession.createDataFrame([(f,) for f in NAME_FAMILIES], "family string")
     )
     pairs = names.join(fams, F.col("signal").startswith(F.col("family")))
-    ranked = pairs.withColumn(
-        "k", F.row_number().over(Window.partitionBy("family").orderBy(F.col("signal").cast("binary")))
-    )
-    agg = ranked.groupBy("family").agg(
-        F.count(F.lit(1)).alias("n_signals"),
-        F.transform(
-            F.array_sort(F.collect_list(F.when(F.col("k") <= n_examples, F.col("signal").cast("binary")))),
-            lambda b: b.cast("string"),
-        ).alias("examples"),
+    agg = pairs.groupBy("family").agg(F.count(F.lit(1)).alias("n_signals")).join(
+        first_by_name(pairs, ["family"], "signal", n_examples), "family"
     )
     return fams.join(agg, "family", "left").select(
         "family",
@@ -231,6 +224,25 @@ def name_families(names: DataFrame, n_examples: int = 8) -> DataFrame:
     )
 
 
+# Starts of lower-case signal names and the type they stand for; the first match decides.
+PREFIX_TYPES = (
+    ("v_real", "setpoint"),
+    ("vreal", "setpoint"),
+    ("grealcluster", "battery_cluster"),
+    ("greal", "calculated"),
+    ("real", "measured"),
+    ("green", "battery_raw"),
+    ("dint", "counter"),
+)
+
+
+def name_prefix_type(series: DataFrame) -> DataFrame:
+    """The type of each (building_id, signal) by the prefix of its name, 'other' without one."""
+    lower_name = F.lower("signal")
+    kinds = [F.when(lower_name.startswith(prefix), kind) for prefix, kind in PREFIX_TYPES]
+    return series.select("building_id", "signal", F.coalesce(*kinds, F.lit("other")).alias("prefix_type"))
+
+
 def select_signals(series: DataFrame, mode: str, words, k: int = 10) -> DataFrame:
     """Per building, the first k signal names matching the predicate.
 

@@ -111,6 +111,26 @@ def reject_summary(lines: DataFrame, n_examples: int = 3) -> DataFrame:
     )
 
 
+def compact_readings(readings: DataFrame) -> DataFrame:
+    """One reading per series and timestamp: that of the latest export, ties to the greatest value.
+
+    Lines are grouped per export first and then per timestamp, both as hash
+    aggregates. ``n_lines`` counts the lines behind a reading; ``conflicting``
+    marks those that disagreed on its value.
+    """
+    key = ["building_id", "signal", "ts"]
+    per_export = readings.groupBy(*key, "landed_at").agg(
+        F.max("value").alias("greatest"), F.min("value").alias("least"), F.count(F.lit(1)).alias("n")
+    )
+    latest = F.coalesce(F.max_by("greatest", "landed_at"), F.max("greatest"))
+    return per_export.groupBy(*key).agg(
+        F.when(latest == 0, 0.0).otherwise(latest).alias("value"),
+        F.max("landed_at").alias("landed_at"),
+        F.sum("n").alias("n_lines"),
+        (F.min("least") < F.max("greatest")).alias("conflicting"),
+    )
+
+
 def duplicate_timestamps(readings: DataFrame) -> DataFrame:
     """Per series: readings, distinct timestamps, shared and conflicting ones.
 

@@ -175,3 +175,36 @@ def first_n(points: DataFrame, n: int, keys=SERIES, descending: bool = False) ->
         "rn", (F.col("before") + F.row_number().over(rw)).cast("int")
     )
     return ranked.filter(F.col("rn") <= n).drop("bucket", "before")
+
+
+def global_rank(rows: DataFrame, *order, name: str = "rank") -> DataFrame:
+    """Place of every row in one order over the whole table, from 1.
+
+    Rows are sorted in ranges over many tasks. Each range is then numbered from
+    the sum of the ranges before it, so no single task sees all rows. The sorted
+    rows are checkpointed, because both steps must see the same ranges.
+    """
+    low_bits = 33  # a row's number within its partition, as Spark's increasing ids hold it
+    placed = rows.orderBy(*order).withColumn("_at", F.monotonically_increasing_id()).checkpoint(eager=True)
+    placed = placed.withColumn("_range", F.shiftright("_at", low_bits))
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
+    )
+    place = F.col("_before") + F.col("_at").bitwiseAND(F.lit((1 << low_bits) - 1)) + 1
+    return placed.join(before, "_range").select(*rows.columns, place.alias(name))
+
+
+def first_by_name(rows: DataFrame, keys, column: str, n: int, splits: int = 64) -> DataFrame:
+    """The first ``n`` texts of ``column`` per group in code-point order, as a sorted array.
+
+    Groups are first cut into ``splits`` parts by the text's hash, and only the
+    first ``n`` of each part go on, so a group may hold most rows of the table.
+    """
+    def first(df: DataFrame, *groups) -> DataFrame:
+        by_name = Window.partitionBy(*groups).orderBy(F.col(column).cast("binary"))
+        return df.withColumn("_k", F.row_number().over(by_name)).filter(F.col("_k") <= n)
+
+    parts = first(rows.select(*keys, column, F.pmod(F.xxhash64(column), F.lit(splits)).alias("_part")), *keys, "_part")
+    names = F.array_sort(F.collect_list(F.col(column).cast("binary")))
+    return first(parts, *keys).groupBy(*keys).agg(F.transform(names, lambda b: b.cast("string")).alias("examples"))

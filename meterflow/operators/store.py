@@ -41,6 +41,34 @@ def dp_hash(dp_id: F.Column, width: int = 8) -> F.Column:
     return F.substring(F.sha2(dp_id, 256), 1, width)
 
 
+def hourly_observations(hourly: DataFrame, buildings: DataFrame) -> DataFrame:
+    """The hourly values of registered buildings under their datapoint's hash."""
+    dp_id = F.concat_ws("/", "tenant_id", "building_id", "signal")
+    series = hourly.select(*SERIES).distinct().join(buildings.select("building_id", "tenant_id"), "building_id")
+    keyed = series.select(*SERIES, dp_hash(dp_id).alias("dp_hash"))
+    return hourly.filter(F.col("value").isNotNull()).join(keyed, SERIES).select(
+        F.col("hour_utc").alias("ts"), "dp_hash", "value"
+    )
+
+
+def store_reconciliation(fresh: DataFrame, observations: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Stored hours that differ from freshly computed ones, or exist on one side only.
+
+    ``fresh`` are rows of :func:`hourly_observations`. Values agree when they
+    are no further apart than ``tolerance`` times the larger of them.
+    """
+    key = ["ts", "dp_hash"]
+    stored = observations.groupBy(*key).agg(F.max("value").alias("stored_value"))
+    both = stored.join(fresh.groupBy(*key).agg(F.max("value").alias("fresh_value")), key, "full")
+    old, new = F.col("stored_value"), F.col("fresh_value")
+    status = (
+        F.when(old.isNull(), "missing")
+        .when(new.isNull(), "unsupported")
+        .when(F.abs(old - new) > tolerance * F.greatest(F.abs(old), F.abs(new)), "differs")
+    )
+    return both.select(*key, status.alias("status"), "stored_value", "fresh_value").filter(F.col("status").isNotNull())
+
+
 def _committed(spark: SparkSession, path: str) -> list[str]:
     """Child folders of ``path`` holding a ``_SUCCESS`` marker, oldest first."""
     jvm = spark._jvm
@@ -253,13 +281,7 @@ class ObservationStore:
             F.current_timestamp().alias("created_at"),
         )
         self.upsert_datapoints(incoming)
-        keyed = series.select(*SERIES, dp_hash(dp_id).alias("dp_hash"))
-        rows = hourly.filter(F.col("value").isNotNull()).join(keyed, SERIES).select(
-            F.col("hour_utc").alias("ts"),
-            "dp_hash",
-            "value",
-            F.lit(0).cast("smallint").alias("quality"),
-        )
+        rows = hourly_observations(hourly, buildings).withColumn("quality", F.lit(0).cast("smallint"))
         self.append_observations(rows)
         return self.observations()
 

@@ -11,13 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators import catalog as cat
-from meterflow.operators import energy, forecast, ingest, profile, resample, store
-from meterflow.sources import export, landing
+from meterflow.operators import battery, energy, forecast, ingest, intervals, load, profile, resample, store
+from meterflow.sources import export, landing, messages
 from meterflow.plans import refresh
 from meterflow.session import prepare, run_dir
-from meterflow.functions.parse import signal_stem
+from meterflow.functions.parse import file_names, signal_stem
 from meterflow.sources.tables import broadcast_if_small, materialize, read_table
 
+# Signals that single-signal jobs read by default.
+DEMAND = "real_P_Verbrauch_Haus"
+OUTDOOR = "real_T_Aussen"
+OUTDOOR_FORECAST = "wetter_T_prognose_morgen"
+GENERATORS = ("real_P_PV_Summe", "greal_P_BHKW_el")
+BATTERY_CHARGE = "green_bat_soc"
 # Heat-pump meter pair used by the wide matrix view.
 HEAT_PUMP_PAIR = ("greal_E_Waerme_WP1", "greal_E_Strom_WP1")
 
@@ -54,6 +60,32 @@ def _lazy_readings(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.readings_of(_lines(spark, folder))
 
 
+def _readings_of(spark: SparkSession, folder: str, *signals: str, table: str = "raw_readings") -> DataFrame:
+    """Valid readings of the named signals; their files are chosen in the scan."""
+    return ingest.readings_of(_lines_of(spark, folder, *signals, table=table))
+
+
+def _lines_of(spark: SparkSession, folder: str, *signals: str, table: str = "raw_readings") -> DataFrame:
+    prepare(spark)
+    chosen = F.col("file_name").isin([name for signal in signals for name in file_names(signal)])
+    lines = ingest.parse_lines(read_table(spark, folder, table).filter(chosen))
+    return lines.filter(F.col("signal").isin(*signals))
+
+
+def _hourly_of(spark: SparkSession, folder: str, *signals: str) -> DataFrame:
+    """The hourly rows of the named signals, from a scan of their files alone.
+
+    Setpoints are carried along the hours of their whole building, so the full
+    table is taken when a rule makes one of the signals a setpoint.
+    """
+    lines = _lines_of(spark, folder, *signals)
+    names = _names(spark, folder, lines)
+    if not names.filter(~F.col("dropped") & (F.col("rule") == "last")).isEmpty():
+        return _hourly(spark, folder).filter(F.col("signal").isin(*signals))
+    hours = resample.series_hours(resample.hour_aggregate(lines), _rules(spark, folder), names)
+    return resample.resample_values(hours).withColumn("filled", F.lit(False)).select(*resample.HOURLY_COLUMNS)
+
+
 def _rules(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "signal_rules")
 
@@ -131,6 +163,10 @@ def _local(spark: SparkSession, folder: str) -> DataFrame:
     return resample.local_calendar(_hourly(spark, folder), read_table(spark, folder, "buildings"))
 
 
+def _local_demand(spark: SparkSession, folder: str) -> DataFrame:
+    return resample.local_calendar(_hourly_of(spark, folder, DEMAND), read_table(spark, folder, "buildings"))
+
+
 # --------------------------------------------------------------------------
 # ingestion
 # --------------------------------------------------------------------------
@@ -152,6 +188,23 @@ def ingest_readings(spark: SparkSession, folder: str, out: str | None = None) ->
     return written.filter(F.col("status") == "ok").select(*ingest.READING_COLUMNS)
 
 
+def compact_readings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One clean reading per series and timestamp, written as a table sorted by series and time."""
+    path = out or run_dir(spark, "compact_readings")
+    order = ("building_id", "signal", "ts")
+    clean = ingest.compact_readings(_lazy_readings(spark, folder))
+    return materialize(clean.orderBy(*order), path)
+
+
+def replay_messages(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Messages of all ready-for-use signals, written as text and read back."""
+    path = out or run_dir(spark, "replay_messages")
+    series = _series(spark, folder)
+    names = materialize(cat.classify_names(series.select("signal").distinct(), _rules(spark, folder)), run_dir(spark, "names"))
+    messages.write_messages(messages.replay_messages(_lazy_readings(spark, folder), broadcast_if_small(names)), path)
+    return messages.read_messages(spark, path)
+
+
 def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.reject_summary(_lines(spark, folder))
 
@@ -189,6 +242,10 @@ def name_families(spark: SparkSession, folder: str) -> DataFrame:
     return cat.name_families(_series(spark, folder).select("signal").distinct())
 
 
+def name_prefix_type(spark: SparkSession, folder: str) -> DataFrame:
+    return cat.name_prefix_type(_series(spark, folder))
+
+
 def select_signals(spark: SparkSession, folder: str) -> DataFrame:
     return cat.select_signals(_series(spark, folder), "any", ["wp"], 10)
 
@@ -371,7 +428,7 @@ def efficiency_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cop_vs_temperature(spark: SparkSession, folder: str) -> DataFrame:
-    return energy.cop_vs_temperature(_daily_cop(spark, folder), _hourly(spark, folder))
+    return energy.cop_vs_temperature(_daily_cop(spark, folder), _hourly_of(spark, folder, OUTDOOR))
 
 
 def cop_temperature_slope(spark: SparkSession, folder: str) -> DataFrame:
@@ -387,7 +444,7 @@ def defrost_imbalance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def battery_cycling(spark: SparkSession, folder: str) -> DataFrame:
-    return energy.battery_cycling(_hourly(spark, folder))
+    return energy.battery_cycling(_hourly_of(spark, folder, BATTERY_CHARGE))
 
 
 def pv_yield(spark: SparkSession, folder: str) -> DataFrame:
@@ -399,7 +456,7 @@ def chp_efficiency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def self_sufficiency(spark: SparkSession, folder: str) -> DataFrame:
-    return energy.self_sufficiency(_hourly(spark, folder))
+    return energy.self_sufficiency(_hourly_of(spark, folder, *GENERATORS, DEMAND))
 
 
 def monthly_energy(spark: SparkSession, folder: str) -> DataFrame:
@@ -411,15 +468,45 @@ def activation_heatmap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hour_month_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return energy.hour_month_profile(_local(spark, folder))
+    return energy.hour_month_profile(_local_demand(spark, folder))
 
 
 def seasonal_load_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return energy.seasonal_load_profile(_local(spark, folder))
+    return energy.seasonal_load_profile(_local_demand(spark, folder))
 
 
 def forecast_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
-    return energy.forecast_vs_actual(_hourly(spark, folder))
+    return energy.forecast_vs_actual(_hourly_of(spark, folder, OUTDOOR, OUTDOOR_FORECAST))
+
+
+def battery_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    counters = _readings_of(spark, folder, battery.CHARGED, battery.DISCHARGED, table="archive_readings")
+    return battery.battery_round_trip(counters)
+
+
+def battery_cluster_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    voltages = _readings_of(spark, folder, *battery.CLUSTERS, table="archive_readings")
+    return battery.battery_cluster_divergence(voltages)
+
+
+def building_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    demand = _readings_of(spark, folder, DEMAND, table="archive_readings")
+    return load.building_benchmark(demand, read_table(spark, folder, "buildings"))
+
+
+def load_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    hours = load.hourly_load(_readings_of(spark, folder, DEMAND, table="archive_readings"))
+    return load.load_forecast_backtest(materialize(hours, run_dir(spark, "hourly_load")))
+
+
+def operating_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    running = _lazy_readings(spark, folder).filter(intervals.is_device_run(F.col("signal")))
+    return intervals.operating_cycles(running)
+
+
+def tariff_import(spark: SparkSession, folder: str) -> DataFrame:
+    power_and_flag = _readings_of(spark, folder, intervals.GRID_IMPORT, intervals.HIGH_TARIFF)
+    return intervals.tariff_import(materialize(power_and_flag, run_dir(spark, "grid_import")))
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
@@ -427,8 +514,7 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def value_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    soc = _hourly(spark, folder).filter(F.col("signal") == "green_bat_soc")
-    return energy.value_histogram(soc, 50)
+    return energy.value_histogram(_hourly_of(spark, folder, BATTERY_CHARGE), 50)
 
 
 def control_chart_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -486,6 +572,12 @@ def store_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return store.store_integrity(*_store_tables(spark, folder))
 
 
+def store_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored hours that disagree with what the raw readings give now."""
+    fresh = store.hourly_observations(_hourly(spark, folder), read_table(spark, folder, "buildings"))
+    return store.store_reconciliation(fresh, read_table(spark, folder, "observations"))
+
+
 def latest_observations(spark: SparkSession, folder: str) -> DataFrame:
     _, _, dp, obs = _store_tables(spark, folder)
     return store.latest_observations(dp, obs)
@@ -538,6 +630,10 @@ def landing_audit(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def landing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.landing_reconciliation(_manifest(spark, folder), _lines(spark, folder))
+
+
 def inventory_summary(spark: SparkSession, folder: str) -> DataFrame:
     return landing.inventory_summary(_manifest(spark, folder))
 
@@ -561,7 +657,7 @@ def format_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def seasonal_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Trend, weekly and yearly parts of daily demand, 90 days ahead."""
-    daily = forecast.daily_means(_hourly(spark, folder), "real_P_Verbrauch_Haus")
+    daily = forecast.daily_means(_hourly_of(spark, folder, DEMAND), DEMAND)
     return forecast.seasonal_forecast(daily).select(
         "building_id", "day", "yhat", "trend", "weekly", "yearly", "is_future"
     )

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.sources.tables import materialize
+
 # Written for a null, so that an empty string and a null stay distinct.
 NULL_MARK = "\\N"
 
@@ -64,8 +66,9 @@ def export_reports(spark: SparkSession, reports: dict, out_dir: str) -> DataFram
     read-back equals the original (a two-way ``exceptAll``).
     """
     rows = []
-    for name, df in reports.items():
+    for name, report in reports.items():
         path = f"{out_dir}/{name}"
+        df = materialize(report, f"{out_dir}/_tables/{name}")
         write_report_csv(df, path)
         back = read_report_csv(spark, path, df.schema)
         same = back.exceptAll(df).isEmpty() and df.exceptAll(back).isEmpty()

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.parse import parse_number
+from meterflow.operators.sequence import first_by_name
 
 # Candidate delimiters in tie-break order, with their split patterns.
 DELIMITERS = ((";", ";"), (",", ","), ("\t", "\t"), ("|", r"\|"))
@@ -191,10 +192,35 @@ def format_summary(audit: DataFrame, n_examples: int = 5) -> DataFrame:
             )
         ).alias("d"),
     ).select("file_name", "d.dimension", "d.value")
-    w = Window.partitionBy("dimension", "value").orderBy(F.col("file_name").cast("binary"))
-    ranked = long.withColumn("k", F.row_number().over(w))
-    ex = F.when((F.col("dimension") == "schema_type") & (F.col("k") <= n_examples), F.col("file_name").cast("binary"))
-    return ranked.groupBy("dimension", "value").agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_files"),
-        F.transform(F.array_sort(F.collect_list(ex)), lambda b: b.cast("string")).alias("examples"),
+    examples = first_by_name(long.filter(F.col("dimension") == "schema_type"), ["dimension", "value"], "file_name", n_examples)
+    counts = long.groupBy("dimension", "value").agg(F.count(F.lit(1)).cast("bigint").alias("n_files"))
+    return counts.join(examples, ["dimension", "value"], "left").select(
+        "dimension", "value", "n_files", F.coalesce("examples", F.array().cast("array<string>")).alias("examples")
     )
+
+
+def landing_reconciliation(manifest: DataFrame, lines: DataFrame) -> DataFrame:
+    """The status of every file that has landed or whose lines were ingested.
+
+    Files are matched by building and exact name; a landed file outside any
+    building's folder matches nothing. ``lines`` are parsed lines with their
+    ``file_name`` and ``status``.
+    """
+    key = ["building_id", "file_name"]
+    landed = manifest.groupBy(F.get(F.split("path", "/", -1), 1).alias("building_id"), "file_name").agg(
+        F.count(F.lit(1)).alias("n_paths"), F.sum("size_bytes").cast("bigint").alias("size_bytes")
+    )
+    ingested = lines.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if(F.col("status") == "ok").alias("n_valid")
+    )
+    counts = landed.join(ingested, key, "full").na.fill(0, ["n_paths", "size_bytes", "n_lines", "n_valid"])
+    status = (
+        F.when(F.col("n_paths") == 0, "file_missing")
+        .when(~F.lower("file_name").endswith(".csv"), "not_csv")
+        .when(F.col("size_bytes") == 0, "empty")
+        .when(F.col("n_lines") == 0, "not_ingested")
+        .when(F.col("n_valid") == 0, "unreadable")
+        .when(F.col("n_valid") < F.col("n_lines"), "partial")
+        .otherwise("ok")
+    )
+    return counts.withColumn("status", status)
