@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from meterflow.operators.sequence import global_rank
 
 DEMAND = "real_P_Verbrauch_Haus"
+# Hours without any shortfall that count beside those observed, so that a few readings move a forecast little.
+DAMPING_HOURS = 24
 
 
 def hourly_load(readings: DataFrame, demand: str = DEMAND) -> DataFrame:
@@ -21,9 +23,10 @@ def hourly_load(readings: DataFrame, demand: str = DEMAND) -> DataFrame:
 
 def json_number(text: F.Column, key: str) -> F.Column:
     """The number under ``key`` of a JSON object, null for broken JSON and for any other type."""
-    parsed = F.try_parse_json(text)
-    kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{key}", "variant"))
-    return F.when(kind.rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.try_variant_get(parsed, f"$.{key}", "double"))
+    # The parser stops after the first value; within a list, text behind it makes the whole invalid.
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    kind = F.schema_of_variant(F.try_variant_get(parsed, f"$[0].{key}", "variant"))
+    return F.when(kind.rlike("^(BIGINT|DOUBLE|DECIMAL)"), F.try_variant_get(parsed, f"$[0].{key}", "double"))
 
 
 def building_benchmark(readings: DataFrame, buildings: DataFrame, demand: str = DEMAND) -> DataFrame:
@@ -53,11 +56,12 @@ def load_forecast_backtest(hourly: DataFrame, first_day: str = "2024-01-01", min
 
     ``hourly`` are rows of :func:`hourly_load`.
 
-    The forecast is the mean load of the same weekday and hour over the last
+    The pattern is the median load of the same weekday and hour over the last
     four weeks. Where an outage leaves none, it is that of the same hour on any
-    of the last 28 days, else the mean of all earlier days. Every window ends
-    with the day before, so nothing of the forecast day is used. ``naive`` is
-    the load exactly a week earlier.
+    of the last 28 days, else the mean of all earlier days. Loads drift with the
+    seasons, so the forecast adds what the patterns of the last week were short
+    of. Every window ends with the day before, so nothing of the forecast day is
+    used. ``naive`` is the load exactly a week earlier.
     """
     hours = hourly.withColumn("day", F.unix_date(F.to_date("hour_utc")))
     clock = F.hour("hour_utc")
@@ -70,15 +74,30 @@ def load_forecast_backtest(hourly: DataFrame, first_day: str = "2024-01-01", min
         "day",
         F.count(F.lit(1)).over(earlier).alias("n_days"),
         (F.sum("total").over(earlier) / F.sum("n").over(earlier)).alias("usual"),
-    ).filter((F.col("n_days") >= min_days) & (F.col("day") >= F.unix_date(F.lit(first_day).cast("date"))))
-    return (
+    )
+    patterns = (
         hours.withColumns(
             {
                 "naive": F.avg("actual").over(week_hour.rangeBetween(-7, -7)),
-                "weekly": F.avg("actual").over(week_hour.rangeBetween(-28, -1)),
+                "weekly": F.percentile("actual", 0.5).over(week_hour.rangeBetween(-28, -1)),
                 "daily": F.avg("actual").over(day_hour.rangeBetween(-28, -1)),
             }
         )
         .join(history, ["building_id", "day"])
-        .select("building_id", "hour_utc", "actual", "naive", F.coalesce("weekly", "daily", "usual").alias("forecast"))
+        .withColumn("pattern", F.coalesce("weekly", "daily", "usual"))
+    )
+    last_week = Window.partitionBy("building_id").orderBy("day").rangeBetween(-7, -1)
+    short = patterns.groupBy("building_id", "day").agg(
+        F.sum(F.col("actual") - F.col("pattern")).alias("short"), F.count("pattern").alias("n")
+    )
+    drift = short.select(
+        "building_id", "day", (F.sum("short").over(last_week) / (F.sum("n").over(last_week) + DAMPING_HOURS)).alias("drift")
+    )
+    judged = (F.col("n_days") >= min_days) & (F.col("day") >= F.unix_date(F.lit(first_day).cast("date")))
+    return patterns.filter(judged).join(drift, ["building_id", "day"]).select(
+        "building_id",
+        "hour_utc",
+        "actual",
+        "naive",
+        (F.col("pattern") + F.coalesce("drift", F.lit(0.0))).alias("forecast"),
     )

@@ -31,6 +31,7 @@ def write_report_csv(df: DataFrame, path: str, columns=None) -> None:
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .option("nullValue", NULL_MARK)
         .option("emptyValue", '""')
+        .option("escape", '"')
         .csv(path)
     )
 
@@ -45,6 +46,8 @@ def read_report_csv(spark: SparkSession, path: str, schema) -> DataFrame:
         spark.read.option("header", True)
         .option("nullValue", NULL_MARK)
         .option("emptyValue", "")
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .schema(text_schema)
         .csv(path)
