@@ -28,9 +28,10 @@ from meterflow.sources.tables import materialize
 # Labelled documents to learn from, and the most terms to tell them apart by.
 SAMPLE_DOCUMENTS = 15_000
 MAX_TERMS = 2_000
-# A term must be in this share of the toxic examples, and this surprising (log-likelihood ratio).
+# A term must be in this share of the toxic examples, and this surprising (log-likelihood ratio):
+# five toxic examples and no other are enough, so that less frequent languages keep their terms.
 LEAST_SHARE = 0.003
-LEAST_RATIO = 25.0
+LEAST_RATIO = 20.0
 # It must also be so many times as frequent in toxic examples as in others: in a large sample,
 # the common words of a language in which more texts are toxic are surprising too.
 LEAST_LIFT = 3.0

@@ -29,6 +29,12 @@ def test_nearest_examples_equal_a_full_search():
         assert np.allclose(cosines[places], found)
 
 
+def test_a_word_of_five_toxic_examples_is_telling(spark):
+    rows = [(["common", "nitwit"] if k < 5 else ["common"], int(k < 30)) for k in range(300)]
+    examples = spark.createDataFrame(rows, "words array<string>, label int")
+    assert toxicity.telling_terms(examples) == ["nitwit"]
+
+
 def rows_of(draw, n, start=0):
     out = []
     for k in range(n):
