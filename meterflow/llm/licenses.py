@@ -76,6 +76,8 @@ TEMPLATES = (
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("CC0-1.0", "Released under CC0 1.0, dedicated to the public domain."),
+    # No license at all; SPDX reserves the prefix for names of one's own.
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
 
 

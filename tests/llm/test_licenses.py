@@ -45,3 +45,8 @@ def test_matches_equal_a_plain_comparison(spark):
     report = {(r.doc_id, r.license): r.n_passages for r in licenses.license_report(licenses.find_licenses(frame)).collect()}
     assert report[1, "MIT"] == 2
     assert licenses.find_licenses(frame.limit(0)).count() == 0
+
+
+def test_reserved_rights_are_reported(spark):
+    frame = spark.createDataFrame([(1, "Made up for the test.\nAll rights reserved.\n")], "doc_id long, text string")
+    assert [r.license for r in licenses.find_licenses(frame).collect()] == ["LicenseRef-All-Rights-Reserved"]
