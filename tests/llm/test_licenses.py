@@ -65,6 +65,13 @@ def test_wrapped_notices_are_found_whole_and_fragments_are_not(spark):
     assert found == [(10, "MIT"), (11, "ISC"), (12, "BSD-3-Clause"), (13, "MIT"), (14, "MIT"), (14, "MIT"), (14, "MIT")]
 
 
+def test_versions_of_a_notice_are_told_apart(spark):
+    notices = [(v, textwrap.fill(t, 72)) for v, t in licenses.TEMPLATES if t.startswith("This program is free software")]
+    frame = spark.createDataFrame([(k, t) for k, (_, t) in enumerate(notices)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.license, r.dice) for r in licenses.find_licenses(frame).collect())
+    assert found == [(0, "GPL-2.0", 1.0), (1, "GPL-3.0", 1.0)]
+
+
 def test_reserved_rights_are_reported(spark):
     frame = spark.createDataFrame([(1, "Made up for the test.\nAll rights reserved.\n")], "doc_id long, text string")
     assert [r.license for r in licenses.find_licenses(frame).collect()] == ["LicenseRef-All-Rights-Reserved"]
