@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -164,22 +165,24 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> D
     that the index finds, ``component_id`` is the least vec_id reachable over
     links, itself included. Equal vectors are reduced to one before any
     comparison. A vector without a direction (see :func:`marked_vectors`) links
-    with nothing, nor does one of another length than most. Rows that share an
-    id are rows of their own.
+    with nothing, others only with vectors of their own length. Rows that share
+    an id are rows of their own.
     """
     spark = vectors.sparkSession
     marked = materialize(marked_vectors(vectors), run_dir(spark, "vectors"))
-    sizes = marked.where("vector is not null").groupBy(F.length("vector").alias("size")).count()
-    usual = sizes.orderBy(F.desc("count"), "size").first()
-    usable = marked.where(F.length("vector") == (usual["size"] if usual else 0))
+    usable = marked.where("vector is not null")
     distinct = usable.groupBy("node").agg(
         F.first("vector").alias("vector"), F.min("vec_id").alias("least"), F.count(F.lit(1)).alias("copies")
     )
     distinct = materialize(distinct, run_dir(spark, "distinct-vectors"))
-    if usual is None:
+    sizes = sorted(r[0] for r in distinct.select(F.length("vector").alias("size")).distinct().collect())
+    if not sizes:
         links = distinct.select(F.col("node").alias("a"), F.col("copies").alias("links"), F.col("node").alias("b"))
     else:
-        links = materialize(near_vectors(distinct.select("node", "vector", "copies"), least_cosine), run_dir(spark, "links"))
+        # Vectors of different lengths have no cosine, so each length has an index of its own.
+        alike = [distinct.where(F.length("vector") == size).select("node", "vector", "copies") for size in sizes]
+        found = reduce(DataFrame.union, [near_vectors(part, least_cosine) for part in alike])
+        links = materialize(found, run_dir(spark, "links"))
     components = connected_components(links.select("a", "b"))
     counted = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     grouped = (

@@ -46,6 +46,13 @@ def test_dense_lists_are_cut_into_slices(spark):
     assert [r[1] for r in found] == [89] * 90
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.0]), (3, [1.0, 0.01]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.0, 0.0]), (6, [2.0, 0.01, 0.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in embeddings.near_duplicates(frame).collect()}
+    assert found == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (2, 4), 5: (2, 4), 6: (2, 4)}
+
+
 def test_table_without_vectors(spark):
     frame = spark.createDataFrame([(1, None), (1, None), (None, None)], "vec_id long, embedding array<float>")
     found = sorted(embeddings.near_duplicates(frame).collect(), key=str)
