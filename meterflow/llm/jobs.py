@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import decontaminate, embeddings, language_id, licenses, mix, quality, simhash, toxicity, warc
+from meterflow.llm import decontaminate, embeddings, language_id, licenses, mix, quality, simhash, substrings, toxicity, warc
 from meterflow.session import prepare, run_dir
 from meterflow.sources.tables import read_table
 
@@ -91,3 +91,9 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the licenses whose wording it holds."""
     prepare(spark)
     return licenses.license_report(licenses.find_licenses(read_table(spark, folder, "documents")))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many of its words lie in passages that earlier documents hold, and a digest of the others."""
+    prepare(spark)
+    return substrings.repeat_report(substrings.find_repeats(read_table(spark, folder, "documents")))
