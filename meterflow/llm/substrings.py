@@ -25,11 +25,11 @@ from __future__ import annotations
 import hashlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import groupby
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +42,8 @@ RUN_WORDS = 25
 # Documents with a run that one task compares with its shard, about.
 PART_DOCUMENTS = 1024
 _LAST_ID = (1 << 63) - 1
+_IN_WORD = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
+_BYTE_VALUES = np.random.default_rng(1).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPANS = "array<struct<first:int,last:int>>"
@@ -52,38 +54,46 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").split()
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, each computed once."""
+@lru_cache(maxsize=4)
+def _powers(base: int, digits: int) -> np.ndarray:
+    """1, base, base^2 and so on, modulo 2^64; 2^digits of them."""
+    found = np.full(1 << digits, base, dtype=np.uint64)
+    found[0] = 1
+    return np.cumprod(found)
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
-        return found
 
+def _sums(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each range of ``values`` that does not depend on where the range lies.
 
-def run_hashes(found: list[bytes], size: int, memo: WordHashes) -> np.ndarray:
-    """A hash of every run of ``size`` consecutive words, from running sums of weighted word hashes."""
-    n = len(found)
-    if n < size:
-        return np.zeros(0, dtype=np.uint64)
-    weight, unweight = np.full(n, _BASE, dtype=np.uint64), np.full(n, _INVERSE, dtype=np.uint64)
-    weight[0] = unweight[0] = 1
-    sums = np.zeros(n + 1, dtype=np.uint64)
-    hashes = np.fromiter(map(memo.__getitem__, found), dtype=np.uint64, count=n)
-    np.cumsum(hashes * np.cumprod(weight), out=sums[1:])
-    mixed = (sums[size:] - sums[:-size]) * np.cumprod(unweight)[: n - size + 1]
+    Values are weighted by powers of a base and summed up, so that any range
+    costs one subtraction.
+    """
+    digits = max(16, len(values).bit_length())
+    total = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _powers(_BASE, digits)[: len(values)], out=total[1:])
+    mixed = (total[ends] - total[starts]) * _powers(_INVERSE, digits)[starts]
     mixed ^= mixed >> np.uint64(31)
     mixed *= np.uint64(0xBF58476D1CE4E5B9)
     return mixed ^ (mixed >> np.uint64(29))
 
 
-def window_keys(found: list[bytes], window: int, run: int, memo: WordHashes) -> np.ndarray:
-    """For each window of a text, the least hash of its runs of ``run`` words, as signed numbers."""
-    hashes = run_hashes(found, run, memo)
-    if len(hashes) < window - run + 1:
-        return np.zeros(0, dtype=np.int64)
-    return np.lib.stride_tricks.sliding_window_view(hashes, window - run + 1).min(axis=1).view(np.int64)
+def window_keys(raw: bytes, window: int, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the words of a text start and end, and for each window the least hash of its runs of ``run`` words."""
+    data = np.frombuffer(raw, dtype=np.uint8)
+    inside = np.zeros(len(data) + 2, dtype=bool)
+    inside[1:-1] = _IN_WORD[data]
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    starts, ends = edges[::2], edges[1::2]
+    if len(starts) < window:
+        return starts, ends, np.zeros(0, dtype=np.int64)
+    at = np.arange(len(starts) - run + 1)
+    least, width = _sums(_sums(_BYTE_VALUES[data], starts, ends), at, at + run), 1
+    # Doubling widths; the last step overlaps.
+    while width < window - run + 1:
+        step = min(width, window - run + 1 - width)
+        least = np.minimum(least[:-step], least[step:])
+        width += step
+    return starts, ends, least.view(np.int64)
 
 
 class SuffixAutomaton:
@@ -188,19 +198,16 @@ def _shared_passages(pieces: DataFrame, window: int, run: int, part_documents: i
     """
 
     def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memo = WordHashes()
         for batch in batches:
-            keys = [np.unique(window_keys(words(t), window, run, memo)) for t in batch["text"]]
+            keys = [np.unique(window_keys(t, window, run)[2]) for t in batch["text"]]
             rows = batch.drop(columns="text").loc[batch.index.repeat([len(k) for k in keys])]
             yield rows.assign(key=np.concatenate(keys) if keys else np.zeros(0, dtype=np.int64))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memo = WordHashes()
         for batch in batches:
             rows = []
             for doc_id, version, at, text, shared in batch.itertuples(index=False):
-                found = words(text)
-                keys = window_keys(found, window, run, memo)
+                starts, ends, keys = window_keys(text, window, run)
                 marks = sorted((m["key"], m["owner"], m["parts"]) for m in shared)
                 known = np.array([m[0] for m in marks])
                 place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
@@ -208,7 +215,7 @@ def _shared_passages(pieces: DataFrame, window: int, run: int, part_documents: i
                 shard = np.array([shards[m[1:]] for m in marks])
                 names = list(shards)
                 for first, last in _stretches(np.where(known[place] == keys, shard[place], -1)):
-                    passage = b" ".join(found[first : last + window])
+                    passage = text[starts[first] : ends[last + window - 1]]
                     rows.append((*names[shard[place[first]]], doc_id, version, at + first, passage))
             yield pd.DataFrame(rows, columns=["owner", "parts", "doc_id", "version", "at", "passage"])
 
@@ -237,20 +244,20 @@ def _compared(passages: DataFrame, window: int) -> DataFrame:
             reference, automaton, seen = [], None, {}
             for row in shard:
                 if row.doc_id == row.owner:
-                    reference.append(row.passage.split(b" "))
+                    reference.append(row.passage.split())
                     continue
                 automaton = automaton or SuffixAutomaton(reference)
                 # Copies of a passage are compared once.
                 if row.passage not in seen:
                     if len(seen) >= 1000:
                         seen.clear()
-                    found = row.passage.split(b" ")
+                    found = row.passage.split()
                     hit = automaton.match_lengths(found)[window - 1 :] >= window
                     rest = [(a, b" ".join(found[a : b + window])) for a, b in _stretches(np.where(hit, -1, 0))]
                     seen[row.passage] = [(a, b + window - 1) for a, b in _stretches(np.where(hit, 0, -1))], rest
                 spans, rest = seen[row.passage]
                 spans = [{"first": row.at + a, "last": row.at + b} for a, b in spans]
-                rest = [{"at": row.at + a, "text": text.decode("utf-8")} for a, text in rest]
+                rest = [{"at": row.at + a, "text": text} for a, text in rest]
                 done.append((row.doc_id, row.version, spans, rest))
                 if len(done) >= 1000:
                     yield pd.DataFrame(done, columns=["doc_id", "version", "spans", "rest"])
@@ -262,7 +269,7 @@ def _compared(passages: DataFrame, window: int) -> DataFrame:
     shard = ["owner", "parts", "part"]
     # The owner has the least id of its shard, so its passages come first.
     dealt = passages.withColumn("part", F.explode(part)).repartition(*shard).sortWithinPartitions(*shard, "doc_id")
-    return dealt.mapInPandas(matched, f"doc_id bigint, version bigint, spans {_SPANS}, rest array<struct<at:int,text:string>>")
+    return dealt.mapInPandas(matched, f"doc_id bigint, version bigint, spans {_SPANS}, rest array<struct<at:int,text:binary>>")
 
 
 def find_repeats(
@@ -280,7 +287,8 @@ def find_repeats(
     spark = documents.sparkSession
     order = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
     version = F.xxhash64("text")
-    pieces = documents.select(order.alias("doc_id"), version.alias("version"), F.lit(0).alias("at"), "text")
+    text = F.encode(F.coalesce("text", F.lit("")), "utf-8").alias("text")
+    pieces = documents.select(order.alias("doc_id"), version.alias("version"), F.lit(0).alias("at"), text)
     spans = []
     for size in (run, window):
         compared = _compared(_shared_passages(pieces, window, size, part_documents), window)
