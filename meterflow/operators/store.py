@@ -69,7 +69,7 @@ def store_reconciliation(fresh: DataFrame, observations: DataFrame, tolerance: f
     return both.select(*key, status.alias("status"), "stored_value", "fresh_value").filter(F.col("status").isNotNull())
 
 
-def _committed(spark: SparkSession, path: str) -> list[str]:
+def committed_folders(spark: SparkSession, path: str) -> list[str]:
     """Child folders of ``path`` holding a ``_SUCCESS`` marker, oldest first."""
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
@@ -112,7 +112,7 @@ class ObservationStore:
     # -- reading -----------------------------------------------------------
 
     def _latest(self, name: str, base: DataFrame | None) -> DataFrame | None:
-        versions = _committed(self.spark, f"{self.root}/{name}")
+        versions = committed_folders(self.spark, f"{self.root}/{name}")
         if versions:
             return self.spark.read.parquet(versions[-1])
         return base
@@ -148,7 +148,7 @@ class ObservationStore:
             if in_range is not None:
                 base = base.filter(in_range)
             parts.append(base)
-        batches = _committed(self.spark, f"{self.root}/observations")
+        batches = committed_folders(self.spark, f"{self.root}/observations")
         if batches:
             appended = (
                 self.spark.read.schema(OBS_SCHEMA + ", batch string, month string")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators import catalog as cat
 from meterflow.operators import resample
-from meterflow.operators.store import ObservationStore, _committed
+from meterflow.operators.store import ObservationStore, committed_folders
 from meterflow.sources.tables import broadcast_if_small
 
 SERIES = ["building_id", "signal"]
@@ -87,7 +87,7 @@ def hours_as_of(partials: DataFrame, day: dt.date) -> DataFrame:
 
 
 def last_processed_day(spark: SparkSession, root: str) -> dt.date | None:
-    versions = _committed(spark, f"{root}/refresh_runs")
+    versions = committed_folders(spark, f"{root}/refresh_runs")
     if not versions:
         return None
     return spark.read.parquet(versions[-1]).agg(F.max("day")).first()[0]
@@ -116,7 +116,7 @@ def record_runs(spark: SparkSession, st: ObservationStore, partials: DataFrame,
         F.sum("n_rejected").alias("rejected_lines"),
     )
     target = f"{st.root}/refresh_runs/v-{last.isoformat()}"
-    prior = [v for v in _committed(spark, f"{st.root}/refresh_runs") if v.rsplit("/", 1)[-1] < f"v-{last.isoformat()}"]
+    prior = [v for v in committed_folders(spark, f"{st.root}/refresh_runs") if v.rsplit("/", 1)[-1] < f"v-{last.isoformat()}"]
     if prior:
         held = spark.read.parquet(prior[-1])
         log = held.join(log, "day", "left_anti").unionByName(log)
@@ -245,5 +245,5 @@ def replay_into_store(spark: SparkSession, st: ObservationStore, lines: DataFram
 
 def refresh_runs(spark: SparkSession, root: str) -> DataFrame | None:
     """Per-run counts of new, kept and rejected lines."""
-    versions = _committed(spark, f"{root}/refresh_runs")
+    versions = committed_folders(spark, f"{root}/refresh_runs")
     return spark.read.parquet(versions[-1]) if versions else None

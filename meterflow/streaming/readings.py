@@ -9,23 +9,30 @@ Two jobs:
 
 * :func:`run_latest_state` keeps the latest valid reading of every series.
   State is a streaming aggregate (a max over (ts, value, earliest arrival))
-  kept in the checkpoint; each micro-batch upserts the changed series into a
-  versioned snapshot named after the batch id, so a replayed batch rewrites
-  the same version and a restart neither loses nor duplicates anything.
+  kept in the checkpoint. Each micro-batch writes the series it changed to a
+  log, and every few batches the log is merged into a snapshot. Both are named
+  after the batch id, so a replayed batch rewrites the same files and a restart
+  neither loses nor duplicates anything.
 * :func:`run_hourly` keeps hourly aggregates. A line is admitted while its
-  landing time is before its hour's end plus the allowed lateness; admitted
-  repeats of a reading count once (streaming de-duplication), and an hour is
-  appended once the event-time watermark passes it, so a written row is never
-  changed. Lines that arrive too late are counted per series.
+  landing time is before its hour's end plus the allowed lateness. Time is what
+  the arrivals say, not the readings: a meter whose clock runs ahead closes no
+  hour of any other. The distinct readings of an hour stay in state until a
+  timer on the arrival time closes it; then its row is appended and
+  never changed. Lines that arrive too late are counted per series.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState
 
 from meterflow.operators.ingest import parse_lines
+from meterflow.operators.store import committed_folders
 from meterflow.session import prepare
 
 RAW_SCHEMA = T.StructType(
@@ -42,6 +49,21 @@ RAW_SCHEMA = T.StructType(
 )
 
 SERIES = ["building_id", "signal"]
+LATENESS_DAYS = 3
+# How far arrivals may be out of order between files. An hour closes that much after its last admission.
+ARRIVAL_DISORDER = "1 hour"
+# Micro-batches between two snapshots of the latest state.
+COMPACT_EVERY = 10
+
+STATE_SCHEMA = (
+    "building_id string, signal string, ts timestamp, value double, landed_at timestamp, n_seen bigint, batch_id bigint"
+)
+HOUR_MICROS = 3_600_000_000
+HOUR = "building_id string, signal string, hour_utc timestamp"
+READINGS = "times array<bigint>, readings array<double>"
+HOURLY_SCHEMA = (
+    f"{HOUR}, n bigint, value_sum double, value_min double, value_max double, value_mean double, last_value double"
+)
 
 
 def landing_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
@@ -55,12 +77,6 @@ def landing_stream(spark: SparkSession, source_dir: str, files_per_trigger: int
     return parse_lines(raw)
 
 
-def _committed_versions(spark: SparkSession, path: str) -> list[str]:
-    from meterflow.operators.store import _committed
-
-    return _committed(spark, path)
-
-
 # --------------------------------------------------------------------------
 # latest state per series
 # --------------------------------------------------------------------------
@@ -79,33 +95,41 @@ def latest_state_updates(lines: DataFrame) -> DataFrame:
     )
 
 
-def run_latest_state(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str) -> DataFrame:
+def latest_state(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The state table: the last snapshot, overlaid with the changes logged since."""
+    snapshots = committed_folders(spark, f"{out_dir}/snapshots")[-1:]
+    since = snapshots[0].rsplit("/", 1)[-1] if snapshots else ""
+    changes = [v for v in committed_folders(spark, f"{out_dir}/changes") if v.rsplit("/", 1)[-1] > since]
+    if not snapshots and not changes:
+        return spark.createDataFrame([], STATE_SCHEMA).drop("batch_id")
+    rows = spark.read.schema(STATE_SCHEMA).parquet(*snapshots, *changes)
+    newest = F.max_by(F.struct("ts", "value", "landed_at", "n_seen"), "batch_id").alias("newest")
+    return rows.groupBy(*SERIES).agg(newest).select(*SERIES, "newest.*")
+
+
+def run_latest_state(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Run the latest-state stream over everything landed, then return the state table."""
     updates = latest_state_updates(landing_stream(spark, source_dir))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        target = f"{out_dir}/v-{batch_id:012d}"
-        prior = [v for v in _committed_versions(spark, out_dir) if v.rsplit("/", 1)[-1] < f"v-{batch_id:012d}"]
-        changed = batch.select(*SERIES, "ts", "value", "landed_at", F.col("n_seen").cast("bigint"))
-        if prior:
-            current = spark.read.parquet(prior[-1])
-            merged = current.join(changed.select(*SERIES), SERIES, "left_anti").unionByName(changed)
-        else:
-            merged = changed
-        merged.write.mode("overwrite").parquet(target)
+    def log_changes(batch: DataFrame, batch_id: int) -> None:
+        version = f"v-{batch_id:012d}"
+        numbered = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        numbered.write.mode("overwrite").parquet(f"{out_dir}/changes/{version}")
+        if batch_id % compact_every == compact_every - 1:
+            merged = latest_state(spark, out_dir).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            merged.write.mode("overwrite").parquet(f"{out_dir}/snapshots/{version}")
 
     query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(upsert)
+        .foreachBatch(log_changes)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    versions = _committed_versions(spark, out_dir)
-    if not versions:
-        return spark.createDataFrame([], "building_id string, signal string, ts timestamp, value double, landed_at timestamp, n_seen bigint")
-    return spark.read.parquet(versions[-1])
+    return latest_state(spark, out_dir)
 
 
 # --------------------------------------------------------------------------
@@ -113,47 +137,91 @@ def run_latest_state(spark: SparkSession, source_dir: str, out_dir: str, checkpo
 # --------------------------------------------------------------------------
 
 
-def hourly_stream_frames(lines: DataFrame, lateness_days: int = 3):
-    """(hourly aggregates, late lines) of a stream of parsed lines."""
+def _closing(lateness_days: int) -> Column:
+    """When the hour of a line stops admitting arrivals."""
+    return F.col("hour_utc") + F.expr(f"INTERVAL {lateness_days} DAYS 1 HOURS")
+
+
+def admitted_and_late(lines: DataFrame, lateness_days: int = LATENESS_DAYS) -> tuple[DataFrame, DataFrame]:
+    """Valid lines with their hour, split into those that arrived in time and those that did not."""
     valid = lines.filter(F.col("status") == "ok").withColumn("hour_utc", F.date_trunc("hour", "ts"))
-    deadline = F.col("hour_utc") + F.expr(f"INTERVAL {lateness_days} DAYS 1 HOURS")
-    admitted = valid.filter(F.col("landed_at") < deadline)
-    late = valid.filter(F.col("landed_at") >= deadline)
-    watermarked = admitted.withWatermark("hour_utc", f"{lateness_days * 24 + 1} hours")
-    distinct = watermarked.dropDuplicates([*SERIES, "hour_utc", "ts", "value"])
-    hourly = distinct.groupBy(*SERIES, "hour_utc").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("value").alias("value_sum"),
-        F.min("value").alias("value_min"),
-        F.max("value").alias("value_max"),
-        F.max(F.struct("ts", "value")).alias("_last"),
-    ).select(
+    in_time = F.col("landed_at") < _closing(lateness_days)
+    return valid.filter(in_time), valid.filter(~in_time)
+
+
+def closed_hours(admitted: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Streaming: the distinct readings of every (series, hour), once arrivals have passed its closing time.
+
+    State is kept per series and day: few enough entries to be quick, and small
+    enough for series with readings every second.
+    """
+    open_hours_after_start = lateness_days * 24 + 1
+
+    def keep_until_closed(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = set(zip(*state.get)) if state.exists else set()
+        if not state.hasTimedOut:
+            for batch in batches:
+                held.update(zip(batch["at"].tolist(), batch["value"].tolist()))
+        hours: dict[int, list[tuple[int, float]]] = {}
+        for reading in held:
+            hours.setdefault(reading[0] // HOUR_MICROS, []).append(reading)
+        closes = {hour: (hour + open_hours_after_start) * HOUR_MICROS // 1000 for hour in hours}
+        closed = [hour for hour in hours if closes[hour] <= state.getCurrentWatermarkMs()]
+        if closed:
+            times, readings = zip(*[zip(*hours.pop(hour)) for hour in closed])
+            yield pd.DataFrame(
+                {
+                    "building_id": key[0],
+                    "signal": key[1],
+                    "hour_utc": pd.to_datetime([hour * HOUR_MICROS for hour in closed], unit="us"),
+                    "times": list(map(list, times)),
+                    "readings": list(map(list, readings)),
+                }
+            )
+        if hours:
+            times, readings = zip(*[reading for hour in hours.values() for reading in hour])
+            state.update((list(times), list(readings)))
+            state.setTimeoutTimestamp(min(closes[hour] for hour in hours))
+        elif state.exists:
+            state.remove()
+
+    arrivals = admitted.withWatermark("landed_at", ARRIVAL_DISORDER)
+    readings = arrivals.select(
+        *SERIES, F.date_trunc("day", "ts").alias("day_utc"), "landed_at", F.unix_micros("ts").alias("at"), "value"
+    )
+    return readings.groupBy(*SERIES, "day_utc").applyInPandasWithState(
+        keep_until_closed, f"{HOUR}, {READINGS}", READINGS, "append", "EventTimeTimeout"
+    )
+
+
+def hourly_values(hours: DataFrame) -> DataFrame:
+    """The aggregates of each hour's distinct readings (columns times and readings)."""
+    ordered = F.array_sort(F.arrays_zip("times", "readings"))
+    total = F.aggregate("ordered", F.lit(0.0), lambda s, r: s + r["readings"])
+    return hours.withColumn("ordered", ordered).select(
         *SERIES,
         "hour_utc",
-        F.col("n").cast("bigint"),
-        "value_sum",
-        "value_min",
-        "value_max",
-        (F.col("value_sum") / F.col("n")).alias("value_mean"),
-        F.col("_last.value").alias("last_value"),
+        F.size("ordered").cast("bigint").alias("n"),
+        total.alias("value_sum"),
+        F.array_min("readings").alias("value_min"),
+        F.array_max("readings").alias("value_max"),
+        (total / F.size("ordered")).alias("value_mean"),
+        F.element_at("ordered", -1)["readings"].alias("last_value"),
     )
-    late_counts = late.groupBy(*SERIES).agg(F.count(F.lit(1)).cast("bigint").alias("late_lines"))
-    return hourly, late_counts
 
 
-def run_hourly(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-               lateness_days: int = 3) -> DataFrame:
-    """Run the hourly stream over everything landed; return the appended hourly rows.
+def run_hourly(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, lateness_days: int = LATENESS_DAYS
+) -> DataFrame:
+    """Run the hourly stream over everything landed; return the rows of all closed hours.
 
-    The appended rows go to ``out_dir/hourly`` (file sink, exactly-once through
-    its own commit log) and the late-line counts to ``out_dir/late_lines``.
-    Hours still inside the lateness bound when the source is exhausted stay
-    in state until later data advances the watermark.
+    The rows are appended to ``out_dir/hourly`` (file sink, exactly-once through
+    its own commit log), the counts of late lines are in ``out_dir/late_lines``.
     """
-    lines = landing_stream(spark, source_dir)
-    hourly, late_counts = hourly_stream_frames(lines, lateness_days)
-    q1 = (
-        hourly.writeStream.outputMode("append")
+    admitted, late = admitted_and_late(landing_stream(spark, source_dir), lateness_days)
+    hourly = (
+        hourly_values(closed_hours(admitted, lateness_days))
+        .writeStream.outputMode("append")
         .format("parquet")
         .option("path", f"{out_dir}/hourly")
         .option("checkpointLocation", f"{checkpoint_dir}/hourly")
@@ -164,33 +232,38 @@ def run_hourly(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_di
     def save_counts(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{out_dir}/late_lines/v-{batch_id:012d}")
 
-    q2 = (
-        late_counts.writeStream.outputMode("complete")
+    counts = (
+        late.groupBy(*SERIES)
+        .agg(F.count(F.lit(1)).alias("late_lines"))
+        .writeStream.outputMode("complete")
         .option("checkpointLocation", f"{checkpoint_dir}/late_lines")
         .foreachBatch(save_counts)
         .trigger(availableNow=True)
         .start()
     )
-    q1.awaitTermination()
-    q2.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/hourly")
+    hourly.awaitTermination()
+    counts.awaitTermination()
+    return spark.read.schema(HOURLY_SCHEMA).parquet(f"{out_dir}/hourly")
+
+
+def open_hours(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """The hours that still admit lines, as the stream's state holds them after its last run."""
+    state = spark.read.format("statestore").load(f"{checkpoint_dir}/hourly")
+    held = state.select("key.*", F.explode(F.arrays_zip("value.groupState.times", "value.groupState.readings")).alias("r"))
+    hour = F.date_trunc("hour", F.timestamp_micros("r.times")).alias("hour_utc")
+    hours = held.groupBy(*SERIES, hour).agg(
+        F.collect_list("r.times").alias("times"), F.collect_list("r.readings").alias("readings")
+    )
+    return hourly_values(hours)
 
 
 def late_line_counts(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """The latest count of lines dropped as too late, per series."""
-    versions = _committed_versions(spark, f"{out_dir}/late_lines")
+    versions = committed_folders(spark, f"{out_dir}/late_lines")
     return spark.read.parquet(versions[-1]) if versions else None
 
 
-def final_hourly(spark: SparkSession, source_dir: str, work_dir: str, lateness_days: int = 3) -> DataFrame:
-    """Hourly rows over everything landed so far.
-
-    Hours the stream has already appended are final. Hours still open (inside
-    the lateness bound at the end of the input) are computed with the same
-    admission and de-duplication rules over the landed files in batch.
-    """
-    appended = run_hourly(spark, source_dir, f"{work_dir}/out", f"{work_dir}/_checkpoint", lateness_days)
-    static_lines = parse_lines(spark.read.schema(RAW_SCHEMA).parquet(source_dir))
-    all_hours, _ = hourly_stream_frames(static_lines, lateness_days)
-    open_hours = all_hours.join(appended.select(*SERIES, "hour_utc"), [*SERIES, "hour_utc"], "left_anti")
-    return appended.unionByName(open_hours)
+def all_hourly(spark: SparkSession, source_dir: str, work_dir: str, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+    """Hourly rows over everything landed so far: the closed hours, and the open ones as they stand."""
+    closed = run_hourly(spark, source_dir, f"{work_dir}/out", f"{work_dir}/_checkpoint", lateness_days)
+    return closed.unionByName(open_hours(spark, f"{work_dir}/_checkpoint"))
