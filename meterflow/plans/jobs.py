@@ -675,13 +675,13 @@ def report_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """The store after the nightly refresh of every landing day, in order.
+    """The store after a refresh with all export batches that landed since the last one.
 
-    Computed in one set-based pass equal to running each night; the nightly
-    entry point for live use is :func:`meterflow.plans.refresh.refresh_all`.
+    With the ``root`` of an existing store, only batches after its last recorded
+    landing day are read; without one, a new store takes all of them.
     """
     st = open_store(spark, folder, root)
-    return refresh.replay_into_store(
+    return refresh.refresh(
         spark,
         st,
         _lines(spark, folder),

@@ -1,21 +1,33 @@
-"""Nightly refresh: resample what has landed so far and append it to the store.
-
-Each run covers one UTC landing day d: the hourly table is computed over all
-lines landed up to the end of d and loaded with first-write-wins, so an
-hour keeps the value computed on the first day it appeared. The last day
-processed and the run's line counts are recorded as a committed version in
-the store, so a stopped run is simply redone and a finished day is skipped.
-
-Every hourly rule (count, sum, min, max, value at the latest ts) can be
-merged from parts, so lines are parsed once into per-(series, hour, landing
-day) partial aggregates (hash aggregates over the lines); a nightly run merges the parts landed up to its day
-(a table ~180x smaller than the lines) instead of re-reading the raw lines.
+"""Nightly refresh: resample what has landed since the last run and append it to the store.
+
+A run covers the UTC landing days after the last one recorded, usually one. The
+stored hours are those that running every single night would give: an hour keeps
+the value computed from the lines present on the first night it appeared.
+
+Every hourly rule (count, sum, min, max, value at the latest ts) can be merged
+from parts. Each run parses only its own days' lines into parts per (series,
+hour, landing day), about 180 times fewer than the lines, and keeps them in the
+store beside a count of lines per series and day. What appears on a night follows
+from these:
+
+* A series is resampled from the night on which its lines reach ``min_rows``.
+* An hour with own readings appears on the first night with the series kept and
+  a valid line landed, and merges the parts that had landed by then.
+* An hour enters a building's spine on the first night any of its series has a
+  value there. Setpoints are carried to all hours of the spine: each takes the
+  latest own hour at or before it that had landed by the night it appears.
+
+A run reads parts only from the earliest month in which an hour can appear, and
+those of setpoints, which may be carried from further back. Runs are recorded
+after the load; one that stopped is redone and leaves the same store.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from bisect import bisect_right
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +37,15 @@ from meterflow.operators.store import ObservationStore, committed_folders
 from meterflow.sources.tables import broadcast_if_small
 
 SERIES = ["building_id", "signal"]
+MIN_ROWS = 20
+PART_SCHEMA = (
+    "building_id string, signal string, hour_utc timestamp, landed_day date, n_lines bigint, n bigint, v_sum double, "
+    "v_min double, v_max double, v_last_struct struct<ts:timestamp,value:double>, n_rejected bigint, "
+    "night date, carried boolean, month string"
+)
+DAY_SCHEMA = (
+    "building_id string, signal string, landed_day date, n_lines bigint, n bigint, n_rejected bigint, first_month string, night date"
+)
 
 
 def landed_partials(lines: DataFrame, last_names: DataFrame | None = None) -> DataFrame:
@@ -70,180 +91,161 @@ def landed_partials(lines: DataFrame, last_names: DataFrame | None = None) -> Da
     )
 
 
-def hours_as_of(partials: DataFrame, day: dt.date) -> DataFrame:
-    """The hour aggregate of all lines landed up to the end of ``day``."""
-    return (
-        partials.filter(F.col("landed_day") <= F.lit(day))
-        .groupBy(*SERIES, "hour_utc")
-        .agg(
-            F.sum("n_lines").alias("n_lines"),
-            F.sum("n").alias("n"),
-            F.sum("v_sum").alias("v_sum"),
-            F.min("v_min").alias("v_min"),
-            F.max("v_max").alias("v_max"),
-            F.max("v_last_struct")["value"].alias("v_last"),
-        )
-    )
-
-
-def last_processed_day(spark: SparkSession, root: str) -> dt.date | None:
-    versions = committed_folders(spark, f"{root}/refresh_runs")
-    if not versions:
-        return None
-    return spark.read.parquet(versions[-1]).agg(F.max("day")).first()[0]
+def recorded_nights(spark: SparkSession, root: str) -> list[str]:
+    """The last landing day of each finished run, as text, oldest first."""
+    return [v.rsplit("=", 1)[-1] for v in committed_folders(spark, f"{root}/refresh_runs")]
 
 
-def refresh_day(spark: SparkSession, st: ObservationStore, partials: DataFrame, rules: DataFrame,
-                buildings: DataFrame, tenants: DataFrame | None, day: dt.date) -> None:
-    """One nightly run for landing day ``day``."""
-    hours = hours_as_of(partials, day)
-    names = cat.name_rules(hours.select("signal").distinct(), rules)
-    sh = resample.series_hours(hours, rules, names).checkpoint(eager=True)
-    hourly = resample.forward_fill(resample.resample_values(sh))
-    st.load(hourly, buildings, names, tenants)
-    record_runs(spark, st, partials.filter(F.col("landed_day") == F.lit(day)), day)
+def _stored(spark: SparkSession, root: str, table: str, schema: str, nights: list[str]) -> DataFrame:
+    """Rows that the runs of ``nights`` have written to a table of the store."""
+    folders = [f"{root}/{table}/night={night}" for night in nights]
+    return spark.read.schema(schema).option("basePath", f"{root}/{table}").parquet(*folders)
 
 
-def record_runs(spark: SparkSession, st: ObservationStore, partials: DataFrame, last: dt.date) -> None:
-    """Record the line counts of the landing days in ``partials``, the latest of which is ``last``.
-
-    Written after the load, so a stopped run is redone. A folder that a stopped
-    run left half-written is replaced.
-    """
-    log = partials.groupBy(F.col("landed_day").alias("day")).agg(
-        F.sum("n_lines").alias("new_lines"),
-        F.sum("n").alias("kept_lines"),
-        F.sum("n_rejected").alias("rejected_lines"),
-    )
-    target = f"{st.root}/refresh_runs/v-{last.isoformat()}"
-    prior = [v for v in committed_folders(spark, f"{st.root}/refresh_runs") if v.rsplit("/", 1)[-1] < f"v-{last.isoformat()}"]
-    if prior:
-        held = spark.read.parquet(prior[-1])
-        log = held.join(log, "day", "left_anti").unionByName(log)
-    log.write.mode("overwrite").parquet(target)
+def _write_parts(lines: DataFrame, names: DataFrame, root: str, night: str) -> None:
+    """Parse lines into hour parts and counts per series and day, and write both under ``night``."""
+    last_names = names.filter(F.col("rule") == "last").select("signal")
+    parts = landed_partials(lines, last_names)
+    marks = broadcast_if_small(last_names.distinct().withColumn("carried", F.lit(True)))
+    marked = parts.join(marks, "signal", "left").withColumn("carried", F.coalesce("carried", F.lit(False)))
+    monthly = marked.withColumn("month", F.date_format("hour_utc", "yyyy-MM"))
+    path = f"{root}/hour_parts/night={night}"
+    spread = monthly.repartition("carried", "month", "building_id", "signal")
+    spread.write.mode("overwrite").partitionBy("carried", "month").parquet(path)
+    days = _stored(lines.sparkSession, root, "hour_parts", PART_SCHEMA, [night]).groupBy(*SERIES, "landed_day")
+    days.agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("n").alias("n"),
+        F.sum("n_rejected").alias("n_rejected"),
+        F.min(F.when(F.col("n") > 0, F.col("month"))).alias("first_month"),
+    ).write.mode("overwrite").parquet(f"{root}/series_days/night={night}")
 
 
-def refresh_all(spark: SparkSession, st: ObservationStore, lines: DataFrame, rules: DataFrame,
-                buildings: DataFrame, tenants: DataFrame | None = None) -> DataFrame:
-    """Run every landing day after the last recorded one, in order.
+def carry_forward(hours: pd.DataFrame) -> pd.DataFrame:
+    """For each spine hour of one setpoint series, the night it appears and the own hour it takes its value from.
 
-    Returns the store's observations after the last run.
+    Columns hour_utc, landed (day on which the hour's first own value landed, or
+    null), spine (day on which the hour entered the spine, or null) and keep
+    (first day on which the series is kept); days are numbers. One sweep in hour
+    order keeps those own hours that no later one has overtaken by landing
+    sooner. Their landing days rise, so the latest one known on a night is found
+    by bisection.
     """
-    names = cat.name_rules(lines.select("signal").distinct(), rules)
-    partials = landed_partials(lines, names.filter(F.col("rule") == "last")).checkpoint(eager=True)
-    days = [r[0] for r in partials.select("landed_day").distinct().orderBy("landed_day").collect()]
-    done = last_processed_day(spark, st.root)
-    for day in days:
-        if done is not None and day <= done:
-            continue
-        refresh_day(spark, st, partials, rules, buildings, tenants, day)
-    return st.observations()
-
-
-def first_write_values(partials: DataFrame, rules: DataFrame, min_rows: int = 20) -> DataFrame:
-    """The hourly values the nightly runs store, computed in one pass.
-
-    Running :func:`refresh_day` for every landing day keeps, for each
-    (series, hour), the value of the first night on which it appeared. That
-    night and that value follow from the partial aggregates directly:
-
-    * a series is resampled from the first day its raw lines reach
-      ``min_rows`` (``keep_day``);
-    * an own hourly value appears on ``max(keep_day, first landing day of a
-      valid line in that hour)`` and is merged from the parts landed by then;
-    * an hour enters a building's spine on the first day any kept series
-      has an own value there;
-    * a carried setpoint hour appears once the series is kept, the hour is in
-      the spine, and some own value at or before it has landed; it carries the
-      latest own hour visible on that day (found with a window for the usual
-      case and a join on the few hours whose preceding value landed late).
-
-    Returns building_id, signal, hour_utc, value.
+    hours = hours.sort_values("hour_utc")
+    landed_days: list[float] = []
+    own_hours: list[pd.Timestamp] = []
+    found = []
+    for hour, landed, spine, keep in zip(hours["hour_utc"], hours["landed"], hours["spine"], hours["keep"]):
+        if landed == landed and landed is not None:
+            while landed_days and landed_days[-1] >= landed:
+                landed_days.pop(), own_hours.pop()
+            landed_days.append(landed), own_hours.append(hour)
+        if spine == spine and spine is not None and landed_days:
+            night = max(keep, spine, landed_days[0])
+            found.append((hour, int(night), own_hours[bisect_right(landed_days, night) - 1]))
+    return pd.DataFrame(found, columns=["hour_utc", "night", "source_hour"])
+
+
+def appearing_values(parts: DataFrame, days: DataFrame, names: DataFrame, done: dt.date | None,
+                     min_rows: int = MIN_ROWS) -> DataFrame:
+    """The hourly values that appear on nights after ``done`` (all if None): building_id, signal, hour_utc, value.
+
+    ``parts`` and ``days`` are the stored hour parts and series counts of all
+    landing days so far.
     """
-    names = cat.name_rules(partials.select("signal").distinct(), rules).filter(~F.col("dropped"))
-    p = partials.join(names.select("signal", "rule"), "signal")
-    per_day = p.groupBy(*SERIES, "landed_day").agg(F.sum("n_lines").alias("lines"))
-    cw = Window.partitionBy(*SERIES).orderBy("landed_day").rowsBetween(Window.unboundedPreceding, 0)
+    spark = parts.sparkSession
+    kept_names = broadcast_if_small(names.filter(~F.col("dropped")).select("signal", "rule"))
+    after = F.lit(done or dt.date(1900, 1, 1))
+    so_far = Window.partitionBy(*SERIES).orderBy("landed_day").rowsBetween(Window.unboundedPreceding, 0)
     keep = (
-        per_day.withColumn("cum", F.sum("lines").over(cw))
-        .filter(F.col("cum") >= min_rows)
+        days.withColumn("so_far", F.sum("n_lines").over(so_far))
+        .filter(F.col("so_far") >= min_rows)
         .groupBy(*SERIES)
         .agg(F.min("landed_day").alias("keep_day"))
+        .checkpoint()
     )
+    changed = (F.col("landed_day") > after) | (F.col("keep_day") > after)
+    earliest = days.join(keep, SERIES).filter(changed).agg(F.min("first_month")).first()[0]
+    if earliest is None:
+        return spark.createDataFrame([], "building_id string, signal string, hour_utc timestamp, value double")
+    parts = parts.filter(F.col("carried") | (F.col("month") >= earliest)).join(kept_names, "signal")
     own = (
-        p.filter(F.col("hour_utc").isNotNull() & (F.col("n") > 0))
-        .groupBy(*SERIES, "hour_utc", "rule")
-        .agg(F.min("landed_day").alias("g"))
+        parts.filter(F.col("hour_utc").isNotNull() & (F.col("n") > 0))
+        .groupBy(*SERIES, "hour_utc", "month", "rule")
+        .agg(F.min("landed_day").alias("landed"))
         .join(keep, SERIES)
-        .withColumn("appear", F.greatest("keep_day", "g"))
-    ).checkpoint(eager=True)
-    spine = own.groupBy("building_id", "hour_utc").agg(F.min("appear").alias("e"))
-
-    def merged_value(keys: DataFrame, hour_col: str) -> DataFrame:
-        parts = p.select(*SERIES, F.col("hour_utc").alias(hour_col), "landed_day", "n", "v_sum", "v_min",
-                         "v_max", "v_last_struct")
-        m = keys.join(parts, [*SERIES, hour_col]).filter(F.col("landed_day") <= F.col("d_star"))
-        agg = m.groupBy(*SERIES, "hour_utc", "rule").agg(
-            F.sum("n").alias("n"),
-            F.sum("v_sum").alias("v_sum"),
-            F.min("v_min").alias("v_min"),
-            F.max("v_max").alias("v_max"),
-            F.max("v_last_struct")["value"].alias("v_last"),
-        )
-        return agg.select(*SERIES, "hour_utc", resample.rule_value(F.col("rule")).alias("value"))
-
-    plain = own.filter(F.col("rule") != "last").select(
-        *SERIES, "hour_utc", "rule", F.col("appear").alias("d_star")
+        .withColumn("night", F.greatest("keep_day", "landed"))
+        .checkpoint()
     )
-    plain_values = merged_value(plain.withColumn("src_hour", F.col("hour_utc")), "src_hour")
-
-    lasts = own.filter(F.col("rule") == "last")
-    starts = lasts.groupBy(*SERIES).agg(F.min("hour_utc").alias("first_hour"), F.first("keep_day").alias("keep_day"))
-    grid = spine.join(starts, "building_id").filter(F.col("hour_utc") >= F.col("first_hour"))
-    tl = grid.join(lasts.select(*SERIES, "hour_utc", F.col("g").alias("own_g")), [*SERIES, "hour_utc"], "left")
-    tw = Window.partitionBy(*SERIES).orderBy("hour_utc").rowsBetween(Window.unboundedPreceding, 0)
-    tl = (
-        tl.withColumn("f", F.min("own_g").over(tw))
-        .withColumn("p1", F.last(F.when(F.col("own_g").isNotNull(), F.col("hour_utc")), ignorenulls=True).over(tw))
-        .withColumn("g_p1", F.last("own_g", ignorenulls=True).over(tw))
-        .withColumn("d_star", F.greatest("keep_day", "e", "f"))
+    read = own.filter((F.col("rule") != "last") & (F.col("night") > after))
+    read = read.select(*SERIES, "hour_utc", "night", F.col("hour_utc").alias("source_hour"))
+
+    spine = own.filter(F.col("month") >= earliest).groupBy("building_id", "hour_utc").agg(F.min("night").alias("spine"))
+    setpoints = own.filter(F.col("rule") == "last")
+    kept_from = setpoints.groupBy(*SERIES).agg(F.min("keep_day").alias("keep"))
+    timeline = spine.join(kept_from, "building_id").join(
+        setpoints.select(*SERIES, "hour_utc", "landed", "keep_day"), [*SERIES, "hour_utc"], "full"
     )
-    easy = tl.filter(F.col("g_p1") <= F.col("d_star")).select(*SERIES, "hour_utc", "d_star", F.col("p1").alias("src_hour"))
-    hard = tl.filter(F.col("g_p1") > F.col("d_star")).select(*SERIES, "hour_utc", "d_star")
-    cand = lasts.select(*SERIES, F.col("hour_utc").alias("h2"), F.col("g").alias("g2"))
-    resolved = (
-        hard.join(cand, SERIES)
-        .filter((F.col("h2") <= F.col("hour_utc")) & (F.col("g2") <= F.col("d_star")))
-        .groupBy(*SERIES, "hour_utc", "d_star")
-        .agg(F.max("h2").alias("src_hour"))
+    day = lambda c: F.unix_date(c).cast("double")
+    numbered = timeline.select(
+        *SERIES, "hour_utc", day("landed").alias("landed"), day("spine").alias("spine"),
+        day(F.coalesce("keep", "keep_day")).alias("keep"),
     )
-    carried = easy.unionByName(resolved).withColumn("rule", F.lit("last"))
-    last_values = merged_value(carried, "src_hour")
-    return plain_values.unionByName(last_values)
 
+    def carried_hours(key: tuple, hours: pd.DataFrame) -> pd.DataFrame:
+        return carry_forward(hours).assign(building_id=key[0], signal=key[1])
+
+    carried = numbered.groupBy(*SERIES).applyInPandas(
+        carried_hours, "hour_utc timestamp, night int, source_hour timestamp, building_id string, signal string"
+    )
+    carried = carried.withColumn("night", F.date_from_unix_date("night")).filter(F.col("night") > after)
+    keys = read.unionByName(carried.select(*read.columns))
+    sources = parts.select(
+        *SERIES, F.col("hour_utc").alias("source_hour"), "rule", "landed_day", "n", "v_sum", "v_min", "v_max", "v_last_struct"
+    )
+    merged = keys.join(sources, [*SERIES, "source_hour"]).filter(F.col("landed_day") <= F.col("night"))
+    values = merged.groupBy(*SERIES, "hour_utc", "rule").agg(
+        F.sum("n").alias("n"),
+        F.sum("v_sum").alias("v_sum"),
+        F.min("v_min").alias("v_min"),
+        F.max("v_max").alias("v_max"),
+        F.max("v_last_struct")["value"].alias("v_last"),
+    )
+    return values.select(*SERIES, "hour_utc", resample.rule_value(F.col("rule")).alias("value"))
 
-def replay_into_store(spark: SparkSession, st: ObservationStore, lines: DataFrame, rules: DataFrame,
-                      buildings: DataFrame, tenants: DataFrame | None = None,
-                      names: DataFrame | None = None) -> DataFrame:
-    """The store after running every landing day, from one set-based pass.
 
-    Registers the datapoints, appends the first-write values and records every
-    landing day as processed; keys stored before are kept as they are. Equivalent to :func:`refresh_all` on a store
-    that has not run yet. ``names`` (name-level rules of the lines' signals)
-    may be passed when cheaper to get than from ``lines``.
+def refresh(spark: SparkSession, st: ObservationStore, lines: DataFrame, rules: DataFrame,
+            buildings: DataFrame, tenants: DataFrame | None = None, names: DataFrame | None = None) -> DataFrame:
+    """Bring the store up to the last landing day of ``lines``; returns its observations.
+
+    ``lines`` are the parsed lines of the landing table, of which only those
+    landed after the last recorded day are read. Several missed nights are made
+    up for in one run. ``names`` (name-level rules of all signals) may be passed
+    when cheaper to get than from the lines.
     """
+    nights = recorded_nights(spark, st.root)
+    done = dt.date.fromisoformat(nights[-1]) if nights else None
+    new = lines if done is None else lines.filter(F.col("landed_at") >= F.lit(dt.datetime.combine(done, dt.time()) + dt.timedelta(days=1)))
+    last = new.agg(F.max(F.to_date("landed_at"))).first()[0]
+    if last is None:
+        return st.observations()
+    night = last.isoformat()
+    new_names = names if names is not None else cat.name_rules(new.select("signal").distinct(), rules)
+    _write_parts(new, new_names, st.root, night)
+    parts = _stored(spark, st.root, "hour_parts", PART_SCHEMA, [*nights, night])
+    days = _stored(spark, st.root, "series_days", DAY_SCHEMA, [*nights, night])
     if names is None:
-        names = cat.name_rules(lines.select("signal").distinct(), rules)
-    partials = landed_partials(lines, names.filter(F.col("rule") == "last")).checkpoint(eager=True)
-    values = first_write_values(partials, rules)
-    loaded = st.load(values, buildings, names, tenants)
-    last = partials.agg(F.max("landed_day")).first()[0]
-    if last is not None:
-        record_runs(spark, st, partials, last)
+        names = cat.name_rules(days.select("signal").distinct(), rules)
+    loaded = st.load(appearing_values(parts, days, names, done), buildings, names, tenants)
+    counts = days.filter(F.col("night") == F.lit(last)).groupBy(F.col("landed_day").alias("day")).agg(
+        F.sum("n_lines").alias("new_lines"), F.sum("n").alias("kept_lines"), F.sum("n_rejected").alias("rejected_lines")
+    )
+    # Written last: a run that stops before this is not recorded and will be redone.
+    counts.write.mode("overwrite").parquet(f"{st.root}/refresh_runs/night={night}")
     return loaded
 
 
 def refresh_runs(spark: SparkSession, root: str) -> DataFrame | None:
-    """Per-run counts of new, kept and rejected lines."""
-    versions = committed_folders(spark, f"{root}/refresh_runs")
-    return spark.read.parquet(versions[-1]) if versions else None
+    """Per landing day, the counts of new, kept and rejected lines."""
+    folders = committed_folders(spark, f"{root}/refresh_runs")
+    return spark.read.parquet(*folders) if folders else None

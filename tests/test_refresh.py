@@ -1,12 +1,18 @@
-"""The one-pass replay equals running the nightly refresh day by day."""
+"""The incremental refresh gives the store that recomputing everything each night would give."""
 
 from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from unittest import mock
+
+import numpy as np
+import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from helpers import iso, raw_lines, rules
-from meterflow.operators import ingest
+from meterflow.operators import catalog, ingest, resample
 from meterflow.operators.store import ObservationStore, OBS_SCHEMA
 from meterflow.plans import refresh
 from meterflow.session import prepare
@@ -48,36 +54,73 @@ def _new_store(spark):
     return ObservationStore(spark, root, base_datapoints=dps, base_observations=obs), buildings
 
 
-def test_replay_equals_nightly_loop(spark):
+@pytest.fixture(scope="module")
+def expected(spark):
+    """The store after computing the whole hourly table anew each night."""
     prepare(spark)
-    lines = ingest.parse_lines(_lines(spark))
-    r = rules(spark)
-    nightly, b = _new_store(spark)
-    looped = sorted(refresh.refresh_all(spark, nightly, lines, r, b).collect())
-    once, b2 = _new_store(spark)
-    replayed = sorted(refresh.replay_into_store(spark, once, lines, r, b2).collect())
-    assert len(looped) > 10
-    assert replayed == looped
-    # resuming after the last recorded day adds nothing
-    again = sorted(refresh.refresh_all(spark, nightly, lines, r, b).collect())
-    assert again == looped
+    lines, r = ingest.parse_lines(_lines(spark)), rules(spark)
+    store, buildings = _new_store(spark)
+    names = catalog.name_rules(lines.select("signal").distinct(), r)
+    for (day,) in lines.select(F.to_date("landed_at")).distinct().orderBy(1).collect():
+        landed = lines.where(F.to_date("landed_at") <= F.lit(day))
+        hours = resample.series_hours(resample.hour_aggregate(landed), r, names)
+        store.load(resample.forward_fill(resample.resample_values(hours)), buildings, names)
+    return sorted(store.observations().collect())
+
+
+def test_refresh_equals_recomputing_every_night(spark, expected):
+    prepare(spark)
+    lines, r = ingest.parse_lines(_lines(spark)), rules(spark)
+    assert len(expected) > 40
+
+    # One run for all days gives the same store and record as several.
+    once, buildings = _new_store(spark)
+    assert sorted(refresh.refresh(spark, once, lines, r, buildings).collect()) == expected
+    nightly, _ = _new_store(spark)
+    for day in (2, 4, 5):
+        landed = lines.where(F.col("landed_at") < F.lit(dt.datetime(2024, 1, day + 1)))
+        refresh.refresh(spark, nightly, landed, r, buildings)
+    assert sorted(refresh.refresh(spark, nightly, lines, r, buildings).collect()) == expected
     runs = refresh.refresh_runs(spark, nightly.root).orderBy("day").collect()
     assert sum(x.new_lines for x in runs) == lines.count()
-    # the replay leaves the same record, so a following nightly run adds nothing
     assert refresh.refresh_runs(spark, once.root).orderBy("day").collect() == runs
-    assert refresh.last_processed_day(spark, once.root) == runs[-1].day
-    assert sorted(refresh.refresh_all(spark, once, lines, r, b2).collect()) == replayed
 
 
-def test_run_stopped_while_recording_restarts(spark):
+def test_a_night_reads_only_new_lines(spark, expected):
     prepare(spark)
-    lines = ingest.parse_lines(_lines(spark)).where("landed_at < '2024-01-03'")
-    stopped, b = _new_store(spark)
-    whole, b2 = _new_store(spark)
-    # a stopped write leaves a folder without the marker of success
-    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        f"{stopped.root}/refresh_runs/v-2024-01-02"
-    )
-    found = refresh.refresh_all(spark, stopped, lines, rules(spark), b).collect()
-    assert sorted(found) == sorted(refresh.refresh_all(spark, whole, lines, rules(spark), b2).collect())
-    assert [str(r.day) for r in refresh.refresh_runs(spark, stopped.root).collect()] == ["2024-01-02"]
+    lines, r = ingest.parse_lines(_lines(spark)), rules(spark)
+    store, buildings = _new_store(spark)
+    refresh.refresh(spark, store, lines.where("landed_at < '2024-01-04'"), r, buildings)
+    # Any look at the value of an older line would fail.
+    old = F.col("landed_at") < "2024-01-04"
+    guarded = lines.withColumn("value", F.when(old, F.raise_error(F.lit("old line")).cast("double")).otherwise(F.col("value")))
+    found = sorted(refresh.refresh(spark, store, guarded, r, buildings).collect())
+    assert found == expected
+
+
+def test_stopped_run_is_redone(spark, expected):
+    prepare(spark)
+    lines, r = ingest.parse_lines(_lines(spark)), rules(spark)
+    store, buildings = _new_store(spark)
+    refresh.refresh(spark, store, lines.where("landed_at < '2024-01-03'"), r, buildings)
+    # Stop a run after its parts are written and its values loaded, before it is recorded.
+    some = lines.where("landed_at < '2024-01-05'")
+    with pytest.raises(RuntimeError), mock.patch.object(ObservationStore, "load", side_effect=RuntimeError):
+        refresh.refresh(spark, store, some, r, buildings)
+    assert refresh.recorded_nights(spark, store.root) == ["2024-01-02"]
+    assert sorted(refresh.refresh(spark, store, lines, r, buildings).collect()) == expected
+
+
+def test_carried_hours_match_a_search_of_all_hours():
+    draw = np.random.default_rng(3)
+    hours = pd.DataFrame({"hour_utc": draw.permutation(200), "keep": 4.0})
+    hours["landed"] = np.where(draw.random(200) < 0.4, hours["hour_utc"] // 24 + draw.geometric(0.4, 200), np.nan)
+    hours["spine"] = np.where(draw.random(200) < 0.9, hours["hour_utc"] // 24 + draw.geometric(0.6, 200), np.nan)
+    own = hours.dropna(subset="landed")
+    expected = []
+    for row in hours.dropna(subset="spine").sort_values("hour_utc").itertuples():
+        before = own[own["hour_utc"] <= row.hour_utc]
+        if len(before):
+            night = max(4, row.spine, before["landed"].min())
+            expected.append((row.hour_utc, night, before[before["landed"] <= night]["hour_utc"].max()))
+    assert list(refresh.carry_forward(hours).itertuples(index=False, name=None)) == expected
