@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import json
 
+import pytest
+
 from meterflow.operators import catalog, ingest, store
 from meterflow.operators.sequence import first_by_name, global_rank
 from meterflow.sources import export, landing, messages
-from meterflow.sources.files import read_signal_files
+from meterflow.sources.files import landing_manifest, read_signal_files
 from tests.helpers import T0, raw_lines, rules
 
 HEADER = "Unnamed: 0;_time;_value;_field;_measurement\n"
@@ -25,6 +28,39 @@ def test_export_files_are_read_as_written(spark, tmp_path):
     assert found == [("Haus Süd", "_value", 'a\n"b";c', None, "ü"), ("Haus Süd", "_value", "t1", " 1,5 ", "m")]
 
 
+@pytest.mark.parametrize("block_bytes", [1, 7, 64, 10_000])
+def test_large_exports_are_split_between_records(spark, tmp_path, block_bytes):
+    # made-up lines with delimiters, quotes and line breaks inside fields
+    texts = ["1", 'a\nb', '"', "\n", 'x"\n"y', "ü;", "\r\n", "", "long " * 9]
+    site = tmp_path / "b"
+    site.mkdir()
+    with (site / "all.csv").open("w", encoding="utf-8-sig", newline="") as out:
+        lines = csv.writer(out, delimiter=";", lineterminator="\n")
+        lines.writerow(["", "_time", "_value", "_field", "_measurement"])
+        lines.writerows(["", f"t{k}", text, "value", "m"] for k, text in enumerate(texts))
+    # a quote without its partner keeps the file in one piece
+    (site / "odd.csv").write_text(HEADER + ';t1;5";value;m\n;t2;6;value;m\n')
+    found = read_signal_files(spark, str(tmp_path), block_bytes)
+    rows = {(r.signal, r.time_text): r.value_text for r in found.collect()}
+    assert rows == {("all", f"t{k}"): text or None for k, text in enumerate(texts)} | {("odd", "t1"): '5"', ("odd", "t2"): "6"}
+    assert found.count() == len(rows)
+
+
+def test_manifest_lists_every_file(spark, tmp_path):
+    names = ["top", "b ü/x%20/_value.csv", "b ü/x%20/.hidden", "b ü/deep/er/empty.CSV", "c/no extension"]
+    for size, name in enumerate(names):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"\xff\n" * size * 2000)
+    (tmp_path / "folder.csv").mkdir()
+    found = {r.path: r for r in landing_manifest(spark, str(tmp_path)).collect()}
+    assert sorted(found) == sorted(names)
+    for size, name in enumerate(names):
+        row = found[name]
+        assert (row.file_name, row.size_bytes) == (name.split("/")[-1], size * 4000)
+        assert bytes(row.head) == (b"\xff\n" * size * 2000)[:6144]
+        assert row.modified_at.timestamp() == pytest.approx((tmp_path / name).stat().st_mtime, abs=1e-5)
+
+
 def test_messages_read_back_exactly(spark, tmp_path):
     t = dt.datetime(2024, 1, 1, 0, 0, 0, 7)
     rows = [('b"ü', "PV_total", t, 0.1), ('b"ü', "PV_total", t, 0.1), ('b"ü', "PV_total", T0, -1e-12), ("b", "hp", t, 1.0)]
