@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meterflow.operators.sequence import global_rank
 
 DEMAND = "real_P_Verbrauch_Haus"
+OUTDOOR = "real_T_Aussen"
 # Hours without any shortfall that count beside those observed, so that a few readings move a forecast little.
 DAMPING_HOURS = 24
 
@@ -101,3 +102,45 @@ def load_forecast_backtest(hourly: DataFrame, first_day: str = "2024-01-01", min
         "naive",
         (F.col("pattern") + F.coalesce("drift", F.lit(0.0))).alias("forecast"),
     )
+
+
+def weather_adjusted_load(
+    readings: DataFrame,
+    demand: str = DEMAND,
+    outdoor: str = OUTDOOR,
+    baseline_from: str = "2023-10-01",
+    baseline_to: str = "2023-12-31",
+    min_days: int = 10,
+) -> DataFrame:
+    """Each building's daily load against what outdoor temperature and kind of day explain.
+
+    Weekdays and weekends have a least-squares line each of daily load against
+    daily temperature, fitted to the baseline period. Days count whose load and
+    temperature are both known, as means over their hours. ``alert`` marks days
+    with an excess of more than three standard deviations of the baseline. There
+    is no expectation where fewer than ``min_days`` baseline days exist, or all
+    had the same temperature.
+    """
+    hour = readings.filter(F.col("signal").isin(demand, outdoor)).groupBy(
+        "building_id", "signal", F.date_trunc("hour", "ts").alias("hour_utc")
+    )
+    hours = hour.agg(F.avg("value").alias("value"))
+    mean_of = lambda signal: F.avg(F.when(F.col("signal") == signal, F.col("value")))
+    days = hours.groupBy("building_id", F.to_date("hour_utc").alias("day")).agg(
+        mean_of(demand).alias("load_kw"), mean_of(outdoor).alias("temp_mean")
+    )
+    in_baseline = F.col("day").between(F.lit(baseline_from).cast("date"), F.lit(baseline_to).cast("date"))
+    known = (
+        days.dropna()
+        .withColumn("weekend", F.dayofweek("day").isin(1, 7))
+        .withColumn("_temp", F.when(in_baseline, F.col("temp_mean")))
+    )
+    alike = Window.partitionBy("building_id", "weekend")
+    fitted = (F.count("_temp").over(alike) >= min_days) & (F.min("_temp").over(alike) < F.max("_temp").over(alike))
+    slope = F.regr_slope("load_kw", "_temp").over(alike)
+    intercept = F.regr_intercept("load_kw", "_temp").over(alike)
+    expected = known.withColumn("expected_kw", F.when(fitted, intercept + slope * F.col("temp_mean")))
+    judged = expected.withColumn("excess_kw", F.col("load_kw") - F.col("expected_kw"))
+    usual = F.stddev_samp(F.when(F.col("_temp").isNotNull(), F.col("excess_kw"))).over(alike)
+    alert = (F.col("excess_kw") > 0.001) & (F.col("excess_kw") > 3 * usual)
+    return judged.withColumn("alert", alert).drop("_temp")

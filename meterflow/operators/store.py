@@ -87,6 +87,11 @@ def committed_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
+REPAIR_SCHEMA = (
+    "ts timestamp, dp_hash string, value double, quality smallint, old_value double, old_quality smallint, repair string"
+)
+
+
 def _utc_month(epoch_us: int) -> str:
     """The 'yyyy-MM' label of the UTC month holding an epoch-microsecond time."""
     return (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=epoch_us)).strftime("%Y-%m")
@@ -164,7 +169,31 @@ class ObservationStore:
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        return out
+        corrections = self.corrections()
+        if corrections is None:
+            return out
+        if in_range is not None:
+            corrections = corrections.filter(in_range)
+        newest = corrections.groupBy("ts", "dp_hash").agg(F.max_by(F.struct("value", "quality"), "repair").alias("newest"))
+        kept = out.join(newest, ["ts", "dp_hash"], "left_anti")
+        return kept.unionByName(newest.select("ts", "dp_hash", "newest.*"))
+
+    def corrections(self) -> DataFrame | None:
+        """Every corrected or added hour with its new value, and the old one if it had any; null without repairs."""
+        repairs = committed_folders(self.spark, f"{self.root}/repairs")
+        if not repairs:
+            return None
+        path = f"{self.root}/repairs"
+        return self.spark.read.schema(REPAIR_SCHEMA).option("basePath", path).parquet(*repairs)
+
+    def history(self) -> DataFrame:
+        """The value and quality that each replaced hour had before its repair."""
+        corrections = self.corrections()
+        if corrections is None:
+            corrections = self.spark.createDataFrame([], REPAIR_SCHEMA)
+        return corrections.filter(F.col("old_quality").isNotNull()).select(
+            "ts", "dp_hash", F.col("old_value").alias("value"), F.col("old_quality").alias("quality"), "repair"
+        )
 
     # -- writing -----------------------------------------------------------
 
@@ -255,6 +284,26 @@ class ObservationStore:
         )
         return self.spark.read.schema(OBS_SCHEMA + ", month string").parquet(path).count()
 
+    def repair(self, fresh: DataFrame) -> DataFrame:
+        """Correct stored hours that differ from ``fresh`` and add missing ones; returns the store afterwards.
+
+        ``fresh`` are rows of :func:`hourly_observations`. Hours that it lacks
+        stay, since their readings may be gone. New and old values are written
+        together as one folder that becomes visible when complete, so a repair
+        that stops leaves nothing behind, and one that finds nothing to correct
+        writes nothing.
+        """
+        stored = self.observations()
+        wrong = store_reconciliation(fresh, stored).filter(F.col("status").isin("differs", "missing"))
+        old = stored.select("ts", "dp_hash", F.col("value").alias("old_value"), F.col("quality").alias("old_quality"))
+        rows = wrong.join(old, ["ts", "dp_hash"], "left").select(
+            "ts", "dp_hash", F.col("fresh_value").alias("value"), F.lit(0).cast("smallint").alias("quality"), "old_value", "old_quality"
+        )
+        rows = rows.checkpoint()
+        if not rows.isEmpty():
+            rows.write.parquet(f"{self.root}/repairs/repair={_stamp()}")
+        return self.observations()
+
     def load(self, hourly: DataFrame, buildings: DataFrame, names: DataFrame,
              tenants: DataFrame | None = None) -> DataFrame:
         """Register the hourly table's datapoints and append its values.

@@ -11,7 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators import catalog as cat
-from meterflow.operators import battery, energy, forecast, ingest, intervals, load, profile, resample, store
+from meterflow.operators import (
+    battery,
+    energy,
+    forecast,
+    incidents,
+    ingest,
+    intervals,
+    load,
+    profile,
+    quantiles,
+    resample,
+    store,
+)
 from meterflow.sources import export, landing, messages
 from meterflow.plans import refresh
 from meterflow.session import prepare, run_dir
@@ -332,6 +344,12 @@ def fleet_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return profile.fleet_quantiles(ingest.readings_of(lines), _names(spark, folder, lines))
 
 
+def quantile_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Monthly quantiles of every series, from daily summaries that are written to ``out`` first."""
+    path = out or run_dir(spark, "quantile_history")
+    return quantiles.monthly_quantiles(materialize(quantiles.daily_summaries(_lazy_readings(spark, folder)), path))
+
+
 # --------------------------------------------------------------------------
 # resampling
 # --------------------------------------------------------------------------
@@ -499,6 +517,10 @@ def load_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return load.load_forecast_backtest(materialize(hours, run_dir(spark, "hourly_load")))
 
 
+def weather_adjusted_load(spark: SparkSession, folder: str) -> DataFrame:
+    return load.weather_adjusted_load(_readings_of(spark, folder, DEMAND, OUTDOOR, table="archive_readings"))
+
+
 def operating_cycles(spark: SparkSession, folder: str) -> DataFrame:
     running = _lazy_readings(spark, folder).filter(intervals.is_device_run(F.col("signal")))
     return intervals.operating_cycles(running)
@@ -521,6 +543,19 @@ def control_chart_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return energy.control_chart_alerts(_hourly(spark, folder))
 
 
+def incident_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps of over six hours, stuck sensors and deviating hours, merged into incidents per device."""
+    lines = _parsed(spark, folder)
+    readings, names = ingest.readings_of(lines), _names(spark, folder, lines)
+    found = incidents.findings(
+        profile.gap_scan(readings, 6 * 3600.0),
+        profile.stuck_sensors(readings, names),
+        energy.control_chart_alerts(_hourly(spark, folder)),
+    )
+    devices = cat.classify_names(names.select("signal"), _rules(spark, folder)).select("signal", "device")
+    return incidents.incident_log(found, names.join(devices, "signal"))
+
+
 def heating_curve_residual(spark: SparkSession, folder: str) -> DataFrame:
     return energy.heating_curve_residual(_hourly(spark, folder))
 
@@ -578,6 +613,12 @@ def store_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return store.store_reconciliation(fresh, read_table(spark, folder, "observations"))
 
 
+def store_repair(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """The store after correcting the hours that late readings have changed; see ``ObservationStore.repair``."""
+    fresh = store.hourly_observations(_hourly(spark, folder), read_table(spark, folder, "buildings"))
+    return open_store(spark, folder, root).repair(fresh)
+
+
 def latest_observations(spark: SparkSession, folder: str) -> DataFrame:
     _, _, dp, obs = _store_tables(spark, folder)
     return store.latest_observations(dp, obs)
