@@ -507,6 +507,11 @@ def battery_cluster_divergence(spark: SparkSession, folder: str) -> DataFrame:
     return battery.battery_cluster_divergence(voltages)
 
 
+def battery_dispatch(spark: SparkSession, folder: str) -> DataFrame:
+    demand = _readings_of(spark, folder, DEMAND, table="archive_readings")
+    return battery.battery_dispatch(demand.union(_readings_of(spark, folder, intervals.HIGH_TARIFF)))
+
+
 def building_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     demand = _readings_of(spark, folder, DEMAND, table="archive_readings")
     return load.building_benchmark(demand, read_table(spark, folder, "buildings"))
