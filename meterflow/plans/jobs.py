@@ -28,7 +28,7 @@ from meterflow.sources import export, landing, messages
 from meterflow.plans import refresh
 from meterflow.session import prepare, run_dir
 from meterflow.functions.parse import file_names, signal_stem
-from meterflow.sources.tables import broadcast_if_small, materialize, read_table
+from meterflow.sources.tables import broadcast_if_small, computed_if_small, materialize, read_table
 
 # Signals that single-signal jobs read by default.
 DEMAND = "real_P_Verbrauch_Haus"
@@ -121,12 +121,12 @@ def _catalog(spark: SparkSession, folder: str) -> DataFrame:
 def _names(spark: SparkSession, folder: str, lines: DataFrame | None = None) -> DataFrame:
     """Name-level rules; from ``lines`` when given, else from the raw names.
 
-    Written once per job and broadcast after a check of its size, so that
+    Computed once per job and broadcast after a check of its size, so that
     readings and hour rows are never shuffled by their signal's name.
     """
     signals = lines if lines is not None else _series(spark, folder)
     names = cat.name_rules(signals.select("signal").distinct(), _rules(spark, folder))
-    return broadcast_if_small(materialize(names, run_dir(spark, "names")))
+    return computed_if_small(names)
 
 
 def _series_hours_plan(spark: SparkSession, folder: str) -> DataFrame:

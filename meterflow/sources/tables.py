@@ -34,6 +34,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return df
 
 
+def computed_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Compute a dimension once and mark it for broadcast, if it has at most ``max_rows`` rows.
+
+    One job both counts and fetches the rows. Beyond the bound the frame is
+    returned as is.
+    """
+    rows = df.limit(max_rows + 1).toArrow()
+    return F.broadcast(df.sparkSession.createDataFrame(rows)) if rows.num_rows <= max_rows else df
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet under ``path`` and return the table read back.
 
