@@ -23,10 +23,13 @@ SAMPLE_DOCUMENTS = 2_000
 UNDETERMINED = "und"
 VOCABULARY_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
-# Longer words are cut, so that their probabilities stay within double precision.
-LONGEST_WORD = 24
-# Words scored at a time, which bounds the memory of a task.
+# Longer runs of letters are no words of any language; they are scored in parts, which keeps them quick.
+LONGEST_WORD = 1_000
+# Words and letters scored at a time, which bounds the memory of a task.
 _WORDS_AT_ONCE = 1 << 14
+_LETTERS_AT_ONCE = 1 << 19
+# Probabilities are scaled up before they fall below double precision.
+_LEAST = 1e-100
 _SMOOTHING = 0.1
 _UNKNOWN = 1e-8
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -84,28 +87,32 @@ class PieceModel:
         sizes = np.fromiter(map(len, marked), dtype=np.int64, count=len(marked))
         for size in np.unique(sizes):
             same = np.flatnonzero(sizes == size)
-            for at in range(0, len(same), _WORDS_AT_ONCE):
-                rows = same[at : at + _WORDS_AT_ONCE]
+            step = min(_WORDS_AT_ONCE, max(1, _LETTERS_AT_ONCE // int(size)))
+            for at in range(0, len(same), step):
+                rows = same[at : at + step]
                 out[rows] = self._forward(_points([marked[r] for r in rows], int(size)))
         return out
 
     def _forward(self, points: np.ndarray) -> np.ndarray:
         n, size = points.shape
-        # reached[i]: probability of the first i characters, over all segmentations.
-        reached = [np.ones((n, len(self.languages)))] + [np.zeros((n, len(self.languages))) for _ in range(size)]
+        # reached[-k]: probability of the characters up to k - 1 places back, over all segmentations, times exp(-scale).
+        reached, scale = [np.ones((n, len(self.languages)))], np.zeros((n, len(self.languages)))
         rows, h = [], None
         for length in range(1, min(size, self.longest) + 1):
             h = _hashes(points, length, h)
             at = np.minimum(np.searchsorted(self.hashes, h), max(0, len(self.hashes) - 1))
             rows.append(np.where(self.hashes[at] == h, at, len(self.hashes)) if len(self.hashes) else at * 0)
         for end in range(1, size + 1):
-            for length in range(1, min(end, self.longest) + 1):
+            total = reached[-1] * np.maximum(self.probabilities[rows[0][:, end - 1]], _UNKNOWN)
+            for length in range(2, min(end, self.longest) + 1):
                 row = rows[length - 1][:, end - length]
-                if length == 1:
-                    reached[end] += reached[end - 1] * np.maximum(self.probabilities[row], _UNKNOWN)
-                elif (known := np.flatnonzero(row < len(self.hashes))).size:
-                    reached[end][known] += reached[end - length][known] * self.probabilities[row[known]]
-        return np.log(reached[size])
+                if (known := np.flatnonzero(row < len(self.hashes))).size:
+                    total[known] += reached[-length][known] * self.probabilities[row[known]]
+            reached = [*reached[-self.longest :], total]
+            if total.size and total.min() < _LEAST:
+                scale += np.log(total)
+                reached = [earlier / total for earlier in reached]
+        return np.log(reached[-1]) + scale
 
 
 class Identifier:
@@ -207,8 +214,12 @@ def language_of(documents: DataFrame, model: PieceModel) -> Column:
 
 
 def keep_identified(documents: DataFrame, model: PieceModel, least_score: float = 0.5) -> DataFrame:
-    """``documents`` whose language is found with at least ``least_score``, columns unchanged."""
+    """``documents`` whose language is found with at least ``least_score``; a missing ``lang`` is filled in.
+
+    All columns stay, and so does a language that is given. Null texts and texts
+    without a letter have no language, so their rows go. Repeated rows stay as
+    often as they occur, and an empty table stays empty.
+    """
     found = documents.withColumn("_language", language_of(documents, model))
-    return found.where((F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= least_score)).select(
-        *documents.columns
-    )
+    kept = found.where((F.col("_language.lang_pred") != UNDETERMINED) & (F.col("_language.score") >= least_score))
+    return kept.withColumn("lang", F.coalesce("lang", "_language.lang_pred")).select(*documents.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -35,6 +36,31 @@ def test_forward_sums_over_all_segmentations():
             assert got[row, col] == pytest.approx(math.log(want))
 
 
+@pytest.mark.parametrize("length", [25, 40, 999])
+def test_long_words_are_scored_whole(length):
+    pieces = ["▁", "a", "ab", "ba", "abab"]
+    model = li.PieceModel.from_counts(pieces, {"x": np.array([5, 1, 7, 2, 9]), "y": np.array([1, 1, 1, 1, 1])})
+    word = ("abbaüabab" * 200)[:length]
+    found = li.Identifier(model)
+    found.identify([word])
+    for col, counts in enumerate(([5, 1, 7, 2, 9], [1, 1, 1, 1, 1])):
+        share = {p: Fraction((n + li._SMOOTHING) / (sum(counts) + li._SMOOTHING * 5)) for p, n in zip(pieces, counts)}
+        reached = [Fraction(1)]
+        for end in range(1, length + 2):
+            cuts = [(k, ("▁" + word)[end - k : end]) for k in range(1, min(end, 4) + 1)]
+            reached.append(sum(reached[end - k] * share.get(c, Fraction(li._UNKNOWN) if k == 1 else 0) for k, c in cuts))
+        exact = math.log(reached[-1].numerator) - math.log(reached[-1].denominator)
+        assert found.scores[found.places[word], col] == pytest.approx(exact)
+
+
+def test_missing_languages_are_filled_in(spark, sf01):
+    documents = spark.read.parquet(f"{sf01}/documents.parquet")
+    model = li.learn(documents)
+    known = documents.where("length(text) > 500").limit(40).cache()
+    kept = li.keep_identified(known.withColumn("lang", F.when(F.col("doc_id") % 2 == 0, F.col("lang"))), model)
+    assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, known.collect()))
+
+
 def test_held_out_accuracy(spark, sf01):
     documents = spark.read.parquet(f"{sf01}/documents.parquet")
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
