@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: int) -> DataFrame:
-    """Columns text and label (int) of about ``rows`` labelled documents.
+    """Columns doc_id, text and label (int) of about ``rows`` labelled documents.
 
     ``labels`` has doc_id and the column ``label``; null labels are ignored, and
     an id that has several labels takes the largest. The ids are drawn by hash
@@ -22,4 +22,4 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, rows: i
     joined = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
         F.broadcast(chosen), F.col("doc_id") == F.col("_id")
     )
-    return joined.select("text", F.col("_label").alias("label"))
+    return joined.select("doc_id", "text", F.col("_label").alias("label"))

@@ -6,6 +6,10 @@ the most similar examples by exact cosine vote on its score, near ones with more
 weight, and are returned as evidence. The index holds, per term, the examples
 that have it, in blocks with the highest weight in each. Blocks whose bound
 cannot reach the best examples found so far are skipped without loss.
+
+Texts without any of these terms are compared over all their words to the
+examples that have none either, so that copies of a toxic text are found
+whatever its words.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.sample import labelled_sample
+from meterflow.llm.wording import WordingIndex, document_frequencies, places_of, word_keys
 from meterflow.session import run_dir
 from meterflow.sources.tables import materialize
 
@@ -36,11 +41,15 @@ LEAST_RATIO = 20.0
 # the common words of a language in which more texts are toxic are surprising too.
 LEAST_LIFT = 3.0
 NEIGHBOURS = 15
+# Examples without telling terms count as neighbours from this cosine over all words. So many
+# distinct words are kept of them altogether; where there are more, the longest texts are left out.
+LEAST_COSINE = 0.5
+EXAMPLE_WORDS = 8_000_000
 TOXIC = 0.7
 
 _BLOCK = 64
 _WORD = re.compile(r"[^\W\d_]+")
-_FOUND = "struct<score:double,evidence:array<struct<example:bigint,similarity:double,toxic_share:double>>>"
+_FOUND = "struct<score:double,evidence:array<struct<doc_id:bigint,similarity:double,toxic_share:double>>>"
 
 
 def terms(text: str | None) -> list[str]:
@@ -104,30 +113,45 @@ class ExampleIndex:
 class ToxicityModel:
     """Terms with their inverse document frequencies, the examples, and the calibration of votes.
 
-    ``votes`` and ``scores`` are the steps of the calibration; ``base`` is the
-    score of texts that have none of the terms.
+    ``votes`` and ``scores`` are the steps of the calibration. ``ids`` are the
+    documents behind the vectors of ``index``. ``wording`` holds the examples
+    without any of the terms, with ``plain_ids`` and ``plain_labels``; ``base``
+    is their toxic share.
     """
 
     places: dict[str, int]
     idf: np.ndarray
     index: ExampleIndex
+    ids: np.ndarray
     votes: np.ndarray
     scores: np.ndarray
     base: float
+    wording: WordingIndex
+    plain_ids: np.ndarray
+    plain_labels: np.ndarray
 
     def score(self, text: str | None) -> tuple[float, list[dict]]:
-        query = weighted(Counter(filter(self.places.__contains__, terms(text))), self.places, self.idf)
+        words = Counter(terms(text))
+        query = weighted(Counter({t: n for t, n in words.items() if t in self.places}), self.places, self.idf)
         if not query:
-            return self.base, []
+            return self._score_wording(words)
         near, cosines = self.index.nearest(query, NEIGHBOURS)
         if not len(near):
             return self.base, []
         share = self.index.positives[near] / self.index.counts[near]
         score = float(np.interp(vote(self.index, near, cosines), self.votes, self.scores))
-        return score, [
-            {"example": int(self.index.order[e]), "similarity": float(c), "toxic_share": float(s)}
-            for e, c, s in zip(near, cosines, share)
-        ]
+        return score, _evidence(self.ids[self.index.order[near]], cosines, share)
+
+    def _score_wording(self, words: Counter) -> tuple[float, list[dict]]:
+        """The toxic share of similar examples by inverse distance, with the base rate as one distant neighbour."""
+        near, cosines = self.wording.nearest(words, NEIGHBOURS)
+        weight = 1 / (1.05 - cosines)
+        labels = self.plain_labels[near]
+        return float((weight @ labels + self.base) / (weight.sum() + 1)), _evidence(self.plain_ids[near], cosines, labels)
+
+
+def _evidence(ids: np.ndarray, cosines: np.ndarray, shares: np.ndarray) -> list[dict]:
+    return [{"doc_id": int(i), "similarity": float(c), "toxic_share": float(s)} for i, c, s in zip(ids, cosines, shares)]
 
 
 def weighted(counts: Counter, places: dict[str, int], idf: np.ndarray) -> dict[int, float]:
@@ -183,23 +207,6 @@ def telling_terms(examples: DataFrame, limit: int = MAX_TERMS) -> list[str]:
     return sorted(term for _, term in best)
 
 
-def document_frequencies(documents: DataFrame, vocabulary: list[str]) -> tuple[int, np.ndarray]:
-    """Number of all documents, and of those that have each term."""
-    wanted = frozenset(vocabulary)
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter = Counter()
-        for batch in batches:
-            seen[None] += len(batch)
-            for text in batch["text"]:
-                seen.update(wanted.intersection(terms(text)))
-        yield pd.DataFrame({"term": list(seen), "n": list(seen.values())}, dtype=object)
-
-    counted = documents.select("text").mapInPandas(count, "term string, n bigint").groupBy("term").agg(F.sum("n").alias("n"))
-    found = {r.term: r.n for r in counted.collect()}
-    return found.get(None, 0), np.array([found.get(t, 0) for t in vocabulary], dtype=float)
-
-
 def learn(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> ToxicityModel:
     """Learn from about ``sample`` documents whose toxicity (0 or 1) ``labels`` gives.
 
@@ -211,34 +218,61 @@ def learn(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENT
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words = [terms(t) for t in batch["text"]]
-            found = zip(map(copy_key, words), map(sorted, map(set, words)), batch["text"], batch["label"])
-            yield pd.DataFrame(found, columns=["copies", "words", "text", "label"], dtype=object)
+            found = zip(map(copy_key, words), map(sorted, map(set, words)), batch["doc_id"], batch["text"], batch["label"])
+            yield pd.DataFrame(found, columns=["copies", "words", "doc_id", "text", "label"], dtype=object)
 
     rows = labelled_sample(documents, labels, "toxic", sample)
-    rows = rows.mapInPandas(split, "copies bigint, words array<string>, text string, label int")
+    rows = rows.mapInPandas(split, "copies bigint, words array<string>, doc_id bigint, text string, label int")
     examples = materialize(rows, run_dir(rows.sparkSession, "toxic-examples"))
-    first = examples.groupBy("copies", "label").agg(F.min_by("words", "text").alias("words"), F.min("text").alias("text"))
-    first = materialize(first, run_dir(rows.sparkSession, "toxic-distinct"))
+    first = examples.groupBy("copies", "label").agg(F.min(F.struct("text", "doc_id", "words")).alias("first"))
+    first = materialize(first.select("first.*", "label"), run_dir(rows.sparkSession, "toxic-distinct"))
     vocabulary = telling_terms(first)
-    n, frequency = document_frequencies(documents, vocabulary)
-    idf = 1 + np.log((1 + n) / (1 + frequency))
-    places = {t: k for k, t in enumerate(vocabulary)}
     wanted = frozenset(vocabulary)
 
     def known(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [sorted(filter(wanted.__contains__, terms(t))) for t in batch["text"]]
-            yield pd.DataFrame({"found": [" ".join(f) for f in found], "label": batch["label"]}, dtype=object)
+            found = [" ".join(sorted(filter(wanted.__contains__, terms(t)))) for t in batch["text"]]
+            yield pd.DataFrame({"found": found, "doc_id": batch["doc_id"], "label": batch["label"]}, dtype=object)
+
+    vectors = first.select("doc_id", "text", "label").mapInPandas(known, "found string, doc_id bigint, label int").groupBy("found")
+    vectors = vectors.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic"), F.min("doc_id").alias("doc_id"))
+    plain = _plain_examples(first, vocabulary)
+    keys = np.unique(np.concatenate([word_keys(vocabulary), *plain["words"]])).astype(np.uint64)
+    n, frequency = document_frequencies(documents, keys, terms)
+    idf = 1 + np.log((1 + n) / (1 + frequency))
+    wording = WordingIndex(list(zip(plain["words"], plain["counts"])), keys, idf, 1 + np.log((1 + n) / 2), LEAST_COSINE)
+    telling = idf[places_of(keys, word_keys(vocabulary))]
+    return _model(vectors.toPandas().sort_values("found"), {t: k for k, t in enumerate(vocabulary)}, telling, wording, plain)
 
-    vectors = first.select("text", "label").mapInPandas(known, "found string, label int")
-    vectors = vectors.groupBy("found").agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic")).toPandas().sort_values("found")
-    return _model(vectors, places, idf)
 
+def _plain_examples(examples: DataFrame, vocabulary: list[str], most: int = EXAMPLE_WORDS) -> pd.DataFrame:
+    """Examples with words but none of the ``vocabulary``: doc_id, label, and the hashes and numbers of their words."""
+    wanted = frozenset(vocabulary)
 
-def _model(examples: pd.DataFrame, places: dict[str, int], idf: np.ndarray) -> ToxicityModel:
-    """Index and calibrate examples: columns found (terms, with repeats), n and toxic."""
-    plain = examples[examples["found"] == ""]
-    base = float((plain["toxic"].sum() + 0.5) / (plain["n"].sum() + 1)) if len(examples) else 0.5
+    def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for row in batch.itertuples():
+                words = Counter(terms(row.text))
+                if words and wanted.isdisjoint(words):
+                    rows.append((row.doc_id, row.label, word_keys(words).view(np.int64), np.array(list(words.values()))))
+            yield pd.DataFrame(rows, columns=["doc_id", "label", "words", "counts"])
+
+    sizes = examples.select(F.size("words").alias("size")).groupBy("size").count().orderBy("size").toPandas()
+    fitting = sizes[(sizes["size"] * sizes["count"]).cumsum() <= most]["size"]
+    chosen = examples.where(F.size("words") <= int(fitting.max() if len(fitting) else 0)).select("doc_id", "text", "label")
+    found = chosen.mapInPandas(hashed, "doc_id bigint, label int, words array<bigint>, counts array<bigint>")
+    found = found.toPandas().sort_values(["doc_id", "label"], ignore_index=True)
+    found["words"] = [np.asarray(w, dtype=np.int64).view(np.uint64) for w in found["words"]]
+    return found
+
+
+def _model(
+    examples: pd.DataFrame, places: dict[str, int], idf: np.ndarray, wording: WordingIndex, plain: pd.DataFrame
+) -> ToxicityModel:
+    """Index and calibrate examples: columns found (terms, with repeats), n, toxic and doc_id."""
+    without = examples[examples["found"] == ""]
+    base = float((without["toxic"].sum() + 0.5) / (without["n"].sum() + 1)) if len(examples) else 0.5
     examples = examples[examples["found"] != ""]
     vectors = [weighted(Counter(found.split(" ")), places, idf) for found in examples["found"]]
     index = ExampleIndex(vectors, examples["n"].to_numpy(float), examples["toxic"].to_numpy(float), len(places))
@@ -250,14 +284,16 @@ def _model(examples: pd.DataFrame, places: dict[str, int], idf: np.ndarray) -> T
             labels.append(index.positives[place] / index.counts[place])
             weights.append(index.counts[place])
     steps, scores = rising_steps(np.array(votes), np.array(labels), np.array(weights))
-    return ToxicityModel(places, idf, index, steps, scores, base)
+    ids, plain_ids = examples["doc_id"].to_numpy(np.int64), plain["doc_id"].to_numpy(np.int64)
+    return ToxicityModel(places, idf, index, ids, steps, scores, base, wording, plain_ids, plain["label"].to_numpy(float))
 
 
 def toxicity_of(documents: DataFrame, model: ToxicityModel) -> Column:
     """A column (score, evidence) for the column text of ``documents``.
 
-    Texts without a known term, empty and null ones included, get the toxic
-    share of the examples without any, and no evidence.
+    Texts without a telling term are scored by the examples without any that are
+    like them as a whole. Where there are none, as for empty and null texts, they
+    get the toxic share of those examples, and no evidence.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
