@@ -31,11 +31,13 @@ from meterflow.llm.graph import (
     whole_tiles,
 )
 from meterflow.session import run_dir
-from meterflow.sources.tables import materialize
+from meterflow.sources.tables import broadcast_if_small, materialize
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 HASH_SEED = 42
+# Row numbers are sent to all executors up to this many, about 50 MB.
+BROADCAST_ROWS = 2_000_000
 # Bits of each segment, and reference fingerprints per segment.
 SEGMENTS = (13, 13, 13, 13, 12)
 REFERENCES = 16
@@ -174,12 +176,22 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, max_bits: i
 
 
 def without_near_duplicates(documents: DataFrame, size: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``documents`` with one document of each group of near-duplicates, columns unchanged.
+    """``documents`` with one row of each group of near-duplicates, columns unchanged.
 
-    The document with the least doc_id stays; documents without an id stay only
-    if theirs is a group without any. Ids must be unique for the group to keep
-    a single row.
+    The row with the least doc_id stays, one without an id only in a group that
+    has none; among repeated rows any one stays. Null and empty texts are one
+    group. Rows are numbered in a written copy, and only numbers are shuffled:
+    the texts are too only where more than ``BROADCAST_ROWS`` rows go.
     """
-    found = near_duplicates(documents, size, max_bits)
-    kept = found.where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    spark = documents.sparkSession
+    row = "_row"
+    while row in documents.columns:
+        row += "_"
+    numbered = materialize(documents.withColumn(row, F.monotonically_increasing_id()), run_dir(spark, "simhash-rows"))
+    found = near_duplicates(numbered.select(F.col(row).alias("doc_id"), "text"), size, max_bits)
+    found = materialize(found.select(F.col("doc_id").alias(row), "component_id"), run_dir(spark, "simhash-groups"))
+    best = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row))
+    named = found.join(numbered.select(row, "doc_id"), row)
+    kept = named.groupBy("component_id").agg(best.alias("best")).select(F.col("best")[row].alias(row))
+    dropped = materialize(found.select(row).join(kept, row, "left_anti"), run_dir(spark, "simhash-dropped"))
+    return numbered.join(broadcast_if_small(dropped, BROADCAST_ROWS), row, "left_anti").drop(row)

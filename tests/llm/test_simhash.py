@@ -56,6 +56,16 @@ def test_documents_match_all_pairs(spark):
     assert simhash.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_rows_with_null_and_repeated_ids_leave_one_copy(spark):
+    text, other, third = ("one two three four five", "six seven eight nine ten", "red green blue black white")
+    rows = [(1, text, 0), (None, text, 1), (None, other, 2), (None, other, 2), (7, third, 3), (7, third, 3), (9, None, 4), (8, "", 5)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, _row int")
+    kept = simhash.without_near_duplicates(frame)
+    assert kept.columns == frame.columns
+    assert sorted(r._row for r in kept.collect()) == [0, 2, 3, 5]
+    assert simhash.without_near_duplicates(frame.limit(0)).count() == 0
+
+
 def test_dense_groups_cut_into_tiles_lose_no_link(spark):
     rng = np.random.default_rng(2)
     centres = rng.integers(0, 2**63, 12, dtype=np.int64)
