@@ -19,10 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.session import run_dir
-from meterflow.sources.tables import materialize
+from meterflow.sources.tables import broadcast_if_small, materialize
 
 VERSION = "WARC/1.1\r\n"
 BREAK = "\r\n\r\n"
+# Repeated digests are sent to all executors up to this many, about 50 MB.
+BROADCAST_DIGESTS = 500_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _RECORD = (
@@ -56,19 +58,22 @@ def _header(name: str, value: Column) -> Column:
 def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
     """Columns page_id, uri, payload, digest and original (null for responses).
 
-    ``pages`` has page_id, uri and payload (text; null counts as empty). Only
-    digests and ids are grouped; a payload that a third of all pages share is
-    reduced to its least id by partial aggregates, and the join back to the
-    pages may be split where one digest is frequent. Payloads under
-    ``min_bytes`` are always responses. Rows without a page_id are revisits of
-    a page that has one, or else responses.
+    ``pages`` has page_id, uri and payload (text; null counts as empty). Digests
+    and ids are grouped first, reduced by partial aggregates, which leaves the
+    least id of each digest that occurs more than once. These few are sent to
+    the pages; payloads are shuffled only where there are more than
+    ``BROADCAST_DIGESTS``. Payloads under ``min_bytes`` are always responses.
+    Rows without a page_id are revisits of a page that has one, or else responses.
     """
     hashed = pages.select("page_id", "uri", F.coalesce("payload", F.lit("")).alias("payload")).withColumn(
         "digest", payload_digest(F.col("payload"))
     )
-    originals = hashed.where(F.octet_length("payload") >= min_bytes).groupBy("digest").agg(F.min("page_id").alias("first"))
-    repeated = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
-    return hashed.join(originals, "digest", "left").select("page_id", "uri", "payload", "digest", repeated.alias("original"))
+    grouped = hashed.where(F.octet_length("payload") >= min_bytes).groupBy("digest")
+    repeated = grouped.agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    repeated = materialize(repeated, run_dir(pages.sparkSession, "warc-repeated"))
+    original = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
+    resolved = hashed.join(broadcast_if_small(repeated, BROADCAST_DIGESTS), "digest", "left")
+    return resolved.select("page_id", "uri", "payload", "digest", original.alias("original"))
 
 
 def write_archives(resolved: DataFrame, path: str) -> None:
