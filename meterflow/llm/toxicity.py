@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.sample import labelled_sample
-from meterflow.llm.wording import WordingIndex, document_frequencies, places_of, word_keys
+from meterflow.llm.wording import WordingIndex, WordWeights, document_frequencies, places_of, word_keys
 from meterflow.session import run_dir
 from meterflow.sources.tables import materialize
 
@@ -237,33 +237,49 @@ def learn(documents: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUMENT
     vectors = first.select("doc_id", "text", "label").mapInPandas(known, "found string, doc_id bigint, label int").groupBy("found")
     vectors = vectors.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("toxic"), F.min("doc_id").alias("doc_id"))
     plain = _plain_examples(first, vocabulary)
-    keys = np.unique(np.concatenate([word_keys(vocabulary), *plain["words"]])).astype(np.uint64)
+    keys = np.unique(np.r_[word_keys(vocabulary), _distinct_keys(plain)])
     n, frequency = document_frequencies(documents, keys, terms)
-    idf = 1 + np.log((1 + n) / (1 + frequency))
-    wording = WordingIndex(list(zip(plain["words"], plain["counts"])), keys, idf, 1 + np.log((1 + n) / 2), LEAST_COSINE)
-    telling = idf[places_of(keys, word_keys(vocabulary))]
-    return _model(vectors.toPandas().sort_values("found"), {t: k for k, t in enumerate(vocabulary)}, telling, wording, plain)
+    known_words = WordWeights(keys, 1 + np.log((1 + n) / (1 + frequency)), 1 + np.log((1 + n) / 2))
+    telling = known_words.idf[places_of(keys, word_keys(vocabulary))]
+    found = _wording_vectors(plain, known_words)
+    wording = WordingIndex(list(zip(found.pop("words"), found.pop("weights"))), known_words, LEAST_COSINE)
+    return _model(vectors.toPandas().sort_values("found"), {t: k for k, t in enumerate(vocabulary)}, telling, wording, found)
+
+
+def _plain_examples(examples: DataFrame, vocabulary: list[str], most: int = EXAMPLE_WORDS) -> DataFrame:
+    """Examples with words but none of the ``vocabulary``, and at most ``most`` distinct words per text altogether."""
+    telling = F.array(*map(F.lit, vocabulary)).cast("array<string>")
+    plain = examples.where((F.size("words") > 0) & ~F.arrays_overlap("words", telling))
+    sizes = plain.groupBy(F.size("words").alias("size")).count().orderBy("size").toPandas()
+    fitting = sizes[(sizes["size"] * sizes["count"]).cumsum() <= most]["size"]
+    return plain.where(F.size("words") <= int(fitting.max() if len(fitting) else 0))
 
 
-def _plain_examples(examples: DataFrame, vocabulary: list[str], most: int = EXAMPLE_WORDS) -> pd.DataFrame:
-    """Examples with words but none of the ``vocabulary``: doc_id, label, and the hashes and numbers of their words."""
-    wanted = frozenset(vocabulary)
+def _distinct_keys(examples: DataFrame) -> np.ndarray:
+    """The hashes of all words of the examples."""
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for row in batch.itertuples():
-                words = Counter(terms(row.text))
-                if words and wanted.isdisjoint(words):
-                    rows.append((row.doc_id, row.label, word_keys(words).view(np.int64), np.array(list(words.values()))))
-            yield pd.DataFrame(rows, columns=["doc_id", "label", "words", "counts"])
-
-    sizes = examples.select(F.size("words").alias("size")).groupBy("size").count().orderBy("size").toPandas()
-    fitting = sizes[(sizes["size"] * sizes["count"]).cumsum() <= most]["size"]
-    chosen = examples.where(F.size("words") <= int(fitting.max() if len(fitting) else 0)).select("doc_id", "text", "label")
-    found = chosen.mapInPandas(hashed, "doc_id bigint, label int, words array<bigint>, counts array<bigint>")
-    found = found.toPandas().sort_values(["doc_id", "label"], ignore_index=True)
-    found["words"] = [np.asarray(w, dtype=np.int64).view(np.uint64) for w in found["words"]]
+            yield pd.DataFrame({"key": word_keys(batch["word"]).view(np.int64)})
+
+    words = examples.select(F.explode("words").alias("word")).distinct().mapInPandas(hashed, "key bigint")
+    return words.toPandas()["key"].to_numpy(np.int64).view(np.uint64)
+
+
+def _wording_vectors(examples: DataFrame, known: WordWeights) -> pd.DataFrame:
+    """Columns doc_id, label, words and weights (arrays) of the examples, in order of their ids."""
+
+    def weighed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            vectors = [known.vector(Counter(terms(text))) for text in batch["text"]]
+            packed = {"words": [at.tobytes() for at, _ in vectors], "weights": [w.tobytes() for _, w in vectors]}
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "label": batch["label"], **packed})
+
+    kind = "doc_id bigint, label int, words binary, weights binary"
+    found = examples.select("doc_id", "text", "label").mapInPandas(weighed, kind).toPandas()
+    found = found.sort_values(["doc_id", "label"], ignore_index=True)
+    found["words"] = [np.frombuffer(w, dtype=np.int32) for w in found["words"]]
+    found["weights"] = [np.frombuffer(w, dtype=np.float32) for w in found["weights"]]
     return found
 
 

@@ -9,7 +9,8 @@ discarded; the rest are compared over all their words. Nothing is lost.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -32,7 +33,9 @@ def places_of(keys: np.ndarray, found: np.ndarray) -> np.ndarray:
     return np.where(keys[at] == found, at, -1)
 
 
-def document_frequencies(documents: DataFrame, keys: np.ndarray, split) -> tuple[int, np.ndarray]:
+def document_frequencies(
+    documents: DataFrame, keys: np.ndarray, split: Callable[[str | None], list[str]]
+) -> tuple[int, np.ndarray]:
     """Number of all documents, and of those that have each word of the sorted ``keys``.
 
     ``split`` makes the words of a text; null and empty texts count as documents.
@@ -56,58 +59,59 @@ def document_frequencies(documents: DataFrame, keys: np.ndarray, split) -> tuple
     return int(counted.loc[counted["place"] < 0, "n"].sum()), frequency
 
 
-class WordingIndex:
-    """Examples as unit TF-IDF vectors over all their words.
+@dataclass
+class WordWeights:
+    """Inverse document frequencies of the words whose hashes are ``keys``, in order; any other word weighs ``rarest``."""
 
-    ``examples`` hold the hashes and numbers of the words of each text, ``keys``
-    all hashes in order, and ``idf`` their inverse document frequencies. A word
-    that no example has weighs ``rarest``.
-    """
+    keys: np.ndarray
+    idf: np.ndarray
+    rarest: float
+
+    def vector(self, words: Counter) -> tuple[np.ndarray, np.ndarray]:
+        """Places and weights of a text's known words, rarest first; the others only add to the length."""
+        at = places_of(self.keys, word_keys(words))
+        idf = np.where(at >= 0, self.idf[at] if len(self.idf) else 0.0, self.rarest)
+        weight = (1 + np.log(np.array(list(words.values()), dtype=float))) * idf
+        weight /= np.sqrt((weight**2).sum())
+        order = np.argsort(-idf, kind="stable")
+        order = order[at[order] >= 0]
+        return at[order].astype(np.int32), weight[order].astype(np.float32)
+
+
+class WordingIndex:
+    """Examples as unit TF-IDF vectors over all their words, made by :meth:`WordWeights.vector`."""
 
-    def __init__(self, examples: list[tuple[np.ndarray, np.ndarray]], keys: np.ndarray, idf: np.ndarray, rarest: float, least: float):
-        self.keys, self.idf, self.rarest, self.least = keys, idf, rarest, least
-        self.size = len(examples)
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], known: WordWeights, least: float):
+        self.known, self.least, self.size = known, least, len(vectors)
+        sizes = np.array([len(at) for at, _ in vectors], dtype=np.int64)
+        self.ends = np.r_[0, np.cumsum(sizes)]
+        self.words = np.concatenate([np.zeros(0, np.int32), *(at for at, _ in vectors)])
+        self.weights = np.concatenate([np.zeros(0, np.float32), *(w for _, w in vectors)])
         self.rest = np.zeros(self.size)
-        vectors, listed = [], []
-        for example, (words, counts) in enumerate(examples):
-            at, weight = self._vector(words, counts)
-            order = np.argsort(-idf[at], kind="stable")
-            at, weight = at[order], weight[order]
+        listed = np.zeros(len(self.words), dtype=bool)
+        for example, (_, weight) in enumerate(vectors):
             # The norm of each word and all that follow it.
-            norms = np.sqrt(np.cumsum(weight[::-1] ** 2)[::-1])
+            norms = np.sqrt(np.cumsum(weight[::-1].astype(float) ** 2)[::-1])
             n = int((norms >= least / 2).sum())
             self.rest[example] = norms[n] if n < len(norms) else 0.0
-            vectors.append((at, weight))
-            listed.append(n)
-        sizes = np.array([len(at) for at, _ in vectors], dtype=np.int64)
-        self.ends = np.r_[0, np.cumsum(sizes)]
-        self.words = np.concatenate([at for at, _ in vectors] or [np.zeros(0, int)]).astype(np.int32)
-        self.weights = np.concatenate([w for _, w in vectors] or [np.zeros(0)]).astype(np.float32)
-        inside = np.arange(len(self.words)) - np.repeat(self.ends[:-1], sizes) < np.repeat(np.array(listed, dtype=np.int64), sizes)
-        owner = np.repeat(np.arange(self.size, dtype=np.int32), sizes)[inside]
-        order = np.argsort(self.words[inside], kind="stable")
-        self.owners, self.listed_weights = owner[order], self.weights[inside][order]
-        self.starts = np.searchsorted(self.words[inside][order], np.arange(len(keys) + 1))
-
-    def _vector(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and weights of the known words; unknown ones only add to the length."""
-        at = places_of(self.keys, words)
-        weight = (1 + np.log(counts)) * np.where(at >= 0, self.idf[at] if len(self.idf) else 0.0, self.rarest)
-        weight = weight / np.sqrt((weight**2).sum())
-        return at[at >= 0], weight[at >= 0]
+            listed[self.ends[example] : self.ends[example] + n] = True
+        order = np.argsort(self.words[listed], kind="stable")
+        self.owners = np.repeat(np.arange(self.size, dtype=np.int32), sizes)[listed][order]
+        self.listed_weights = self.weights[listed][order]
+        self.starts = np.r_[0, np.cumsum(np.bincount(self.words[listed], minlength=len(known.keys)))]
 
     def nearest(self, words: Counter, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` most similar examples and their cosines, of those that reach ``least``; ties in order."""
         if not words or not self.size:
             return np.zeros(0, dtype=np.int64), np.zeros(0)
-        at, weight = self._vector(word_keys(words), np.array(list(words.values()), dtype=float))
+        at, weight = self.known.vector(words)
         taken = _ranges(self.starts[at], self.starts[at + 1])
         shares = np.repeat(weight, self.starts[at + 1] - self.starts[at]) * self.listed_weights[taken]
         sums = np.bincount(self.owners[taken], weights=shares, minlength=self.size)
         likely = np.flatnonzero(sums + self.rest >= self.least - 1e-6)
         if not len(likely):
             return likely, np.zeros(0)
-        query = np.zeros(len(self.keys))
+        query = np.zeros(len(self.known.keys))
         query[at] = weight
         sizes = self.ends[likely + 1] - self.ends[likely]
         taken = _ranges(self.ends[likely], self.ends[likely + 1])

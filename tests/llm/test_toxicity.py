@@ -91,16 +91,16 @@ def test_whole_wording_equals_a_full_search():
     idf = draw.random(len(keys)) * 5 + 0.2
     texts = [Counter(draw.choice(words[: draw.integers(5, 80)], draw.integers(1, 60)).tolist()) for _ in range(300)]
     texts += [Counter(t) for t in texts[:20]]
-    split = [(wording.word_keys(t), np.array(list(t.values()))) for t in texts]
-    index = wording.WordingIndex(split, keys, idf, 5.0, 0.5)
+    known = wording.WordWeights(keys, idf, 5.0)
+    index = wording.WordingIndex([known.vector(t) for t in texts], known, 0.5)
     dense = np.zeros((len(texts), len(keys)))
-    for row, (found, counts) in zip(dense, split):
-        at = np.searchsorted(keys, found)
-        row[at] = (1 + np.log(counts)) * idf[at]
+    for row, text in zip(dense, texts):
+        at = np.searchsorted(keys, wording.word_keys(text))
+        row[at] = (1 + np.log(list(text.values()))) * idf[at]
     dense /= np.linalg.norm(dense, axis=1)[:, None]
     for text, vector in zip(texts, dense):
         want = dense @ vector
         near, cosines = index.nearest(text, len(texts))
-        assert set(near) == set(np.flatnonzero(want >= 0.5))
+        assert set(np.flatnonzero(want >= 0.5 + 1e-5)) <= set(near) <= set(np.flatnonzero(want >= 0.5 - 1e-5))
         assert np.allclose(cosines, want[near], atol=1e-5)
     assert len(index.nearest(Counter(["unknown"]), 5)[0]) == 0
