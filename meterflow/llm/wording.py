@@ -1,7 +1,7 @@
 """Examples found by their whole wording: exact TF-IDF cosine over all words.
 
 Each example is listed under its rarest words, as many as it takes for the
-others to have less than half of the similarity asked for. Examples that share
+others to have less than a part of the similarity asked for. Examples that share
 too little of the listed words with a text cannot reach that similarity and are
 discarded; the rest are compared over all their words. Nothing is lost.
 """
@@ -18,6 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The words an example isn't listed under have less than this part of the least similarity. A higher
+# part makes lists shorter and leaves more examples to compare; results are the same.
+UNLISTED = 0.75
+
 
 def word_keys(words: Iterable[str]) -> np.ndarray:
     """64-bit hashes of words, in order."""
@@ -92,7 +96,7 @@ class WordingIndex:
         for example, (_, weight) in enumerate(vectors):
             # The norm of each word and all that follow it.
             norms = np.sqrt(np.cumsum(weight[::-1].astype(float) ** 2)[::-1])
-            n = int((norms >= least / 2).sum())
+            n = int((norms >= UNLISTED * least).sum())
             self.rest[example] = norms[n] if n < len(norms) else 0.0
             listed[self.ends[example] : self.ends[example] + n] = True
         order = np.argsort(self.words[listed], kind="stable")
