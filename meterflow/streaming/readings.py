@@ -2,7 +2,7 @@
 
 The source is a folder into which export batches (raw lines, as in the
 ``raw_readings`` table) land as Parquet files, oldest first; each trigger
-takes the next file. Parsing is the same column expression as the batch
+takes the next file, or the next few. Parsing is the same column expression as the batch
 ingestion, so streaming and batch agree line by line.
 
 Two jobs:
@@ -16,20 +16,18 @@ Two jobs:
 * :func:`run_hourly` keeps hourly aggregates. A line is admitted while its
   landing time is before its hour's end plus the allowed lateness. Time is what
   the arrivals say, not the readings: a meter whose clock runs ahead closes no
-  hour of any other. The distinct readings of an hour stay in state until a
-  timer on the arrival time closes it; then its row is appended and
-  never changed. Lines that arrive too late are counted per series.
+  hour of any other. Each micro-batch merges its distinct readings with those
+  of the hours still open, appends the rows of the hours that arrivals have
+  closed, which never change again, and keeps the readings of the others beside
+  the checkpoint. Lines that arrive too late are counted per series. All of
+  it is named after the batch id as well.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState
 
 from meterflow.operators.ingest import parse_lines
 from meterflow.operators.store import committed_folders
@@ -51,16 +49,18 @@ RAW_SCHEMA = T.StructType(
 SERIES = ["building_id", "signal"]
 LATENESS_DAYS = 3
 # How far arrivals may be out of order between files. An hour closes that much after its last admission.
-ARRIVAL_DISORDER = "1 hour"
+ARRIVAL_DISORDER_MICROS = 3_600_000_000
 # Micro-batches between two snapshots of the latest state.
 COMPACT_EVERY = 10
 
 STATE_SCHEMA = (
     "building_id string, signal string, ts timestamp, value double, landed_at timestamp, n_seen bigint, batch_id bigint"
 )
-HOUR_MICROS = 3_600_000_000
 HOUR = "building_id string, signal string, hour_utc timestamp"
-READINGS = "times array<bigint>, readings array<double>"
+OPEN_SCHEMA = f"{HOUR}, ts timestamp, value double"
+PASSED_SCHEMA = "passed bigint"
+FIRST_MICROS = -(2**63)
+LATE_SCHEMA = "building_id string, signal string, late_lines bigint"
 HOURLY_SCHEMA = (
     f"{HOUR}, n bigint, value_sum double, value_min double, value_max double, value_mean double, last_value double"
 )
@@ -108,10 +108,15 @@ def latest_state(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_latest_state(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, compact_every: int = COMPACT_EVERY
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    compact_every: int = COMPACT_EVERY,
+    files_per_trigger: int = 1,
 ) -> DataFrame:
     """Run the latest-state stream over everything landed, then return the state table."""
-    updates = latest_state_updates(landing_stream(spark, source_dir))
+    updates = latest_state_updates(landing_stream(spark, source_dir, files_per_trigger))
 
     def log_changes(batch: DataFrame, batch_id: int) -> None:
         version = f"v-{batch_id:012d}"
@@ -149,112 +154,93 @@ def admitted_and_late(lines: DataFrame, lateness_days: int = LATENESS_DAYS) -> t
     return valid.filter(in_time), valid.filter(~in_time)
 
 
-def closed_hours(admitted: DataFrame, lateness_days: int = LATENESS_DAYS) -> DataFrame:
-    """Streaming: the distinct readings of every (series, hour), once arrivals have passed its closing time.
+def hourly_values(readings: DataFrame) -> DataFrame:
+    """The aggregates of each hour's distinct readings (columns hour_utc, ts and value).
 
-    State is kept per series and day: few enough entries to be quick, and small
-    enough for series with readings every second.
+    Readings are grouped per timestamp first, so that the last value, ties to the
+    largest, comes from a hash aggregate.
     """
-    open_hours_after_start = lateness_days * 24 + 1
-
-    def keep_until_closed(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = set(zip(*state.get)) if state.exists else set()
-        if not state.hasTimedOut:
-            for batch in batches:
-                held.update(zip(batch["at"].tolist(), batch["value"].tolist()))
-        hours: dict[int, list[tuple[int, float]]] = {}
-        for reading in held:
-            hours.setdefault(reading[0] // HOUR_MICROS, []).append(reading)
-        closes = {hour: (hour + open_hours_after_start) * HOUR_MICROS // 1000 for hour in hours}
-        closed = [hour for hour in hours if closes[hour] <= state.getCurrentWatermarkMs()]
-        if closed:
-            times, readings = zip(*[zip(*hours.pop(hour)) for hour in closed])
-            yield pd.DataFrame(
-                {
-                    "building_id": key[0],
-                    "signal": key[1],
-                    "hour_utc": pd.to_datetime([hour * HOUR_MICROS for hour in closed], unit="us"),
-                    "times": list(map(list, times)),
-                    "readings": list(map(list, readings)),
-                }
-            )
-        if hours:
-            times, readings = zip(*[reading for hour in hours.values() for reading in hour])
-            state.update((list(times), list(readings)))
-            state.setTimeoutTimestamp(min(closes[hour] for hour in hours))
-        elif state.exists:
-            state.remove()
-
-    arrivals = admitted.withWatermark("landed_at", ARRIVAL_DISORDER)
-    readings = arrivals.select(
-        *SERIES, F.date_trunc("day", "ts").alias("day_utc"), "landed_at", F.unix_micros("ts").alias("at"), "value"
+    per_time = readings.groupBy(*SERIES, "hour_utc", "ts").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("value").alias("total"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
     )
-    return readings.groupBy(*SERIES, "day_utc").applyInPandasWithState(
-        keep_until_closed, f"{HOUR}, {READINGS}", READINGS, "append", "EventTimeTimeout"
+    return per_time.groupBy(*SERIES, "hour_utc").agg(
+        F.sum("n").alias("n"),
+        F.sum("total").alias("value_sum"),
+        F.min("least").alias("value_min"),
+        F.max("greatest").alias("value_max"),
+        (F.sum("total") / F.sum("n")).alias("value_mean"),
+        F.max_by("greatest", "ts").alias("last_value"),
     )
 
 
-def hourly_values(hours: DataFrame) -> DataFrame:
-    """The aggregates of each hour's distinct readings (columns times and readings)."""
-    ordered = F.array_sort(F.arrays_zip("times", "readings"))
-    total = F.aggregate("ordered", F.lit(0.0), lambda s, r: s + r["readings"])
-    return hours.withColumn("ordered", ordered).select(
-        *SERIES,
-        "hour_utc",
-        F.size("ordered").cast("bigint").alias("n"),
-        total.alias("value_sum"),
-        F.array_min("readings").alias("value_min"),
-        F.array_max("readings").alias("value_max"),
-        (total / F.size("ordered")).alias("value_mean"),
-        F.element_at("ordered", -1)["readings"].alias("last_value"),
-    )
+def _newest(spark: SparkSession, folder: str, schema: str, before: str | None = None) -> DataFrame:
+    """The newest table in ``folder`` that a micro-batch wrote, or the newest before version ``before``."""
+    versions = [v for v in committed_folders(spark, folder) if before is None or v.rsplit("/", 1)[-1] < before]
+    return spark.read.schema(schema).parquet(versions[-1]) if versions else spark.createDataFrame([], schema)
 
 
 def run_hourly(
-    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, lateness_days: int = LATENESS_DAYS
+    spark: SparkSession,
+    source_dir: str,
+    out_dir: str,
+    checkpoint_dir: str,
+    lateness_days: int = LATENESS_DAYS,
+    files_per_trigger: int = 1,
 ) -> DataFrame:
     """Run the hourly stream over everything landed; return the rows of all closed hours.
 
-    The rows are appended to ``out_dir/hourly`` (file sink, exactly-once through
-    its own commit log), the counts of late lines are in ``out_dir/late_lines``.
+    The rows are appended to ``out_dir/hourly``, one folder per micro-batch, and
+    the counts of late lines are in ``out_dir/late_lines``.
     """
-    admitted, late = admitted_and_late(landing_stream(spark, source_dir), lateness_days)
-    hourly = (
-        hourly_values(closed_hours(admitted, lateness_days))
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{out_dir}/hourly")
-        .option("checkpointLocation", f"{checkpoint_dir}/hourly")
-        .trigger(availableNow=True)
-        .start()
-    )
+    closes = F.unix_micros(_closing(lateness_days))
+    columns = [*SERIES, "hour_utc", "ts", "value"]
 
-    def save_counts(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/late_lines/v-{batch_id:012d}")
+    def close_hours(batch: DataFrame, batch_id: int) -> None:
+        version = f"v-{batch_id:012d}"
+        held = _newest(spark, f"{checkpoint_dir}/open_readings", OPEN_SCHEMA, version)
+        counted = _newest(spark, f"{out_dir}/late_lines", LATE_SCHEMA, version)
+        # Hours are closed up to here: the newest arrival, less what arrivals may be out of order.
+        passed = _newest(spark, f"{checkpoint_dir}/passed", PASSED_SCHEMA, version).first()
+        passed_before = passed[0] if passed else FIRST_MICROS
+        lines = batch.select(*SERIES, "ts", "value", "landed_at", "status").persist()
+        newest = lines.agg(F.unix_micros(F.max("landed_at")) - ARRIVAL_DISORDER_MICROS).first()[0]
+        passed_now = max(passed_before, FIRST_MICROS if newest is None else newest)
+
+        admitted, late = admitted_and_late(lines, lateness_days)
+        late = late.union(admitted.filter(closes <= passed_before)).groupBy(*SERIES)
+        counts = counted.union(late.agg(F.count(F.lit(1)))).groupBy(*SERIES).agg(F.sum("late_lines").alias("late_lines"))
+        counts.write.mode("overwrite").parquet(f"{out_dir}/late_lines/{version}")
+
+        arrived = admitted.filter(closes > passed_before).select(*columns)
+        # One exchange serves the distinct readings and the aggregates of their hours.
+        readings = held.union(arrived).repartition(*SERIES, "hour_utc").distinct()
+        closed = hourly_values(readings.filter(closes <= passed_now))
+        closed.write.mode("overwrite").parquet(f"{out_dir}/hourly/{version}")
+        still_open = readings.filter(closes > passed_now)
+        still_open.write.mode("overwrite").parquet(f"{checkpoint_dir}/open_readings/{version}")
+        spark.createDataFrame([(passed_now,)], PASSED_SCHEMA).write.mode("overwrite").parquet(
+            f"{checkpoint_dir}/passed/{version}"
+        )
+        lines.unpersist()
 
-    counts = (
-        late.groupBy(*SERIES)
-        .agg(F.count(F.lit(1)).alias("late_lines"))
-        .writeStream.outputMode("complete")
-        .option("checkpointLocation", f"{checkpoint_dir}/late_lines")
-        .foreachBatch(save_counts)
+    query = (
+        landing_stream(spark, source_dir, files_per_trigger)
+        .writeStream.option("checkpointLocation", f"{checkpoint_dir}/hourly")
+        .foreachBatch(close_hours)
         .trigger(availableNow=True)
         .start()
     )
-    hourly.awaitTermination()
-    counts.awaitTermination()
-    return spark.read.schema(HOURLY_SCHEMA).parquet(f"{out_dir}/hourly")
+    query.awaitTermination()
+    written = committed_folders(spark, f"{out_dir}/hourly")
+    return spark.read.schema(HOURLY_SCHEMA).parquet(*written) if written else spark.createDataFrame([], HOURLY_SCHEMA)
 
 
 def open_hours(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
-    """The hours that still admit lines, as the stream's state holds them after its last run."""
-    state = spark.read.format("statestore").load(f"{checkpoint_dir}/hourly")
-    held = state.select("key.*", F.explode(F.arrays_zip("value.groupState.times", "value.groupState.readings")).alias("r"))
-    hour = F.date_trunc("hour", F.timestamp_micros("r.times")).alias("hour_utc")
-    hours = held.groupBy(*SERIES, hour).agg(
-        F.collect_list("r.times").alias("times"), F.collect_list("r.readings").alias("readings")
-    )
-    return hourly_values(hours)
+    """The hours that still admit lines, as the stream's last run left them."""
+    return hourly_values(_newest(spark, f"{checkpoint_dir}/open_readings", OPEN_SCHEMA))
 
 
 def late_line_counts(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -263,7 +249,14 @@ def late_line_counts(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return spark.read.parquet(versions[-1]) if versions else None
 
 
-def all_hourly(spark: SparkSession, source_dir: str, work_dir: str, lateness_days: int = LATENESS_DAYS) -> DataFrame:
+def all_hourly(
+    spark: SparkSession,
+    source_dir: str,
+    work_dir: str,
+    lateness_days: int = LATENESS_DAYS,
+    files_per_trigger: int = 1,
+) -> DataFrame:
     """Hourly rows over everything landed so far: the closed hours, and the open ones as they stand."""
-    closed = run_hourly(spark, source_dir, f"{work_dir}/out", f"{work_dir}/_checkpoint", lateness_days)
-    return closed.unionByName(open_hours(spark, f"{work_dir}/_checkpoint"))
+    checkpoint = f"{work_dir}/_checkpoint"
+    closed = run_hourly(spark, source_dir, f"{work_dir}/out", checkpoint, lateness_days, files_per_trigger)
+    return closed.unionByName(open_hours(spark, checkpoint))

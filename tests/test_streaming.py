@@ -34,6 +34,16 @@ def test_a_fast_clock_closes_no_hours(spark, tmp_path):
     assert stream.run_hourly(spark, source, out, checkpoint).collect() == closed
 
 
+def test_an_open_hour_takes_lines_that_arrive_out_of_order(spark, tmp_path):
+    prepare(spark)
+    source, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    land(spark, source, [("a", 0, "1", 30)])
+    land(spark, source, [("a", 0.5, "2", 2), ("a", 0.5, "3", 2)])
+    land(spark, source, [("a", 90, "4", 91)])
+    found = stream.run_hourly(spark, source, out, checkpoint).collect()
+    assert [tuple(r)[1:] for r in found] == [("a", T0, 3, 6.0, 1.0, 3.0, 2.0, 3.0)]
+
+
 def test_latest_state_logs_only_changed_series(spark, tmp_path):
     prepare(spark)
     source, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
