@@ -6,6 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from meterflow import session
 from meterflow.plans import jobs
 
 
@@ -48,3 +49,13 @@ def test_readings_are_not_shuffled_by_signal_name(spark, sf001):
             assert "hashpartitioning(signal#" not in plan, job.__name__
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_shuffles_get_more_partitions_as_readings_grow(spark, sf001, monkeypatch):
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    monkeypatch.setattr(session, "PARTITION_READINGS", 100)
+    try:
+        jobs.stuck_sensors(spark, sf001)
+        assert int(spark.conf.get(setting)) == spark.read.parquet(f"{sf001}/raw_readings.parquet").count() // 100
+    finally:
+        spark.conf.unset(setting)
