@@ -66,7 +66,9 @@ def test_messages_read_back_exactly(spark, tmp_path):
     rows = [('b"ü', "PV_total", t, 0.1), ('b"ü', "PV_total", t, 0.1), ('b"ü', "PV_total", T0, -1e-12), ("b", "hp", t, 1.0)]
     readings = spark.createDataFrame(rows, "building_id string, signal string, ts timestamp, value double")
     names = catalog.classify_names(readings.select("signal").distinct(), rules(spark))
-    messages.write_messages(messages.replay_messages(readings, names), str(tmp_path / "out"))
+    content = messages.replay_messages(readings, names)
+    assert content.columns == ["device_id", "ts", "metric", "value", "unit"]  # sorted before texts are made of it
+    messages.write_messages(content, str(tmp_path / "out"))
     back = messages.read_messages(spark, str(tmp_path / "out")).collect()
     assert [tuple(r)[:5] for r in back] == [('b"ü/pv', "power", r[2], r[3], "kW") for r in (rows[2], rows[0], rows[1])]
     first = json.loads(back[1]["message"])
