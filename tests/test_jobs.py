@@ -59,3 +59,9 @@ def test_shuffles_get_more_partitions_as_readings_grow(spark, sf001, monkeypatch
         assert int(spark.conf.get(setting)) == spark.read.parquet(f"{sf001}/raw_readings.parquet").count() // 100
     finally:
         spark.conf.unset(setting)
+
+
+def test_clean_readings_are_shuffled_once(spark, sf001, monkeypatch):
+    monkeypatch.setattr(jobs, "materialize", lambda table, path: table)
+    plan = jobs.compact_readings(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
