@@ -65,3 +65,11 @@ def test_clean_readings_are_shuffled_once(spark, sf001, monkeypatch):
     monkeypatch.setattr(jobs, "materialize", lambda table, path: table)
     plan = jobs.compact_readings(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange ") == 1
+
+
+def test_reports_parse_the_lines_once(spark, sf001, monkeypatch):
+    parsed = []
+    parse = jobs.ingest.parse_lines
+    monkeypatch.setattr(jobs.ingest, "parse_lines", lambda raw: parsed.append(raw) or parse(raw))
+    monkeypatch.setattr(jobs.export, "export_reports", lambda spark, reports, out: reports)
+    assert len(jobs.report_export(spark, sf001)) == 4 and len(parsed) == 1
