@@ -43,6 +43,15 @@ def file_system(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder)
 
 
+def dealt_out(files: DataFrame) -> DataFrame:
+    """``files`` in equal shares over as many tasks as shuffles have.
+
+    The number is named because a row about a file is tiny, however large the
+    file: Spark would otherwise join all of these partitions into one.
+    """
+    return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file at any depth below ``folder``: path (as the file system has it), size_bytes and modified_at.
 
@@ -88,7 +97,7 @@ def landing_manifest(spark: SparkSession, folder: str, head_bytes: int = HEAD_BY
             yield batch.assign(path=relative, file_name=relative.str.rsplit("/", n=1).str[-1], head=heads)
 
     schema = "path string, size_bytes bigint, modified_at timestamp, file_name string, head binary"
-    found = list_files(spark, folder).repartition("path").mapInPandas(with_heads, schema)
+    found = dealt_out(list_files(spark, folder)).mapInPandas(with_heads, schema)
     return found.select("path", "file_name", "size_bytes", "modified_at", "head")
 
 
@@ -153,7 +162,7 @@ def _blocks(exports: DataFrame, folder: str, block_bytes: int) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(block_bytes))).alias("start")
     large = exports.where(F.col("size_bytes") > block_bytes).select("path", "size_bytes", starts).withColumn("end", end)
     schema = "path string, size_bytes bigint, start bigint, end bigint, quotes bigint"
-    blocks = large.repartition("path", "start").mapInPandas(counted, schema)
+    blocks = dealt_out(large).mapInPandas(counted, schema)
     file = Window.partitionBy("path")
     before = F.sum("quotes").over(file.orderBy("start"))
     blocks = blocks.withColumn("after", before).withColumn("total", F.sum("quotes").over(file))
@@ -202,4 +211,4 @@ def read_signal_files(spark: SparkSession, folder: str, block_bytes: int = BLOCK
     is_export = F.lower("path").endswith(SUFFIX) & (F.size(F.split("path", "/")) == depth)
     blocks = _blocks(list_files(spark, folder).where(is_export), folder, block_bytes)
     schema = ", ".join(f"{name} string" for name in LINE_COLUMNS)
-    return blocks.repartition("path", "start").mapInPandas(read_exports, schema)
+    return dealt_out(blocks).mapInPandas(read_exports, schema)

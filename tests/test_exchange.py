@@ -7,6 +7,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterflow.operators import catalog, ingest, store
 from meterflow.operators.sequence import first_by_name, global_rank
@@ -46,6 +47,15 @@ def test_large_exports_are_split_between_records(spark, tmp_path, block_bytes):
     assert found.count() == len(rows)
 
 
+def test_export_files_are_read_by_several_tasks(spark, tmp_path):
+    site = tmp_path / "b"
+    site.mkdir()
+    for k in range(8):
+        (site / f"s{k}.csv").write_text(HEADER + ";t;1;value;m\n")
+    tasks = read_signal_files(spark, str(tmp_path)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 8
+
+
 def test_manifest_lists_every_file(spark, tmp_path):
     names = ["top", "b ü/x%20/_value.csv", "b ü/x%20/.hidden", "b ü/deep/er/empty.CSV", "c/no extension"]
     for size, name in enumerate(names):
