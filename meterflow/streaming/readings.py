@@ -52,6 +52,8 @@ LATENESS_DAYS = 3
 ARRIVAL_DISORDER_MICROS = 3_600_000_000
 # Micro-batches between two snapshots of the latest state.
 COMPACT_EVERY = 10
+# The latest state has one small row per series. Each micro-batch opens, commits and logs every partition of it.
+STATE_PARTITIONS = 16
 
 STATE_SCHEMA = (
     "building_id string, signal string, ts timestamp, value double, landed_at timestamp, n_seen bigint, batch_id bigint"
@@ -83,10 +85,14 @@ def landing_stream(spark: SparkSession, source_dir: str, files_per_trigger: int
 
 
 def latest_state_updates(lines: DataFrame) -> DataFrame:
-    """Streaming aggregate: per series, the greatest (ts, value), its first arrival, lines seen."""
-    valid = lines.filter(F.col("status") == "ok")
-    best = F.max(F.struct(F.col("ts"), F.col("value"), (-F.unix_micros("landed_at")).alias("neg_landed")))
-    return valid.groupBy(*SERIES).agg(best.alias("best"), F.count(F.lit(1)).alias("n_seen")).select(
+    """Streaming aggregate: per series, the greatest (ts, value), its first arrival, lines seen.
+
+    Valid lines are unpacked from an array instead of filtered: Spark would
+    parse each text once for the filter and again for the columns.
+    """
+    reading = F.struct("ts", "value", (-F.unix_micros("landed_at")).alias("neg_landed"))
+    valid = lines.select(*SERIES, F.explode(F.when(F.col("status") == "ok", F.array(reading))).alias("reading"))
+    return valid.groupBy(*SERIES).agg(F.max("reading").alias("best"), F.count(F.lit(1)).alias("n_seen")).select(
         *SERIES,
         F.col("best.ts").alias("ts"),
         F.col("best.value").alias("value"),
@@ -114,8 +120,12 @@ def run_latest_state(
     checkpoint_dir: str,
     compact_every: int = COMPACT_EVERY,
     files_per_trigger: int = 1,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
-    """Run the latest-state stream over everything landed, then return the state table."""
+    """Run the latest-state stream over everything landed, then return the state table.
+
+    The state has at most ``state_partitions`` partitions; a checkpoint keeps the number it began with.
+    """
     updates = latest_state_updates(landing_stream(spark, source_dir, files_per_trigger))
 
     def log_changes(batch: DataFrame, batch_id: int) -> None:
@@ -126,13 +136,19 @@ def run_latest_state(
             merged = latest_state(spark, out_dir).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             merged.write.mode("overwrite").parquet(f"{out_dir}/snapshots/{version}")
 
-    query = (
+    writer = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(log_changes)
         .trigger(availableNow=True)
-        .start()
     )
+    # A query takes a copy of the session's settings when it starts.
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(min(int(partitions), state_partitions)))
+    try:
+        query = writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     query.awaitTermination()
     return latest_state(spark, out_dir)
 

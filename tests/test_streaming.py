@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
+from meterflow.operators.ingest import parse_lines
 from meterflow.session import prepare
 from meterflow.streaming import readings as stream
 from tests.helpers import T0, iso, raw_lines
@@ -58,3 +60,25 @@ def test_latest_state_logs_only_changed_series(spark, tmp_path):
     assert [tuple(r)[1:] for r in found] == [("a", hour(5), 3.0, hour(8), 3), ("b", hour(2), 5.0, hour(9), 2)]
     assert [spark.read.parquet(f"{out}/changes/v-{k:012d}").count() for k in range(4)] == [2, 1, 1, 1]
     assert [spark.read.parquet(f"{out}/snapshots/v-{k:012d}").count() for k in (1, 3)] == [2, 2]
+
+
+def test_latest_state_parses_each_time_once(spark):
+    prepare(spark)
+    lines = parse_lines(raw_lines(spark, [("b", "a.csv", iso(T0), "1", T0)]))
+    plan = stream.latest_state_updates(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RLIKE(time_text") == 1
+
+
+def test_latest_state_keeps_few_partitions(spark, tmp_path):
+    prepare(spark)
+    source, out, checkpoint = (str(tmp_path / name) for name in ("landing", "out", "checkpoint"))
+    land(spark, source, [("a", 5, "1", 6), ("b", 1, "2", 6)])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        assert stream.run_latest_state(spark, source, out, checkpoint).count() == 2
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    kept = [p for p in Path(checkpoint, "state", "0").iterdir() if p.name.isdigit()]
+    assert len(kept) == stream.STATE_PARTITIONS
